@@ -5,8 +5,12 @@ import time
 import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+HERE = os.path.dirname(os.path.abspath(__file__))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+# Python workers import the package and the test doubles defined in test modules.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [ROOT, HERE] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
 
 os.environ["TZ"] = "UTC"
 time.tzset()
