@@ -7,9 +7,12 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+
+from pyspark.sql import SparkSession
 
 from moodlake.enrich.policy import call_model
+from moodlake.session import ship_package
 
 # Chat settings of the storyteller model.
 STORY_SETTINGS = {"temperature": 0.7, "max_tokens": 800, "top_p": 0.95,
@@ -23,6 +26,8 @@ def transcribe_audio(content: Column, backend: Callable[[], Callable], language:
     The function is marked non-deterministic so the optimizer never
     evaluates it twice for one row.
     """
+    ship_package(SparkSession.getActiveSession())
+
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         client = backend()
         for batch in batches:
@@ -39,6 +44,7 @@ def generate_story(messages: Column, backend: Callable[[], Callable], settings:
     ``backend()`` returns ``client(messages: list[dict], **settings) -> str``.
     """
     params = dict(STORY_SETTINGS if settings is None else settings)
+    ship_package(SparkSession.getActiveSession())
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         client = backend()
@@ -66,7 +72,9 @@ def detect_faces(df: DataFrame, image: str, backend: Callable[[], Callable],
     """
     import time as _time
 
-    out_schema = df.schema.add(response_col, "string").add(time_col, "timestamp")
+    ship_package(df.sparkSession)
+    out_schema = StructType(list(df.schema.fields) + [StructField(response_col, StringType()),
+                                                      StructField(time_col, TimestampType())])
 
     def run(batches):
         client = backend()

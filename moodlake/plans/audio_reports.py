@@ -268,3 +268,12 @@ def radio_transcription_stream(audio_stream: DataFrame, backend: Callable[[], Ca
     src = audio_stream if cond is None else audio_stream.where(cond)
     rows = lineage(src).withColumn("transcription", transcribe_audio(F.col("content"), backend, language))
     run_to_completion(rows, checkpoint, path=table_path)
+
+
+def transcode_audio_report(audio: DataFrame, codec: Callable[[], Callable[[bytes], bytes]]) -> DataFrame:
+    """Re-encode every file that looks like audio (for example MP3 → WAV) ahead of transcription."""
+    from moodlake.enrich.media import transcode_media
+    src = transcription_input(audio)
+    wav = transcode_media(F.col("content"), codec)
+    return src.select("path", "length", wav.alias("wav")).select(
+        "path", "length", "wav", F.octet_length("wav").cast("long").alias("wav_length"))

@@ -116,7 +116,8 @@ FROM r GROUP BY window_start
 # --------------------------------------------------------------------------- bronze and labels
 
 
-def _run_bronze(spark: SparkSession, data_dir: str, run: str) -> None:
+def run_bronze_into(spark: SparkSession, data_dir: str, run: str) -> None:
+    """Run the bronze stream from ``face_json_uploads`` into ``<run>/bronze`` and ``<run>/quarantine``."""
     bronze_stream(stream_table(spark, data_dir, "face_json_uploads", JSON_OBJECT), f"{run}/bronze",
                   f"{run}/_checkpoint/bronze", f"{run}/quarantine", f"{run}/_checkpoint/quarantine")
 
@@ -124,14 +125,14 @@ def _run_bronze(spark: SparkSession, data_dir: str, run: str) -> None:
 def mood_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed face-response files into the bronze emotions table."""
     run = new_run_dir(spark, "mood_bronze_stream")
-    _run_bronze(spark, data_dir, run)
+    run_bronze_into(spark, data_dir, run)
     return spark.read.parquet(f"{run}/bronze")
 
 
 def mood_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label bronze faces happy or sad as a stream over the bronze table."""
     run = new_run_dir(spark, "mood_label_stream")
-    _run_bronze(spark, data_dir, run)
+    run_bronze_into(spark, data_dir, run)
     bronze = spark.read.parquet(f"{run}/bronze")
     label_stream(stream_parquet(spark, f"{run}/bronze", bronze.schema), f"{run}/labelled",
                  f"{run}/_checkpoint/labelled")

@@ -21,7 +21,7 @@ from moodlake.operators.faces import distinct_faces
 from moodlake.operators.landing import (archived_keys, content_digest, distinct_uploads, jpeg_status,
                                         seconds_after_epoch)
 from moodlake.operators.windows import running_totals
-from moodlake.session import new_run_dir
+from moodlake.session import new_run_dir, ship_package
 from moodlake.sinks.objects import write_objects
 from moodlake.sources.tables import read_table
 
@@ -395,7 +395,7 @@ def frame_object_winners(uploads: DataFrame, layout: str = KEY_IMAGE) -> DataFra
     return (rows.groupBy("epoch").agg(win.alias("w"))
             .select(key_for(F.col("epoch"), layout).alias("object_name"),
                     F.col("w.modificationTime").alias("modificationTime"), F.col("w.length").alias("length"),
-                    F.col("w.content").alias("content")))
+                    F.col("w.content").alias("content"), "epoch"))
 
 
 def frame_object_write_job(uploads: DataFrame, target_root: str, report_path: str) -> None:
@@ -464,6 +464,7 @@ def grayscale_frames_report(uploads: DataFrame) -> DataFrame:
     """
     keyed = uploads.select("path", "modificationTime", "length", "content",
                            content_digest(F.col("content")).alias("_digest"))
+    ship_package(uploads.sparkSession)
     grey = keyed.mapInArrow(_grey_batches, GREY_SCHEMA)
     return (grey.dropDuplicates(["path", "modificationTime", "length", "_digest"])
             .select("path", "modificationTime", "pixels", "grey", "mean_grey"))

@@ -51,3 +51,43 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a package importable by Python workers (once per application).
+
+    Zips ``package_dir`` (this package by default) into the checkpoint root
+    and adds it with ``addPyFile``, so Arrow UDFs defined in the package run
+    wherever the executors are.
+    """
+    import hashlib
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
+    app = spark.sparkContext.applicationId
+    if (app, package_dir) in _SHIPPED:
+        return
+    name = os.path.basename(package_dir)
+    files = []
+    for root, dirs, names in os.walk(package_dir):
+        dirs[:] = [d for d in dirs if d != "__pycache__"]
+        files += [os.path.join(root, n) for n in names if n.endswith((".py", ".sql"))]
+    digest = hashlib.sha256()
+    for f in sorted(files):
+        with open(f, "rb") as fh:
+            digest.update(f.encode() + fh.read())
+    folder = checkpoint_root(spark).removeprefix("file:") + "/moodlake/_code"
+    target = f"{folder}/{name}-{digest.hexdigest()[:16]}.zip"
+    if "://" not in folder:
+        os.makedirs(folder, exist_ok=True)
+        if not os.path.exists(target):
+            tmp = f"{target}.{uuid.uuid4().hex}.tmp"
+            with zipfile.ZipFile(tmp, "w") as zf:
+                for f in sorted(files):
+                    zf.write(f, os.path.join(name, os.path.relpath(f, package_dir)))
+            os.replace(tmp, target)
+        spark.sparkContext.addPyFile(target)
+    _SHIPPED.add((app, package_dir))
