@@ -368,10 +368,14 @@ def mood_sessions_report(faces: DataFrame, gap_seconds: int = 300) -> DataFrame:
     day with captures, so bounded by the time span) carries the previous day's
     last capture and latest session start across midnight.
     """
+    return sessions_from_captures(capture_moods(distinct_faces(faces)), gap_seconds)
+
+
+def sessions_from_captures(captures: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Sessions over per-second counts (``snapshot_timestamp``, ``faces``, ``happy``); see :func:`mood_sessions_report`."""
     day_us = 86_400_000_000
     gap_us = gap_seconds * 1_000_000
-    caps = (capture_moods(distinct_faces(faces))
-            .select(F.unix_micros("snapshot_timestamp").alias("t"), "faces", "happy")
+    caps = (captures.select(F.unix_micros("snapshot_timestamp").alias("t"), "faces", "happy")
             .withColumn("day", F.floor(F.col("t") / F.lit(day_us))))
     w = Window.partitionBy("day").orderBy("t")
     caps = caps.withColumn("prev_in_day", F.lag("t").over(w))
@@ -396,8 +400,8 @@ def mood_sessions_report(faces: DataFrame, gap_seconds: int = 300) -> DataFrame:
                     F.col("happy").cast("long").alias("happy")))
 
 
-def mood_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activity sessions separated by quiet gaps of more than five minutes."""
+def mood_sessions_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity sessions computed in one batch over the whole face table."""
     return mood_sessions_report(_faces(spark, data_dir))
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from moodlake.enrich.models import generate_story
 from moodlake.functions.faces import is_happy
-from moodlake.operators.faces import flatten_faces
+from moodlake.operators.faces import flatten_faces, with_mood
 from moodlake.operators.responses import bronze_rows, response_files
+from moodlake.plans.face_reports import sessions_from_captures
 from moodlake.plans.response_reports import label_bronze, story_messages
 from moodlake.schemas import FLAT_FACE_COLUMNS
 from moodlake.sinks.tables import overwrite_partitions
@@ -149,6 +150,35 @@ def latest_windows(spark: SparkSession, table_path: str) -> DataFrame:
             .select("window_start", "v.window_end", "v.faces", "v.happy", "v.sad"))
 
 
+def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: str, checkpoint: str,
+                         gap_seconds: int = 300, dedup_watermark: str | None = None) -> None:
+    """Keep activity sessions current as face rows arrive, late rows included.
+
+    New faceIds (deduplicated across batches by streaming state) are counted
+    per capture second; each micro-batch writes its counts under its batch id
+    (rewritten as a whole on replay) and the sessions are recomputed from the
+    per-second table. That table has one row per capture second, so the
+    recomputation grows with the time span, not with the number of faces.
+    """
+    faces = nested.where(F.col("snapshot_timestamp").isNotNull())
+    if dedup_watermark:
+        faces = faces.withWatermark("api_response_timestamp", dedup_watermark).dropDuplicatesWithinWatermark(
+            ["faceId"])
+    else:
+        faces = faces.dropDuplicates(["faceId"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = (with_mood(batch).groupBy("snapshot_timestamp")
+                  .agg(F.count(F.lit(1)).alias("faces"), F.count_if("happy").alias("happy")))
+        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), captures_path, ["batch_id"])
+        spark = batch.sparkSession
+        caps = (spark.read.parquet(captures_path).groupBy("snapshot_timestamp")
+                .agg(F.sum("faces").alias("faces"), F.sum("happy").alias("happy")))
+        sessions_from_captures(caps, gap_seconds).write.mode("overwrite").parquet(sessions_path)
+
+    run_to_completion(faces, checkpoint, foreach_batch=write)
+
+
 # --------------------------------------------------------------------------- bronze, labels, stories
 
 

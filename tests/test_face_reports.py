@@ -15,7 +15,7 @@ CASES = [
     (fr.smile_happiness_correlation, fr.SMILE_HAPPINESS_CORRELATION_SQL, False),
     (fr.mood_per_capture, fr.MOOD_PER_CAPTURE_SQL, False),
     (fr.mood_transitions, fr.MOOD_TRANSITIONS_SQL, False),
-    (fr.mood_sessions, fr.MOOD_SESSIONS_SQL, False),
+    (fr.mood_sessions_batch, fr.MOOD_SESSIONS_SQL, False),
     (fr.busiest_captures, fr.BUSIEST_CAPTURES_SQL, True),
     (fr.demographic_breakdown, fr.DEMOGRAPHIC_BREAKDOWN_SQL, False),
     (fr.face_attribute_columns, fr.FACE_ATTRIBUTE_COLUMNS_SQL, False),
@@ -29,3 +29,20 @@ CASES = [
 def test_matches_reference_sql(spark, folder, query, sql, ordered):
     d = data_dir(folder)
     check_against_sql(query(spark, d), sql, d, ordered=ordered)
+
+
+def test_sessions_stream_late_rows_rejoin(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from moodlake.schemas import NESTED_FACES
+    from moodlake.streaming.jobs import mood_sessions_stream
+    d = data_dir("sf0.01")
+    faces = spark.read.parquet(f"{d}/face_detections.parquet")
+    landing = str(tmp_path / "landing")
+    cut = faces.select(F.percentile_approx("api_response_timestamp", 0.5)).first()[0]
+    faces.where(F.col("api_response_timestamp") > F.lit(cut)).write.parquet(f"{landing}/a")
+    src = lambda: spark.readStream.schema(NESTED_FACES).option("recursiveFileLookup", "true").parquet(landing)
+    args = (str(tmp_path / "caps"), str(tmp_path / "sessions"), str(tmp_path / "ck"))
+    mood_sessions_stream(src(), *args)
+    faces.where(F.col("api_response_timestamp") <= F.lit(cut)).write.parquet(f"{landing}/b")
+    mood_sessions_stream(src(), *args)
+    check_against_sql(spark.read.parquet(args[1]), fr.MOOD_SESSIONS_SQL, d)

@@ -6,6 +6,7 @@ from support import check_against_sql, data_dir
 
 from moodlake import catalog
 from moodlake.plans import ingest_jobs as ij
+from moodlake.plans.face_reports import MOOD_SESSIONS_SQL
 from moodlake.plans.response_reports import BRONZE_BATCH_BACKFILL_SQL, LEADING_EMOTION_BRONZE_SQL
 from moodlake.schemas import NESTED_FACES
 from moodlake.sources.tables import stream_parquet
@@ -21,6 +22,7 @@ CASES = [
     (ij.face_flat_upsert, ij.FACE_FLAT_UPSERT_SQL, ()),
     (ij.face_flat_partitioned_write, ij.FACE_FLAT_PARTITIONED_WRITE_SQL, ()),
     (ij.face_json_object_write, ij.FACE_JSON_OBJECT_WRITE_SQL, ()),
+    (ij.mood_sessions, MOOD_SESSIONS_SQL, ()),
     (ij.mood_bronze_stream, BRONZE_BATCH_BACKFILL_SQL, ("load_time",)),
     (ij.mood_label_stream, LEADING_EMOTION_BRONZE_SQL, ("load_time",)),
 ]
