@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions.faces import flat_face_columns, is_happy
 
 
-def distinct_faces(faces: DataFrame) -> DataFrame:
+def distinct_faces(faces: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per faceId; rows sharing a faceId are copies, so any survivor will do.
 
-    A hash aggregate on faceId with map-side combine; faceIds are GUIDs, so the
-    shuffle spreads evenly even when one capture second holds many faces.
+    With ``columns`` (names or expressions) only faceId and those are kept,
+    and they are projected before the shuffle, so the scan reads just those
+    nested leaves. A hash aggregate on faceId with map-side combine; faceIds
+    are GUIDs, so the shuffle spreads evenly even when one capture second
+    holds many faces.
     """
-    return faces.dropDuplicates(["faceId"])
+    if not columns:
+        return faces.dropDuplicates(["faceId"])
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return faces.select(F.col("faceId"), *cols).dropDuplicates(["faceId"])
 
 
 def flatten_faces(faces: DataFrame, keep: tuple[str, ...] = ("snapshot_timestamp",
@@ -23,18 +29,29 @@ def flatten_faces(faces: DataFrame, keep: tuple[str, ...] = ("snapshot_timestamp
     return faces.select(F.col("faceId"), *flat_face_columns(), *[F.col(c) for c in keep])
 
 
+def mood_leaves() -> list[Column]:
+    """``happiness`` and ``sadness`` from the emotion struct (null when it is null)."""
+    return [F.col("faceAttributes.emotion.happiness").alias("happiness"),
+            F.col("faceAttributes.emotion.sadness").alias("sadness")]
+
+
 def with_mood(faces: DataFrame) -> DataFrame:
-    """Add ``happiness``, ``sadness`` and a boolean ``happy`` from the emotion struct."""
-    h = F.col("faceAttributes.emotion.happiness")
-    s = F.col("faceAttributes.emotion.sadness")
-    return faces.withColumn("happiness", h).withColumn("sadness", s).withColumn("happy", is_happy(h, s))
+    """Add a boolean ``happy`` from flat ``happiness`` and ``sadness`` columns."""
+    return faces.withColumn("happy", is_happy(F.col("happiness"), F.col("sadness")))
+
+
+def distinct_capture_faces(faces: DataFrame) -> DataFrame:
+    """Distinct faces with a capture second, reduced to the columns mood reports need."""
+    return (distinct_faces(faces, "snapshot_timestamp", *mood_leaves())
+            .where(F.col("snapshot_timestamp").isNotNull()))
 
 
 def capture_moods(faces: DataFrame) -> DataFrame:
     """One row per capture second: faces, happy faces, mean happiness and the capture's label.
 
-    Expects distinct faces. Grouping by capture second aggregates partially on
-    the map side, so a hot second (a stuck camera clock) does not pile onto one task.
+    Expects distinct faces with ``snapshot_timestamp``, ``happiness`` and
+    ``sadness``. Grouping by capture second aggregates partially on the map
+    side, so a hot second (a stuck camera clock) does not pile onto one task.
     """
     return (with_mood(faces.where(F.col("snapshot_timestamp").isNotNull()))
             .groupBy("snapshot_timestamp")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodlake.session import materialize
+
 
 def running_totals(df: DataFrame, order_col: str, bucket_col: str, sums: list[str],
                    seq_name: str | None = None, prefix: str = "total_") -> DataFrame:
@@ -14,7 +16,10 @@ def running_totals(df: DataFrame, order_col: str, bucket_col: str, sums: list[st
     round) so each window partition is bounded by the bucket width; a table
     of one row per bucket carries the totals of earlier buckets. The carry
     table is bounded by the number of buckets, not by the data volume.
+    ``df`` (already reduced, for example one row per round) is materialized
+    once, so its input is not scanned again for the carry table.
     """
+    df = materialize(df)
     w = Window.partitionBy(bucket_col).orderBy(order_col).rowsBetween(Window.unboundedPreceding,
                                                                       Window.currentRow)
     out = df

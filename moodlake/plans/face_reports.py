@@ -16,7 +16,9 @@ from moodlake.functions.faces import (age_band, attribute_columns, dominant_emot
                                       leading_emotion)
 from moodlake.functions.paths import KEY_BARE, KEY_GREY, KEY_IMAGE, KEY_JSON, key_for
 from moodlake.functions.timefns import epoch_seconds, utc_date, utc_hour, whole_seconds
-from moodlake.operators.faces import capture_moods, distinct_faces, flatten_faces, with_mood
+from moodlake.operators.faces import (capture_moods, distinct_capture_faces, distinct_faces, flatten_faces,
+                                      with_mood)
+from moodlake.session import materialize
 from moodlake.schemas import EMOTIONS, FLAT_FACE_COLUMNS
 from moodlake.sources.tables import read_table
 
@@ -110,7 +112,8 @@ FROM l GROUP BY hour
 def late_face_rows_report(faces: DataFrame, threshold: int = 3600) -> DataFrame:
     """Faces answered more than ``threshold`` seconds after capture ('late') or before it ('early')."""
     lag = whole_seconds(F.col("snapshot_timestamp"), F.col("api_response_timestamp"))
-    rows = (distinct_faces(faces).where(F.col("snapshot_timestamp").isNotNull())
+    rows = (distinct_faces(faces, "snapshot_timestamp", "api_response_timestamp")
+            .where(F.col("snapshot_timestamp").isNotNull())
             .select("faceId", "snapshot_timestamp", "api_response_timestamp", lag.alias("lag_seconds")))
     kind = F.when(F.col("lag_seconds") > threshold, F.lit("late")).when(F.col("lag_seconds") < 0, F.lit("early"))
     return rows.withColumn("kind", kind).where(F.col("kind").isNotNull())
@@ -180,7 +183,7 @@ FROM face_detections
 
 def hourly_mood_share_report(faces: DataFrame) -> DataFrame:
     """Happy and sad faces per capture hour and the happy share."""
-    f = with_mood(distinct_faces(faces).where(F.col("snapshot_timestamp").isNotNull()))
+    f = with_mood(distinct_capture_faces(faces))
     return (f.groupBy(utc_hour(F.col("snapshot_timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("faces"), F.count_if(F.col("happy")).alias("happy"))
             .select("hour", "faces", "happy", (F.col("faces") - F.col("happy")).alias("sad"),
@@ -205,10 +208,12 @@ FROM h GROUP BY hour
 
 def emotion_hourly_means_report(faces: DataFrame) -> DataFrame:
     """Mean of each emotion score per capture hour, with face and scored-face counts."""
-    f = distinct_faces(faces).where(F.col("snapshot_timestamp").isNotNull())
-    means = [F.avg(f"faceAttributes.emotion.{e}").alias(f"mean_{e}") for e in EMOTIONS]
+    leaves = [F.col(f"faceAttributes.emotion.{e}").alias(e) for e in EMOTIONS]
+    scored = F.col("faceAttributes.emotion").isNotNull().alias("scored")
+    f = distinct_faces(faces, "snapshot_timestamp", scored, *leaves).where(F.col("snapshot_timestamp").isNotNull())
+    means = [F.avg(e).alias(f"mean_{e}") for e in EMOTIONS]
     return (f.groupBy(utc_hour(F.col("snapshot_timestamp")).alias("hour"))
-            .agg(F.count(F.lit(1)).alias("faces"), F.count("faceAttributes.emotion").alias("scored"), *means))
+            .agg(F.count(F.lit(1)).alias("faces"), F.count_if("scored").alias("scored"), *means))
 
 
 def emotion_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +233,7 @@ FROM f WHERE snapshot_timestamp IS NOT NULL GROUP BY 1
 def dominant_emotion_report(faces: DataFrame) -> DataFrame:
     """The strongest of the eight emotions of every distinct face, with its score."""
     name, score = dominant_emotion()
-    return distinct_faces(faces).select("faceId", name.alias("dominant_emotion"), score.alias("score"))
+    return distinct_faces(faces, name.alias("dominant_emotion"), score.alias("score"))
 
 
 def dominant_emotion_by_face(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,10 +253,8 @@ FROM g
 
 def emotion_histogram_report(faces: DataFrame) -> DataFrame:
     """Faces per emotion and tenth of the score range; a score of 1.0 falls in the top bucket."""
-    f = distinct_faces(faces)
-    pairs = F.explode(F.array(*[F.struct(F.lit(e).alias("emotion"),
-                                         F.col(f"faceAttributes.emotion.{e}").alias("x"))
-                                for e in EMOTIONS]))
+    f = distinct_faces(faces, *[F.col(f"faceAttributes.emotion.{e}").alias(e) for e in EMOTIONS])
+    pairs = F.explode(F.array(*[F.struct(F.lit(e).alias("emotion"), F.col(e).alias("x")) for e in EMOTIONS]))
     t = F.round(F.col("p.x") * 1000)
     bucket = F.least(F.floor(t / 100), F.lit(9)).cast("int")
     return (f.select(pairs.alias("p")).where(F.col("p.x").isNotNull())
@@ -277,11 +280,13 @@ def smile_happiness_correlation_report(faces: DataFrame) -> DataFrame:
 
     Null when fewer than two such faces exist or either score never varies.
     """
-    f = distinct_faces(faces)
-    both = F.col("faceAttributes.smile").isNotNull() & F.col("faceAttributes.emotion.happiness").isNotNull()
-    x = F.when(both, F.col("faceAttributes.smile"))
-    y = F.when(both, F.col("faceAttributes.emotion.happiness"))
-    g = (f.groupBy(F.col("faceAttributes.gender").alias("gender"))
+    f = distinct_faces(faces, F.col("faceAttributes.gender").alias("gender"),
+                       F.col("faceAttributes.smile").alias("smile"),
+                       F.col("faceAttributes.emotion.happiness").alias("happiness"))
+    both = F.col("smile").isNotNull() & F.col("happiness").isNotNull()
+    x = F.when(both, F.col("smile"))
+    y = F.when(both, F.col("happiness"))
+    g = (f.groupBy("gender")
          .agg(F.count(x).alias("n"), F.corr(x, y).alias("c"),
               F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy")))
     ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
@@ -308,7 +313,7 @@ FROM p GROUP BY gender
 
 def mood_per_capture_report(faces: DataFrame) -> DataFrame:
     """Faces, happy faces, mean happiness and overall label of each capture second."""
-    return capture_moods(distinct_faces(faces))
+    return capture_moods(distinct_capture_faces(faces))
 
 
 def mood_per_capture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +340,7 @@ def mood_transitions_report(faces: DataFrame) -> DataFrame:
     The window is partitioned by day, so one partition holds at most one
     capture per second of that day.
     """
-    caps = capture_moods(distinct_faces(faces)).withColumn("day", utc_date(F.col("snapshot_timestamp")))
+    caps = capture_moods(distinct_capture_faces(faces)).withColumn("day", utc_date(F.col("snapshot_timestamp")))
     w = Window.partitionBy("day").orderBy("snapshot_timestamp")
     prev = F.lag("capture_mood").over(w)
     flips = caps.withColumn("flip", (prev.isNotNull() & (prev != F.col("capture_mood"))))
@@ -368,15 +373,15 @@ def mood_sessions_report(faces: DataFrame, gap_seconds: int = 300) -> DataFrame:
     day with captures, so bounded by the time span) carries the previous day's
     last capture and latest session start across midnight.
     """
-    return sessions_from_captures(capture_moods(distinct_faces(faces)), gap_seconds)
+    return sessions_from_captures(capture_moods(distinct_capture_faces(faces)), gap_seconds)
 
 
 def sessions_from_captures(captures: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Sessions over per-second counts (``snapshot_timestamp``, ``faces``, ``happy``); see :func:`mood_sessions_report`."""
     day_us = 86_400_000_000
     gap_us = gap_seconds * 1_000_000
-    caps = (captures.select(F.unix_micros("snapshot_timestamp").alias("t"), "faces", "happy")
-            .withColumn("day", F.floor(F.col("t") / F.lit(day_us))))
+    caps = materialize(captures.select(F.unix_micros("snapshot_timestamp").alias("t"), "faces", "happy")
+                       .withColumn("day", F.floor(F.col("t") / F.lit(day_us))))
     w = Window.partitionBy("day").orderBy("t")
     caps = caps.withColumn("prev_in_day", F.lag("t").over(w))
     days = caps.groupBy("day").agg(F.max("t").alias("last_t"))
@@ -423,7 +428,7 @@ def busiest_captures_report(faces: DataFrame, k: int = 20) -> DataFrame:
 
     Top-k runs as ``TakeOrderedAndProject``; the rank window sees only ``k`` rows.
     """
-    counts = (distinct_faces(faces).where(F.col("snapshot_timestamp").isNotNull())
+    counts = (distinct_faces(faces, "snapshot_timestamp").where(F.col("snapshot_timestamp").isNotNull())
               .groupBy("snapshot_timestamp").agg(F.count(F.lit(1)).alias("faces")))
     order = [F.col("faces").desc(), F.col("snapshot_timestamp").desc()]
     top = counts.orderBy(*order).limit(k)
@@ -450,10 +455,10 @@ FROM c ORDER BY faces DESC, snapshot_timestamp DESC LIMIT 20
 def demographic_breakdown_report(faces: DataFrame) -> DataFrame:
     """Faces and mean smile by gender, age band and glasses."""
     a = "faceAttributes"
-    return (distinct_faces(faces)
-            .groupBy(F.col(f"{a}.gender").alias("gender"), age_band(F.col(f"{a}.age")).alias("age_band"),
-                     F.col(f"{a}.glasses").alias("glasses"))
-            .agg(F.count(F.lit(1)).alias("faces"), F.avg(f"{a}.smile").alias("mean_smile")))
+    f = distinct_faces(faces, F.col(f"{a}.gender").alias("gender"), age_band(F.col(f"{a}.age")).alias("age_band"),
+                       F.col(f"{a}.glasses").alias("glasses"), F.col(f"{a}.smile").alias("smile"))
+    return (f.groupBy("gender", "age_band", "glasses")
+            .agg(F.count(F.lit(1)).alias("faces"), F.avg("smile").alias("mean_smile")))
 
 
 def demographic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,9 +480,10 @@ FROM f GROUP BY 1, 2, 3
 
 def age_quantiles_by_gender_report(faces: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact face count and approximate median and 90th percentile of age per gender."""
-    f = distinct_faces(faces).where(F.col("faceAttributes.age").isNotNull())
-    q = F.percentile_approx("faceAttributes.age", [0.5, 0.9], accuracy)
-    return (f.groupBy(F.col("faceAttributes.gender").alias("gender"))
+    f = distinct_faces(faces, F.col("faceAttributes.gender").alias("gender"),
+                       F.col("faceAttributes.age").alias("age")).where(F.col("age").isNotNull())
+    q = F.percentile_approx("age", [0.5, 0.9], accuracy)
+    return (f.groupBy("gender")
             .agg(F.count(F.lit(1)).alias("faces"), q.alias("q"))
             .select("gender", "faces", F.col("q")[0].alias("age_p50"), F.col("q")[1].alias("age_p90")))
 
@@ -487,10 +493,22 @@ def age_quantiles_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return age_quantiles_by_gender_report(_faces(spark, data_dir))
 
 
-def distinct_faces_per_hour_report(faces: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct faces answered per UTC hour (HyperLogLog++, relative error ``rsd``)."""
+def distinct_faces_per_hour_report(faces: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct faces answered per UTC hour, from a HyperLogLog sketch per hour.
+
+    DataSketches HLL counts small sets through its exact coupon modes and has
+    about 1.04 / 2^(lg_config_k / 2) relative error beyond them (0.8% at 14).
+    Sketches aggregate map-side; :func:`hourly_face_sketches` keeps them so
+    longer periods can be merged without rereading faces.
+    """
+    return hourly_face_sketches(faces, lg_config_k).select(
+        "hour", F.hll_sketch_estimate("sketch").alias("approx_faces"))
+
+
+def hourly_face_sketches(faces: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of faceIds per UTC response hour (merge with ``hll_union_agg``)."""
     return (faces.groupBy(utc_hour(F.col("api_response_timestamp")).alias("hour"))
-            .agg(F.approx_count_distinct("faceId", rsd).alias("approx_faces")))
+            .agg(F.hll_sketch_agg("faceId", lg_config_k).alias("sketch")))
 
 
 def distinct_faces_per_hour_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,3 +91,13 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
             os.replace(tmp, target)
         spark.sparkContext.addPyFile(target)
     _SHIPPED.add((app, package_dir))
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used for small derived tables that several branches of a plan read, so
+    the large input behind them is scanned once and lineage stays short.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

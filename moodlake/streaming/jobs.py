@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from moodlake.enrich.models import generate_story
 from moodlake.functions.faces import is_happy
-from moodlake.operators.faces import flatten_faces, with_mood
+from moodlake.operators.faces import flatten_faces, mood_leaves, with_mood
 from moodlake.operators.responses import bronze_rows, response_files
 from moodlake.plans.face_reports import sessions_from_captures
 from moodlake.plans.response_reports import label_bronze, story_messages
@@ -168,7 +168,7 @@ def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: s
         faces = faces.dropDuplicates(["faceId"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = (with_mood(batch).groupBy("snapshot_timestamp")
+        counts = (with_mood(batch.select("snapshot_timestamp", *mood_leaves())).groupBy("snapshot_timestamp")
                   .agg(F.count(F.lit(1)).alias("faces"), F.count_if("happy").alias("happy")))
         overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), captures_path, ["batch_id"])
         spark = batch.sparkSession
