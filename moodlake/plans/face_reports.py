@@ -376,12 +376,18 @@ def mood_sessions_report(faces: DataFrame, gap_seconds: int = 300) -> DataFrame:
     return sessions_from_captures(capture_moods(distinct_capture_faces(faces)), gap_seconds)
 
 
-def sessions_from_captures(captures: DataFrame, gap_seconds: int = 300) -> DataFrame:
-    """Sessions over per-second counts (``snapshot_timestamp``, ``faces``, ``happy``); see :func:`mood_sessions_report`."""
+def sessions_from_captures(captures: DataFrame, gap_seconds: int = 300, reuse_input: bool = True) -> DataFrame:
+    """Sessions over per-second counts (``snapshot_timestamp``, ``faces``, ``happy``); see :func:`mood_sessions_report`.
+
+    With ``reuse_input`` the per-second table is checkpointed once, because
+    several branches read it; pass False when it is already a stored table.
+    """
     day_us = 86_400_000_000
     gap_us = gap_seconds * 1_000_000
-    caps = materialize(captures.select(F.unix_micros("snapshot_timestamp").alias("t"), "faces", "happy")
-                       .withColumn("day", F.floor(F.col("t") / F.lit(day_us))))
+    caps = (captures.select(F.unix_micros("snapshot_timestamp").alias("t"), "faces", "happy")
+            .withColumn("day", F.floor(F.col("t") / F.lit(day_us))))
+    if reuse_input:
+        caps = materialize(caps)
     w = Window.partitionBy("day").orderBy("t")
     caps = caps.withColumn("prev_in_day", F.lag("t").over(w))
     days = caps.groupBy("day").agg(F.max("t").alias("last_t"))

@@ -174,7 +174,7 @@ def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: s
         spark = batch.sparkSession
         caps = (spark.read.parquet(captures_path).groupBy("snapshot_timestamp")
                 .agg(F.sum("faces").alias("faces"), F.sum("happy").alias("happy")))
-        sessions_from_captures(caps, gap_seconds).write.mode("overwrite").parquet(sessions_path)
+        sessions_from_captures(caps, gap_seconds, reuse_input=False).write.mode("overwrite").parquet(sessions_path)
 
     run_to_completion(faces, checkpoint, foreach_batch=write)
 

@@ -56,8 +56,9 @@ def test_flatten_restart_reads_only_new_rows_and_reset_replays(spark, tmp_path):
     second.write.parquet(f"{landing}/b")
     run_flatten(job, src())
     assert spark.read.parquet(job.table()).count() == faces.count()
+    old_table = job.table()
     job.reset(spark)
-    assert not os.listdir(job.table()) or spark.read.parquet(job.table()).count() == 0 if os.listdir(job.table()) else True
+    assert job.table() != old_table and os.listdir(job.table()) == []
     run_flatten(job, src())
     assert spark.read.parquet(job.table()).count() == faces.count()
 
