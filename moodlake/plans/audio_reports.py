@@ -229,6 +229,20 @@ def folder_filter(station: str | None = None, folder_hour: str | None = None, ro
     return F.col("path").startswith(prefix)
 
 
+def radio_folder(station: str | None = None, folder_hour: str | None = None, root: str = AUDIO_ROOT) -> str:
+    """The landing folder to list for one station (and optionally one 'yyyy/MM/dd/HH' hour).
+
+    Pass it to :func:`moodlake.sources.files.binary_stream_scan` so the file
+    source lists and reads only the chosen folders.
+    """
+    path = root
+    if station is not None:
+        path += f"/{station}"
+        if folder_hour is not None:
+            path += "/" + folder_hour.strip("/")
+    return path
+
+
 def lineage(audio: DataFrame) -> DataFrame:
     """Source path, source modification time, bronze load time (per micro-batch) and content."""
     return audio.select(F.col("path").alias("source_file"), F.col("modificationTime").alias("src_data_create_time"),

@@ -473,3 +473,33 @@ def grayscale_frames_report(uploads: DataFrame) -> DataFrame:
 def grayscale_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed frame converted to one grey channel."""
     return grayscale_frames_report(_uploads(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- archive health
+
+
+def archive_replay_duplicates_report(archive: DataFrame) -> DataFrame:
+    """Archived frame versions stored more than once, per object key.
+
+    A replay after lost stream progress appends the same rows again; each
+    identical (path, time, length, bytes) group with two or more rows is one
+    output row. Bytes are compared through their digest.
+    """
+    rows = archive.select(object_key(F.col("path"), ARCHIVE_ROOT).alias("object_key"), "path", "modificationTime",
+                          "length", content_digest(F.col("content")).alias("digest"))
+    return (rows.groupBy("path", "modificationTime", "length", "digest")
+            .agg(F.first("object_key").alias("object_key"), F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") >= 2)
+            .select("object_key", "modificationTime", "length", "copies"))
+
+
+def archive_replay_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive rows written twice by a replay, to watch that archiving stays exactly-once."""
+    return archive_replay_duplicates_report(_archive(spark, data_dir))
+
+
+ARCHIVE_REPLAY_DUPLICATES_SQL = f"""
+SELECT {_ARCHIVED_KEY_SQL} AS object_key, modificationTime AT TIME ZONE 'UTC' AS modificationTime, length,
+       count(*) AS copies
+FROM archived_frames GROUP BY path, modificationTime, length, content HAVING count(*) >= 2
+"""

@@ -19,6 +19,7 @@ CASES = [
     (lr.upload_delay_by_convention, lr.UPLOAD_DELAY_BY_CONVENTION_SQL),
     (lr.frames_with_detected_faces, lr.FRAMES_WITH_DETECTED_FACES_SQL),
     (lr.frame_object_write, lr.FRAME_OBJECT_WRITE_SQL),
+    (lr.archive_replay_duplicates, lr.ARCHIVE_REPLAY_DUPLICATES_SQL),
 ]
 
 
