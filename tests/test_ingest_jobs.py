@@ -9,7 +9,6 @@ from moodlake.plans import ingest_jobs as ij
 from moodlake.plans.face_reports import MOOD_SESSIONS_SQL
 from moodlake.plans.response_reports import BRONZE_BATCH_BACKFILL_SQL, LEADING_EMOTION_BRONZE_SQL
 from moodlake.schemas import NESTED_FACES
-from moodlake.sources.tables import stream_parquet
 from moodlake.streaming.jobs import ResettableStream, archive_stream, run_flatten
 
 CASES = [
