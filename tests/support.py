@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: run reference SQL in DuckDB and compare row multisets."""
+"""Helpers shared by the tests: run the SQL stating each answer in DuckDB and compare row multisets."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ def assert_same_rows(actual, expected, ordered: bool = False):
 
 
 def check_against_sql(df, sql: str, folder: str, ordered: bool = False, drop: tuple = ()):
-    """Compare a Spark result with reference SQL over the same folder, column names included."""
+    """Compare a Spark result with the SQL stating its answer over the same folder, column names included."""
     cols, expected = duckdb_rows(sql, folder)
     keep = [i for i, c in enumerate(cols) if c not in drop]
     assert [df.columns[i] for i in range(len(df.columns)) if df.columns[i] not in drop] == \

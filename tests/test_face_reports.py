@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, query, sql, ordered):
+def test_matches_stated_sql(spark, folder, query, sql, ordered):
     d = data_dir(folder)
     check_against_sql(query(spark, d), sql, d, ordered=ordered)
 

@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql,drop", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, query, sql, drop):
+def test_matches_stated_sql(spark, folder, query, sql, drop):
     d = data_dir(folder)
     df = query(spark, d)
     if "load_time" in drop:
