@@ -456,6 +456,45 @@ GREY_SCHEMA = StructType([
 ])
 
 
+def _grey_image_batches(batches):
+    """Arrow batches of decoded images (Spark image rows, BGR or BGRA bytes) → one grey channel."""
+    weights = np.array([114, 587, 299], dtype=np.int64)
+    for batch in batches:
+        images = batch.column(batch.schema.get_field_index("image")).to_pylist()
+        greys = []
+        for img in images:
+            if img is None or img["width"] is None or img["width"] < 0 or img["nChannels"] not in (3, 4):
+                greys.append(None)
+                continue
+            px = np.frombuffer(img["data"], dtype=np.uint8).reshape(-1, img["nChannels"])[:, :3].astype(np.int64)
+            greys.append({"origin": img["origin"], "height": img["height"], "width": img["width"],
+                          "nChannels": 1, "mode": 0,
+                          "data": ((px @ weights + 500) // 1000).astype(np.uint8).tobytes()})
+        yield pa.RecordBatch.from_arrays([pa.array(greys, type=_IMAGE_ARROW)], names=["grey"])
+
+
+_IMAGE_ARROW = pa.struct([("origin", pa.string()), ("height", pa.int32()), ("width", pa.int32()),
+                          ("nChannels", pa.int32()), ("mode", pa.int32()), ("data", pa.binary())])
+
+
+def read_images(spark: SparkSession, directory: str) -> DataFrame:
+    """Decode image files (JPEG, PNG, BMP) with Spark's image source; undecodable files give a null image."""
+    return spark.read.format("image").option("dropInvalid", "false").load(directory)
+
+
+def grayscale_images(images: DataFrame) -> DataFrame:
+    """Decoded Spark image rows → a one-channel image (mode CV_8UC1), integer BT.601 weights.
+
+    An undecodable file (width -1) or an image that is not BGR/BGRA gives null.
+    """
+    from pyspark.sql.types import IntegerType
+    ship_package(images.sparkSession)
+    image_type = StructType([StructField("origin", StringType()), StructField("height", IntegerType()),
+                             StructField("width", IntegerType()), StructField("nChannels", IntegerType()),
+                             StructField("mode", IntegerType()), StructField("data", BinaryType())])
+    return images.select("image").mapInArrow(_grey_image_batches, StructType([StructField("grey", image_type)]))
+
+
 def grayscale_frames_report(uploads: DataFrame) -> DataFrame:
     """One grey channel per distinct upload: (299 R + 587 G + 114 B + 500) div 1000 per BGR triple.
 

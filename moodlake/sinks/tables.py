@@ -53,3 +53,16 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str, or
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     """Current rows of a table written by :func:`upsert_by_key`."""
     return spark.read.parquet(path).drop("bucket")
+
+
+def append_batch(df: DataFrame, target: str, fmt: str = "parquet") -> None:
+    """Append a batch to a table folder (a path) or a catalog table (``db.table``)."""
+    if "/" in target or ":" in target:
+        df.write.mode("append").format(fmt).save(target)
+    else:
+        df.write.mode("append").format(fmt).saveAsTable(target)
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch under ``batch_id=<id>``; a replay of the batch replaces its rows."""
+    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), path, ["batch_id"])

@@ -40,3 +40,20 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def table_scan(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:
+    """Current contents of a catalog table (``db.table``) or of a table folder."""
+    if "/" in name_or_path or ":" in name_or_path:
+        return spark.read.format(fmt).load(name_or_path)
+    return spark.table(name_or_path)
+
+
+def table_stream_scan(spark: SparkSession, name_or_path: str, schema: StructType | None = None,
+                      fmt: str = "parquet") -> DataFrame:
+    """Follow the rows appended to a catalog table or a table folder written by a stream."""
+    if "/" in name_or_path or ":" in name_or_path:
+        if schema is None:
+            schema = spark.read.format(fmt).load(name_or_path).schema
+        return spark.readStream.schema(schema).format(fmt).load(name_or_path)
+    return spark.readStream.table(name_or_path)

@@ -22,7 +22,7 @@ from moodlake.operators.responses import bronze_rows, response_files
 from moodlake.plans.face_reports import sessions_from_captures
 from moodlake.plans.response_reports import label_bronze, story_messages
 from moodlake.schemas import FLAT_FACE_COLUMNS
-from moodlake.sinks.tables import overwrite_partitions
+from moodlake.sinks.tables import overwrite_partitions, write_batch_once
 from moodlake.streaming.runner import current_generation, next_generation, run_to_completion
 
 
@@ -44,10 +44,30 @@ def distinct_files_stream(files: DataFrame, payload: str = "content", watermark:
     return keyed.dropDuplicates(keys).drop("_digest")
 
 
-def archive_stream(files: DataFrame, table_path: str, checkpoint: str, watermark: str | None = None) -> None:
-    """Append every new file version, bytes included, to the raw archive table once."""
+def archive_stream(files: DataFrame, table_path: str, checkpoint: str, watermark: str | None = None):
+    """Append every new file version, bytes included, to the raw archive table once.
+
+    Each micro-batch reports its file count and bytes as the observed metric
+    ``archived`` in the query progress, the live form of files per polling round.
+    """
     rows = distinct_files_stream(files, "content", watermark).select("path", "modificationTime", "length", "content")
-    run_to_completion(rows, checkpoint, path=table_path)
+    rows = rows.observe("archived", F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+    return run_to_completion(rows, checkpoint, path=table_path)
+
+
+def enrich_batches(stream: DataFrame, fn: Callable[[DataFrame], DataFrame], table_path: str, checkpoint: str) -> None:
+    """Apply ``fn`` to each micro-batch and append the result, idempotently per batch.
+
+    Each batch is written under its batch id with dynamic partition
+    overwrite, so a replayed batch replaces its own rows instead of adding
+    them again. Readers drop the ``batch_id`` column. Use it for final
+    tables; an intermediate table another stream follows should be written by
+    a file sink instead, since a replay rewrites files.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(fn(batch), table_path, batch_id)
+
+    run_to_completion(stream, checkpoint, foreach_batch=write)
 
 
 # --------------------------------------------------------------------------- flatten

@@ -37,12 +37,16 @@ def start_stream(df: DataFrame, checkpoint: str, path: str | None = None, table:
     return writer.start(path)
 
 
-def run_to_completion(df: DataFrame, checkpoint: str, **kwargs) -> None:
-    """Run a bounded (available-now) stream and wait for it; raises if the query failed."""
+def run_to_completion(df: DataFrame, checkpoint: str, **kwargs) -> StreamingQuery:
+    """Run a bounded (available-now) stream and wait for it; raises if the query failed.
+
+    Returns the finished query, whose ``recentProgress`` holds per-batch metrics.
+    """
     query = start_stream(df, checkpoint, available_now=True, **kwargs)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+    return query
 
 
 def next_generation(progress_root: str) -> str:
