@@ -115,3 +115,30 @@ def test_catalog_jobs(spark):
             "radio_transcripts"} <= listed
     steps = {r.step: r.table_rows for r in catalog.drop_staging_table(spark, d).collect()}
     assert steps["loaded"] > 0 and steps["emptied"] == 0 and steps["dropped"] is None
+
+
+def _forget_last_commit(checkpoint):
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_batches_add_no_rows(spark, tmp_path):
+    from moodlake.streaming.jobs import flatten_stream, mood_windows_stream
+    from moodlake.sources.tables import stream_table
+    d = data_dir("sf0.01")
+    flat, ck = str(tmp_path / "flat"), str(tmp_path / "ck")
+    flatten_stream(stream_table(spark, d, "face_detections", NESTED_FACES), flat, ck)
+    n = spark.read.parquet(flat).count()
+    _forget_last_commit(ck)
+    flatten_stream(stream_table(spark, d, "face_detections", NESTED_FACES), flat, ck)
+    assert spark.read.parquet(flat).count() == n
+    win, ck2 = str(tmp_path / "win"), str(tmp_path / "ck2")
+    mood_windows_stream(stream_table(spark, d, "face_detections", NESTED_FACES), win, ck2)
+    before = sorted(map(tuple, ij.latest_windows(spark, win).collect()))
+    _forget_last_commit(ck2)
+    mood_windows_stream(stream_table(spark, d, "face_detections", NESTED_FACES), win, ck2)
+    assert sorted(map(tuple, ij.latest_windows(spark, win).collect())) == before
