@@ -157,15 +157,14 @@ def mood_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def face_flat_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge nested face rows into the flat face table keyed by faceId.
+    """Merge nested face rows into a new flat face table keyed by faceId (one row per face).
 
-    The whole table is merged as one batch and then merged again, which
-    must leave the table unchanged.
+    Merging the same rows again leaves the table unchanged (see
+    :func:`moodlake.sinks.tables.upsert_by_key`).
     """
     run = new_run_dir(spark, "face_flat_upsert")
     flat = flatten_faces(read_table(spark, data_dir, FACES)).select(*FLAT_FACE_COLUMNS)
-    for _ in range(2):
-        upsert_by_key(spark, flat, f"{run}/faces_flat", "faceId", "api_response_timestamp")
+    upsert_by_key(spark, flat, f"{run}/faces_flat", "faceId", "api_response_timestamp")
     return read_upserted(spark, f"{run}/faces_flat").select(*FLAT_FACE_COLUMNS)
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.session import checkpoint_root
+from moodlake.session import materialize
 
 
 def _exists(path: str) -> bool:
@@ -31,8 +31,9 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str, or
     whole row, so the result does not depend on batch order), which makes
     re-applying a batch a no-op. The table is hash-partitioned by key into
     ``buckets`` folders; only the buckets a batch touches are read, merged and
-    rewritten. The merged rows are checkpointed to the shared checkpoint
-    folder first, because they are read from the folders they replace.
+    rewritten. When existing rows are merged, the result is checkpointed to
+    the shared checkpoint folder first, because it is read from the folders
+    it replaces.
     """
     cols = [c for c in batch.columns]
     rest = [c for c in cols if c not in (order_col,)]
@@ -40,14 +41,14 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str, or
     incoming = batch.select(*cols, bucket)
     touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
     merged = incoming
-    if _exists(path) and touched:
+    reads_target = _exists(path) and bool(touched)
+    if reads_target:
         current = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select(*cols, "bucket")
         merged = current.unionByName(incoming)
     best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in rest])).alias("w")
     winners = (merged.groupBy(key, "bucket").agg(best)
                .select(*[F.col(f"w.{c}").alias(c) if c != key else F.col(key) for c in cols], "bucket"))
-    checkpoint_root(spark)
-    overwrite_partitions(winners.checkpoint(), path, ["bucket"])
+    overwrite_partitions(materialize(winners) if reads_target else winners, path, ["bucket"])
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
