@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from moodlake.storage import exists, local_path, makedirs, write_bytes
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -51,8 +53,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root}/moodlake/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    makedirs(path)
     return path
 
 
@@ -67,6 +68,7 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     wherever the executors are.
     """
     import hashlib
+    import io
     import zipfile
 
     package_dir = os.path.abspath(package_dir or os.path.dirname(__file__))
@@ -82,17 +84,16 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     for f in sorted(files):
         with open(f, "rb") as fh:
             digest.update(f.encode() + fh.read())
-    folder = checkpoint_root(spark).removeprefix("file:") + "/moodlake/_code"
+    folder = checkpoint_root(spark) + "/moodlake/_code"
     target = f"{folder}/{name}-{digest.hexdigest()[:16]}.zip"
-    if "://" not in folder:
-        os.makedirs(folder, exist_ok=True)
-        if not os.path.exists(target):
-            tmp = f"{target}.{uuid.uuid4().hex}.tmp"
-            with zipfile.ZipFile(tmp, "w") as zf:
-                for f in sorted(files):
-                    zf.write(f, os.path.join(name, os.path.relpath(f, package_dir)))
-            os.replace(tmp, target)
-        spark.sparkContext.addPyFile(target)
+    if not exists(target):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as zf:
+            for f in sorted(files):
+                zf.write(f, os.path.join(name, os.path.relpath(f, package_dir)))
+        makedirs(folder)
+        write_bytes(target, buffer.getvalue())
+    spark.sparkContext.addPyFile(local_path(target) or target)
     _SHIPPED.add((app, package_dir))
 
 

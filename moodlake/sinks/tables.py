@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.session import materialize
-
-
-def _exists(path: str) -> bool:
-    local = path.removeprefix("file:")
-    if "://" in local:
-        return True
-    return os.path.isdir(local) and any(not n.startswith(("_", ".")) for n in os.listdir(local))
+from moodlake.storage import has_data_files
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -41,7 +33,7 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str, or
     incoming = batch.select(*cols, bucket)
     touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
     merged = incoming
-    reads_target = _exists(path) and bool(touched)
+    reads_target = has_data_files(path) and bool(touched)
     if reads_target:
         current = spark.read.parquet(path).where(F.col("bucket").isin(touched)).select(*cols, "bucket")
         merged = current.unionByName(incoming)

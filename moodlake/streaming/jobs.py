@@ -8,7 +8,6 @@ their commit log makes each micro-batch's files visible exactly once.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,6 +21,7 @@ from moodlake.operators.responses import bronze_rows, response_files
 from moodlake.plans.face_reports import sessions_from_captures
 from moodlake.plans.response_reports import label_bronze, story_messages
 from moodlake.schemas import FLAT_FACE_COLUMNS
+from moodlake.storage import makedirs
 from moodlake.sinks.tables import overwrite_partitions, write_batch_once
 from moodlake.streaming.runner import current_generation, next_generation, run_to_completion
 
@@ -106,8 +106,8 @@ class ResettableStream:
         progress = next_generation(f"{self.root}/progress")
         if table.rsplit("-", 1)[1] != progress.rsplit("-", 1)[1]:
             raise RuntimeError("table and progress generations disagree")
-        os.makedirs(progress.removeprefix("file:"), exist_ok=True)
-        os.makedirs(table.removeprefix("file:"), exist_ok=True)
+        makedirs(progress)
+        makedirs(table)
 
 
 def run_flatten(job: ResettableStream, nested: DataFrame) -> None:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from moodlake.storage import list_names
+
 
 def start_stream(df: DataFrame, checkpoint: str, path: str | None = None, table: str | None = None,
                  fmt: str = "parquet", output_mode: str = "append", available_now: bool = True,
@@ -55,17 +56,11 @@ def next_generation(progress_root: str) -> str:
     Resetting a job starts a new generation instead of deleting its progress,
     so nothing the job did not create in this run is ever removed.
     """
-    local = progress_root.removeprefix("file:")
-    existing = []
-    if os.path.isdir(local):
-        existing = [int(m.group(1)) for n in os.listdir(local) if (m := re.fullmatch(r"gen-(\d+)", n))]
+    existing = [int(m.group(1)) for n in list_names(progress_root) if (m := re.fullmatch(r"gen-(\d+)", n))]
     return f"{progress_root.rstrip('/')}/gen-{max(existing, default=-1) + 1}"
 
 
 def current_generation(progress_root: str) -> str:
     """The newest progress folder, or the first one when none exists yet."""
-    local = progress_root.removeprefix("file:")
-    existing = []
-    if os.path.isdir(local):
-        existing = [int(m.group(1)) for n in os.listdir(local) if (m := re.fullmatch(r"gen-(\d+)", n))]
+    existing = [int(m.group(1)) for n in list_names(progress_root) if (m := re.fullmatch(r"gen-(\d+)", n))]
     return f"{progress_root.rstrip('/')}/gen-{max(existing, default=0)}"

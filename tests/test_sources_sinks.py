@@ -1,6 +1,7 @@
 import json
 import os
 import struct
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,9 +51,10 @@ def test_table_scans_by_path_and_name(spark, tmp_path):
     append_batch(df, path)
     append_batch(df, path)
     assert table_scan(spark, path).count() == 10
-    spark.sql("CREATE DATABASE IF NOT EXISTS scans_test")
-    append_batch(df, "scans_test.t")
-    assert table_scan(spark, "scans_test.t").count() == 5
+    db = f"scans_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / 'db'}'")
+    append_batch(df, f"{db}.t")
+    assert table_scan(spark, f"{db}.t").count() == 5
     out = str(tmp_path / "copy")
     run_to_completion(table_stream_scan(spark, path), str(tmp_path / "ck"), path=out)
     assert spark.read.parquet(out).count() == 10
