@@ -113,6 +113,10 @@ def test_catalog_jobs(spark):
     listed = {r.table_name for r in catalog.list_project_tables(spark, d).collect()}
     assert {"raw_captures", "faces_nested", "faces_flat", "bronze_emotions", "silver_stories",
             "radio_transcripts"} <= listed
+    counts = {r.table_name: r.rows for r in catalog.create_project_tables(spark, d).collect()}
+    faces = spark.read.parquet(f"{d}/face_detections.parquet").count()
+    assert counts["faces_nested"] == counts["faces_flat"] == faces and counts["silver_stories"] == 0
+    assert counts["raw_captures"] == spark.read.parquet(f"{d}/archived_frames.parquet").count()
     steps = {r.step: r.table_rows for r in catalog.drop_staging_table(spark, d).collect()}
     assert steps["loaded"] > 0 and steps["emptied"] == 0 and steps["dropped"] is None
 
