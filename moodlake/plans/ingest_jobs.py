@@ -22,7 +22,7 @@ from moodlake.sinks.objects import write_objects
 from moodlake.sinks.tables import overwrite_partitions, read_upserted, upsert_by_key
 from moodlake.sources.tables import read_table, stream_parquet, stream_table
 from moodlake.streaming.jobs import (ResettableStream, archive_stream, bronze_stream, face_dedup_stream,
-                                     label_stream, latest_windows, mood_sessions_stream, mood_windows_stream,
+                                     label_stream, latest_windows, mood_sessions_stream, mood_windows_stream, read_sessions,
                                      run_flatten)
 
 FACES = "face_detections"
@@ -118,13 +118,13 @@ def mood_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity sessions separated by quiet gaps of more than five minutes, kept by a stream.
 
     The face table is read as a stream; each micro-batch adds its new faces to
-    per-second counts and the sessions are recomputed from those counts, so a
-    late row rejoins (or joins together) its sessions.
+    per-second counts and recomputes only the sessions its capture seconds can
+    reach, so a late row rejoins (or joins together) its sessions.
     """
     run = new_run_dir(spark, "mood_sessions")
     mood_sessions_stream(stream_table(spark, data_dir, FACES, NESTED_FACES), f"{run}/captures", f"{run}/sessions",
                          f"{run}/_checkpoint")
-    return spark.read.parquet(f"{run}/sessions")
+    return read_sessions(spark, f"{run}/sessions")
 
 
 # --------------------------------------------------------------------------- bronze and labels

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from moodlake.enrich.models import generate_story
 from moodlake.functions.faces import is_happy
+from moodlake.functions.timefns import utc_date
+from moodlake.session import materialize
 from moodlake.operators.faces import flatten_faces, mood_leaves, with_mood
 from moodlake.operators.responses import bronze_rows, response_files
 from moodlake.plans.face_reports import sessions_from_captures
 from moodlake.plans.response_reports import label_bronze, story_messages
 from moodlake.schemas import FLAT_FACE_COLUMNS
-from moodlake.storage import makedirs
+from moodlake.storage import has_data_files, makedirs
 from moodlake.sinks.tables import overwrite_partitions, write_batch_once
 from moodlake.streaming.runner import current_generation, next_generation, run_to_completion
 
@@ -175,11 +177,16 @@ def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: s
     """Keep activity sessions current as face rows arrive, late rows included.
 
     New faceIds (deduplicated across batches by streaming state) are counted
-    per capture second; each micro-batch writes its counts under its batch id
-    (rewritten as a whole on replay) and the sessions are recomputed from the
-    per-second table. That table has one row per capture second, so the
-    recomputation grows with the time span, not with the number of faces.
+    per capture second and appended to a per-second table partitioned by day
+    (each batch under its batch id, so a replay rewrites its own counts).
+    Only sessions within ``gap_seconds`` of the batch's capture seconds can
+    change; they are widened to whole sessions, recomputed from the
+    per-second counts of that span, and the sessions table (partitioned by
+    the UTC day of the session start) is rewritten for the affected days only.
     """
+    gap_us = gap_seconds * 1_000_000
+    day_us = 86_400_000_000
+
     faces = nested.where(F.col("snapshot_timestamp").isNotNull())
     if dedup_watermark:
         faces = faces.withWatermark("api_response_timestamp", dedup_watermark).dropDuplicatesWithinWatermark(
@@ -188,17 +195,46 @@ def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: s
         faces = faces.dropDuplicates(["faceId"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = (with_mood(batch.select("snapshot_timestamp", *mood_leaves())).groupBy("snapshot_timestamp")
-                  .agg(F.count(F.lit(1)).alias("faces"), F.count_if("happy").alias("happy")))
-        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), captures_path, ["batch_id"])
         spark = batch.sparkSession
-        caps = (spark.read.parquet(captures_path).groupBy("snapshot_timestamp")
-                .agg(F.sum("faces").alias("faces"), F.sum("happy").alias("happy")))
-        sessions_from_captures(caps, gap_seconds, reuse_input=False).write.mode("overwrite").parquet(sessions_path)
+        counts = materialize(
+            with_mood(batch.select("snapshot_timestamp", *mood_leaves())).groupBy("snapshot_timestamp")
+            .agg(F.count(F.lit(1)).alias("faces"), F.count_if("happy").alias("happy"))
+            .withColumn("day", utc_date(F.col("snapshot_timestamp"))))
+        lo, hi = counts.select(F.min(F.unix_micros("snapshot_timestamp")),
+                               F.max(F.unix_micros("snapshot_timestamp"))).first()
+        if lo is None:
+            return
+        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), captures_path, ["day", "batch_id"])
+        start, end = lo, hi
+        old = spark.read.parquet(sessions_path) if has_data_files(sessions_path) else None
+        if old is not None:
+            s_us, e_us = F.unix_micros("session_start"), F.unix_micros("session_end")
+            near = old.where((e_us >= lo - gap_us) & (s_us <= hi + gap_us)).select(F.min(s_us), F.max(e_us)).first()
+            if near[0] is not None:
+                start, end = min(start, near[0]), max(end, near[1])
+        t = F.unix_micros("snapshot_timestamp")
+        span = (spark.read.parquet(captures_path)
+                .where(F.col("day").between(F.date_from_unix_date(F.lit(start // day_us)),
+                                            F.date_from_unix_date(F.lit(end // day_us))))
+                .where(t.between(start, end))
+                .groupBy("snapshot_timestamp").agg(F.sum("faces").alias("faces"), F.sum("happy").alias("happy")))
+        fresh = sessions_from_captures(span, gap_seconds).withColumn(
+            "start_day", utc_date(F.col("session_start")))
+        if old is not None:
+            first_day, last_day = start // day_us, end // day_us
+            kept = old.where(F.unix_date("start_day").between(first_day, last_day)
+                             & ~F.unix_micros("session_start").between(start, end))
+            fresh = materialize(fresh.unionByName(kept.select(*fresh.columns)))
+        overwrite_partitions(fresh, sessions_path, ["start_day"])
 
     run_to_completion(faces, checkpoint, foreach_batch=write)
 
 
+def read_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
+    """Current sessions written by :func:`mood_sessions_stream`."""
+    return spark.read.parquet(sessions_path).drop("start_day")
+
+
 # --------------------------------------------------------------------------- bronze, labels, stories
 
 

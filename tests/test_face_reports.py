@@ -34,7 +34,7 @@ def test_matches_stated_sql(spark, folder, query, sql, ordered):
 def test_sessions_stream_late_rows_rejoin(spark, tmp_path):
     from pyspark.sql import functions as F
     from moodlake.schemas import NESTED_FACES
-    from moodlake.streaming.jobs import mood_sessions_stream
+    from moodlake.streaming.jobs import mood_sessions_stream, read_sessions
     d = data_dir("sf0.01")
     faces = spark.read.parquet(f"{d}/face_detections.parquet")
     landing = str(tmp_path / "landing")
@@ -45,4 +45,8 @@ def test_sessions_stream_late_rows_rejoin(spark, tmp_path):
     mood_sessions_stream(src(), *args)
     faces.where(F.col("api_response_timestamp") <= F.lit(cut)).write.parquet(f"{landing}/b")
     mood_sessions_stream(src(), *args)
-    check_against_sql(spark.read.parquet(args[1]), fr.MOOD_SESSIONS_SQL, d)
+    check_against_sql(read_sessions(spark, args[1]), fr.MOOD_SESSIONS_SQL, d)
+    # A third batch of rows already seen changes nothing.
+    faces.write.parquet(f"{landing}/c")
+    mood_sessions_stream(src(), *args)
+    check_against_sql(read_sessions(spark, args[1]), fr.MOOD_SESSIONS_SQL, d)
