@@ -16,10 +16,9 @@ from moodlake.functions.faces import (age_band, attribute_columns, dominant_emot
                                       leading_emotion)
 from moodlake.functions.paths import KEY_BARE, KEY_GREY, KEY_IMAGE, KEY_JSON, key_for
 from moodlake.functions.timefns import epoch_seconds, utc_date, utc_hour, whole_seconds
-from moodlake.operators.faces import (capture_moods, distinct_capture_faces, distinct_faces, flatten_faces,
-                                      with_mood)
+from moodlake.operators.faces import capture_moods, distinct_capture_faces, distinct_faces, with_mood
 from moodlake.session import materialize
-from moodlake.schemas import EMOTIONS, FLAT_FACE_COLUMNS
+from moodlake.schemas import EMOTIONS
 from moodlake.sources.tables import read_table
 
 FACES = "face_detections"
@@ -637,10 +636,3 @@ SELECT CAST(floor(epoch_us(snapshot_timestamp) / 1000000) AS BIGINT) AS capture_
                     ORDER BY faceId)) AS json
 FROM f GROUP BY 1
 """
-
-FLAT_FACES_SQL = f"SELECT {FLAT_FACE_SQL} FROM face_detections"
-
-
-def flat_face_rows(faces: DataFrame) -> DataFrame:
-    """The 22 flat columns of every nested face row."""
-    return flatten_faces(faces).select(*FLAT_FACE_COLUMNS)

@@ -65,3 +65,9 @@ def test_transcription_stream_rule_and_restart(spark, tmp_path):
             assert r.transcription is None
         else:
             assert r.transcription == f"en:{len(r.content)}"
+
+
+def test_radio_folder_paths():
+    assert ar.radio_folder() == ar.AUDIO_ROOT
+    assert ar.radio_folder("news") == f"{ar.AUDIO_ROOT}/news"
+    assert ar.radio_folder("news", "2026/03/02/07/") == f"{ar.AUDIO_ROOT}/news/2026/03/02/07"

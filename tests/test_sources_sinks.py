@@ -3,7 +3,6 @@ import os
 import struct
 import uuid
 
-import pytest
 from pyspark.sql import functions as F
 from support import data_dir
 
