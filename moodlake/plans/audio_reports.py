@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodlake.enrich.models import transcribe_audio
 from moodlake.functions.paths import AUDIO_ROOT, audio_folder, audio_partitions
-from moodlake.functions.timefns import whole_seconds
+from moodlake.functions.timefns import utc_date, whole_seconds
 from moodlake.operators.landing import audio_status, content_digest
 from moodlake.session import new_run_dir
 from moodlake.sources.tables import read_table, stream_table
@@ -98,6 +98,56 @@ WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.station = e.station AND h.folder_hour
 """
 
 
+def audio_daily_completeness_report(audio: DataFrame, late_after_seconds: int = 7200) -> DataFrame:
+    """Per station and UTC day: hour folders delivered and missing, files, bytes, empty and late files.
+
+    Missing hours are those of the day inside the station's first-to-last
+    delivered hour with no file; built from the hourly inventory and gaps,
+    so each source row is read once and aggregated map-side.
+    """
+    inventory = audio_hour_inventory_report(audio, late_after_seconds)
+    delivered = (inventory.groupBy("station", utc_date(F.col("folder_hour")).alias("day"))
+                 .agg(F.count(F.lit(1)).alias("delivered_hours"), F.sum("files").alias("files"),
+                      F.sum("total_bytes").alias("total_bytes"), F.sum("empty_files").alias("empty_files"),
+                      F.sum("late_files").alias("late_files")))
+    missing = (audio_hour_gaps_report(audio)
+               .groupBy("station", utc_date(F.col("missing_hour")).alias("day"))
+               .agg(F.count(F.lit(1)).alias("missing_hours")))
+    return (delivered.join(missing, ["station", "day"], "full")
+            .select("station", "day", F.coalesce("delivered_hours", F.lit(0)).alias("delivered_hours"),
+                    F.coalesce("missing_hours", F.lit(0)).alias("missing_hours"),
+                    F.coalesce("files", F.lit(0)).alias("files"),
+                    F.coalesce("total_bytes", F.lit(0)).alias("total_bytes"),
+                    F.coalesce("empty_files", F.lit(0)).alias("empty_files"),
+                    F.coalesce("late_files", F.lit(0)).alias("late_files")))
+
+
+def audio_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily delivery completeness of each radio station, to alert on outages."""
+    return audio_daily_completeness_report(_audio(spark, data_dir))
+
+
+AUDIO_DAILY_COMPLETENESS_SQL = f"""
+WITH v AS ({_VALID_AUDIO_SQL}),
+h AS (SELECT station, folder_hour, count(*) AS files, sum(length) AS total_bytes,
+             count(*) FILTER (WHERE length = 0) AS empty_files,
+             count(*) FILTER (WHERE modificationTime AT TIME ZONE 'UTC' >= folder_hour + INTERVAL 3 HOUR) AS late_files
+      FROM v GROUP BY 1, 2),
+s AS (SELECT station, min(folder_hour) AS lo, max(folder_hour) AS hi FROM h GROUP BY station),
+e AS (SELECT station, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM s),
+m AS (SELECT e.station, CAST(e.hour AS DATE) AS day, count(*) AS missing_hours FROM e
+      WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.station = e.station AND h.folder_hour = e.hour) GROUP BY 1, 2),
+d AS (SELECT station, CAST(folder_hour AS DATE) AS day, count(*) AS delivered_hours, sum(files) AS files,
+             sum(total_bytes) AS total_bytes, sum(empty_files) AS empty_files, sum(late_files) AS late_files
+      FROM h GROUP BY 1, 2)
+SELECT coalesce(d.station, m.station) AS station, coalesce(d.day, m.day) AS day,
+       coalesce(delivered_hours, 0) AS delivered_hours, coalesce(missing_hours, 0) AS missing_hours,
+       CAST(coalesce(files, 0) AS BIGINT) AS files, CAST(coalesce(total_bytes, 0) AS BIGINT) AS total_bytes,
+       CAST(coalesce(empty_files, 0) AS BIGINT) AS empty_files, CAST(coalesce(late_files, 0) AS BIGINT) AS late_files
+FROM d FULL JOIN m ON d.station = m.station AND d.day = m.day
+"""
+
+
 def audio_path_partitions_report(audio: DataFrame) -> DataFrame:
     """Host, station, folder date, hour of day and file name of every radio path (nulls when it does not fit)."""
     p = audio_partitions(F.col("path"))

@@ -13,6 +13,7 @@ CASES = [
     (ar.audio_late_arrivals, ar.AUDIO_LATE_ARRIVALS_SQL),
     (ar.audio_file_validation, ar.AUDIO_FILE_VALIDATION_SQL),
     (ar.duplicate_audio_content, ar.DUPLICATE_AUDIO_CONTENT_SQL),
+    (ar.audio_daily_completeness, ar.AUDIO_DAILY_COMPLETENESS_SQL),
 ]
 
 
