@@ -42,8 +42,8 @@ def with_mood(faces: DataFrame) -> DataFrame:
 
 def distinct_capture_faces(faces: DataFrame) -> DataFrame:
     """Distinct faces with a capture second, reduced to the columns mood reports need."""
-    return (distinct_faces(faces, "snapshot_timestamp", *mood_leaves())
-            .where(F.col("snapshot_timestamp").isNotNull()))
+    return distinct_faces(faces.where(F.col("snapshot_timestamp").isNotNull()), "snapshot_timestamp",
+                          *mood_leaves())
 
 
 def capture_moods(faces: DataFrame) -> DataFrame:

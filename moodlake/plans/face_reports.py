@@ -111,8 +111,8 @@ FROM l GROUP BY hour
 def late_face_rows_report(faces: DataFrame, threshold: int = 3600) -> DataFrame:
     """Faces answered more than ``threshold`` seconds after capture ('late') or before it ('early')."""
     lag = whole_seconds(F.col("snapshot_timestamp"), F.col("api_response_timestamp"))
-    rows = (distinct_faces(faces, "snapshot_timestamp", "api_response_timestamp")
-            .where(F.col("snapshot_timestamp").isNotNull())
+    rows = (distinct_faces(faces.where(F.col("snapshot_timestamp").isNotNull()), "snapshot_timestamp",
+                           "api_response_timestamp")
             .select("faceId", "snapshot_timestamp", "api_response_timestamp", lag.alias("lag_seconds")))
     kind = F.when(F.col("lag_seconds") > threshold, F.lit("late")).when(F.col("lag_seconds") < 0, F.lit("early"))
     return rows.withColumn("kind", kind).where(F.col("kind").isNotNull())
@@ -209,7 +209,7 @@ def emotion_hourly_means_report(faces: DataFrame) -> DataFrame:
     """Mean of each emotion score per capture hour, with face and scored-face counts."""
     leaves = [F.col(f"faceAttributes.emotion.{e}").alias(e) for e in EMOTIONS]
     scored = F.col("faceAttributes.emotion").isNotNull().alias("scored")
-    f = distinct_faces(faces, "snapshot_timestamp", scored, *leaves).where(F.col("snapshot_timestamp").isNotNull())
+    f = distinct_faces(faces.where(F.col("snapshot_timestamp").isNotNull()), "snapshot_timestamp", scored, *leaves)
     means = [F.avg(e).alias(f"mean_{e}") for e in EMOTIONS]
     return (f.groupBy(utc_hour(F.col("snapshot_timestamp")).alias("hour"))
             .agg(F.count(F.lit(1)).alias("faces"), F.count_if("scored").alias("scored"), *means))
@@ -433,7 +433,7 @@ def busiest_captures_report(faces: DataFrame, k: int = 20) -> DataFrame:
 
     Top-k runs as ``TakeOrderedAndProject``; the rank window sees only ``k`` rows.
     """
-    counts = (distinct_faces(faces, "snapshot_timestamp").where(F.col("snapshot_timestamp").isNotNull())
+    counts = (distinct_faces(faces.where(F.col("snapshot_timestamp").isNotNull()), "snapshot_timestamp")
               .groupBy("snapshot_timestamp").agg(F.count(F.lit(1)).alias("faces")))
     order = [F.col("faces").desc(), F.col("snapshot_timestamp").desc()]
     top = counts.orderBy(*order).limit(k)
@@ -485,8 +485,8 @@ FROM f GROUP BY 1, 2, 3
 
 def age_quantiles_by_gender_report(faces: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact face count and approximate median and 90th percentile of age per gender."""
-    f = distinct_faces(faces, F.col("faceAttributes.gender").alias("gender"),
-                       F.col("faceAttributes.age").alias("age")).where(F.col("age").isNotNull())
+    f = distinct_faces(faces.where(F.col("faceAttributes.age").isNotNull()),
+                       F.col("faceAttributes.gender").alias("gender"), F.col("faceAttributes.age").alias("age"))
     q = F.percentile_approx("age", [0.5, 0.9], accuracy)
     return (f.groupBy("gender")
             .agg(F.count(F.lit(1)).alias("faces"), q.alias("q"))

@@ -355,7 +355,7 @@ def frames_with_detected_faces_report(uploads: DataFrame, faces: DataFrame, min_
     frames = (uploads.select("path").distinct()
               .select("path", epoch_seconds_to_timestamp(name_epoch(F.col("path"))).alias("snapshot_timestamp"))
               .where(F.col("snapshot_timestamp").isNotNull()))
-    counts = (distinct_faces(faces, "snapshot_timestamp").where(F.col("snapshot_timestamp").isNotNull())
+    counts = (distinct_faces(faces.where(F.col("snapshot_timestamp").isNotNull()), "snapshot_timestamp")
               .groupBy("snapshot_timestamp").agg(F.count(F.lit(1)).alias("faces"))
               .where(F.col("faces") >= min_faces))
     return frames.join(counts, "snapshot_timestamp").select("path", "snapshot_timestamp", "faces")
