@@ -196,15 +196,17 @@ def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: s
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts = materialize(
-            with_mood(batch.select("snapshot_timestamp", *mood_leaves())).groupBy("snapshot_timestamp")
-            .agg(F.count(F.lit(1)).alias("faces"), F.count_if("happy").alias("happy"))
-            .withColumn("day", utc_date(F.col("snapshot_timestamp"))))
-        lo, hi = counts.select(F.min(F.unix_micros("snapshot_timestamp")),
-                               F.max(F.unix_micros("snapshot_timestamp"))).first()
+        counts = (with_mood(batch.select("snapshot_timestamp", *mood_leaves())).groupBy("snapshot_timestamp")
+                  .agg(F.count(F.lit(1)).alias("faces"), F.count_if("happy").alias("happy"))
+                  .withColumn("day", utc_date(F.col("snapshot_timestamp"))))
+        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), captures_path, ["day", "batch_id"])
+        if not has_data_files(captures_path):
+            return
+        written = spark.read.parquet(captures_path).where(F.col("batch_id") == batch_id)
+        lo, hi = written.select(F.min(F.unix_micros("snapshot_timestamp")),
+                                F.max(F.unix_micros("snapshot_timestamp"))).first()
         if lo is None:
             return
-        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), captures_path, ["day", "batch_id"])
         start, end = lo, hi
         old = spark.read.parquet(sessions_path) if has_data_files(sessions_path) else None
         if old is not None:
@@ -218,7 +220,7 @@ def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: s
                                             F.date_from_unix_date(F.lit(end // day_us))))
                 .where(t.between(start, end))
                 .groupBy("snapshot_timestamp").agg(F.sum("faces").alias("faces"), F.sum("happy").alias("happy")))
-        fresh = sessions_from_captures(span, gap_seconds).withColumn(
+        fresh = sessions_from_captures(span, gap_seconds, reuse_input=False).withColumn(
             "start_day", utc_date(F.col("session_start")))
         if old is not None:
             first_day, last_day = start // day_us, end // day_us
