@@ -146,3 +146,26 @@ def test_replayed_batches_add_no_rows(spark, tmp_path):
     _forget_last_commit(ck2)
     mood_windows_stream(stream_table(spark, d, "face_detections", NESTED_FACES), win, ck2)
     assert sorted(map(tuple, ij.latest_windows(spark, win).collect())) == before
+
+
+def test_bronze_stream_sets_malformed_files_aside(spark, tmp_path):
+    from moodlake.plans.response_reports import MALFORMED_FACE_JSON_SQL
+    d = data_dir("odd")
+    run = str(tmp_path / "run")
+    ij.run_bronze_into(spark, d, run)
+    check_against_sql(spark.read.parquet(f"{run}/quarantine"), MALFORMED_FACE_JSON_SQL, d)
+
+
+def test_reset_leaves_other_jobs_alone(spark, tmp_path):
+    from moodlake.sources.tables import stream_table
+    d = data_dir("sf0.001")
+    a = ResettableStream(str(tmp_path / "a"), "flatten_a")
+    b = ResettableStream(str(tmp_path / "b"), "flatten_b")
+    for job in (a, b):
+        run_flatten(job, stream_table(spark, d, "face_detections", NESTED_FACES))
+    b_table, b_progress = b.table(), b.progress()
+    n = spark.read.parquet(b_table).count()
+    a.reset(spark)
+    assert (b.table(), b.progress()) == (b_table, b_progress)
+    assert spark.read.parquet(b.table()).count() == n
+    assert a.table() != b_table and os.listdir(a.table()) == []
