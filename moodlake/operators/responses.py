@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from moodlake.functions.faces import flat_face_columns
 from moodlake.functions.jsontext import array_length, clean_text, malformed_reason, parse_faces
 from moodlake.schemas import EMOTIONS
 
-# Element schema that keeps ``capturetime`` only when it is a JSON integer.
-_INTEGER_CAPTURETIME = ArrayType(StructType([StructField("capturetime", LongType())]))
 
 
 def response_files(uploads: DataFrame, *columns: str | Column, dedupe: bool = True) -> DataFrame:
@@ -58,8 +55,3 @@ def parsed_face_columns(face: str = "face") -> list[Column]:
     return ([F.col(f"{face}.faceId").alias("faceId")]
             + flat_face_columns(rect=f"{face}.faceRectangle", attrs=f"{face}.faceAttributes")
             + [F.col(f"{face}.capturetime").alias("capturetime")])
-
-
-def integer_capture_times(clean: Column) -> Column:
-    """Per element, ``capturetime`` when it is a JSON integer, else null (same order as the elements)."""
-    return F.from_json(clean, _INTEGER_CAPTURETIME)

@@ -110,3 +110,18 @@ def test_backfill_rerun_replaces_rows(spark, tmp_path):
     first = spark.read.parquet(table).count()
     rr.append_bronze_batch(rows, table)
     assert spark.read.parquet(table).count() == first == rows.count()
+
+
+def test_stamp_capture_time_rule(spark):
+    import datetime as dt
+    # Made-up response objects: each element exercises one branch of the rule.
+    text = ('[{"faceId": "int", "capturetime": 1700000000}, {"faceId": "ms", "capturetime": "1700000000999"},'
+            ' {"faceId": "long", "capturetime": "17000000009990"}, {"faceId": "dec", "capturetime": 1.5},'
+            ' {"faceId": "none"}]')
+    rows = [("s://b/face_api_json/1600000000.json", dt.datetime(2026, 3, 2), len(text), text),
+            ("s://b/face_api_json/x.json", dt.datetime(2026, 3, 2), 30, '[{"faceId": "nothing"}]')]
+    uploads = spark.createDataFrame(rows, "path string, modificationTime timestamp, length long, value string")
+    got = {r.faceId: r.capture_ts for r in rr.stamp_capture_time_report(uploads).collect()}
+    name = dt.datetime(2020, 9, 13, 12, 26, 40)
+    assert got == {"int": dt.datetime(2023, 11, 14, 22, 13, 20), "ms": dt.datetime(2023, 11, 14, 22, 13, 20, 999000),
+                   "long": name, "dec": name, "none": name, "nothing": None}
