@@ -17,7 +17,7 @@ from moodlake.enrich.media import detect_face_boxes
 from moodlake.enrich.models import detect_faces
 from moodlake.functions.paths import KEY_IMAGE, KEY_JSON, key_for, name_epoch
 from moodlake.functions.timefns import epoch_seconds_to_timestamp
-from moodlake.plans.landing_reports import frame_object_winners, grayscale_frames_report
+from moodlake.plans.landing_reports import frame_object_winners, grayscale_frames_report, grey_pixels
 from moodlake.schemas import FACE_RESPONSE
 from moodlake.sinks.objects import write_objects
 from moodlake.streaming.jobs import distinct_files_stream
@@ -58,16 +58,18 @@ def frame_landing_job(uploads: DataFrame, detector: Callable[[], Callable], back
                       target_root: str, report_path: str, min_faces: int = 1) -> None:
     """Camera-side landing run on the cluster, one object per capture key.
 
-    1. Per capture second keep the frame that would win the key (latest upload).
-    2. Grey it and detect boxes locally; keep frames with at least ``min_faces``.
+    1. Per capture second keep the frame that would win the key (latest upload);
+       this aggregation is the job's only shuffle.
+    2. Grey it and detect boxes locally (columns on the same rows); keep frames
+       with at least ``min_faces``.
     3. Only those go to the face model; responses without a face are dropped.
     4. Stamp every face with the capture second and write
        ``face_api_json/<epoch>.json`` and ``picam_jpg/<epoch>.jpg``.
     """
     winners = frame_object_winners(uploads)
-    keyed = winners.select(F.col("object_name").alias("path"), "modificationTime", "length", "content", "epoch")
-    boxes = face_boxes_per_frame(keyed, detector).select("path", "faces")
-    chosen = keyed.join(boxes.where(F.col("faces") >= min_faces), "path", "left_semi")
+    boxes = detect_face_boxes(grey_pixels(F.col("content")), detector)
+    chosen = (winners.select("epoch", "content", F.size(boxes).alias("boxes"))
+              .where(F.col("boxes") >= min_faces).drop("boxes"))
     answered = detect_faces(chosen, "content", backend)
     faces = F.from_json(F.col("response"), FACE_RESPONSE)
     stamped = F.transform(faces, lambda f: f.withField("capturetime", F.col("epoch").cast("string")))

@@ -8,7 +8,10 @@ never shuffled for deduplication: a SHA-256 digest stands in for them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -426,20 +429,38 @@ FROM r WHERE rn = 1
 # --------------------------------------------------------------------------- pixels
 
 
+# Integer BT.601 weights for the B, G and R bytes of a pixel, in thousandths.
+_BGR_WEIGHTS = np.array([114, 587, 299], dtype=np.int64)
+
+
+def _grey(content: bytes | None) -> np.ndarray:
+    """Grey bytes of stand-in BGR pixels: (299 R + 587 G + 114 B + 500) div 1000 per whole triple."""
+    raw = np.frombuffer(content or b"", dtype=np.uint8)
+    n = raw.size // 3
+    return ((raw[: n * 3].reshape(n, 3).astype(np.int64) @ _BGR_WEIGHTS + 500) // 1000).astype(np.uint8)
+
+
+def grey_pixels(content: Column) -> Column:
+    """One grey byte per BGR triple of a binary column (Arrow-batched numpy); null stays null."""
+    ship_package(SparkSession.getActiveSession())
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield batch.map(lambda c: None if c is None else _grey(bytes(c)).tobytes())
+
+    return F.pandas_udf(run, BinaryType())(content)
+
+
 def _grey_batches(batches):
     """Arrow batches of stand-in BGR bytes → grey bytes, pixel count and mean (numpy per row)."""
-    weights = np.array([114, 587, 299], dtype=np.int64)
     for batch in batches:
         contents = batch.column(batch.schema.get_field_index("content")).to_pylist()
         greys, pixels, means = [], [], []
         for content in contents:
-            raw = np.frombuffer(content or b"", dtype=np.uint8)
-            n = raw.size // 3
-            bgr = raw[: n * 3].reshape(n, 3).astype(np.int64)
-            grey = ((bgr @ weights + 500) // 1000).astype(np.uint8)
+            grey = _grey(content)
             greys.append(grey.tobytes())
-            pixels.append(n)
-            means.append(float(grey.mean()) if n else None)
+            pixels.append(int(grey.size))
+            means.append(float(grey.mean()) if grey.size else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(batch.schema.get_field_index("path")),
              batch.column(batch.schema.get_field_index("modificationTime")),
