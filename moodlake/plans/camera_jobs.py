@@ -20,6 +20,7 @@ from moodlake.functions.timefns import epoch_seconds_to_timestamp
 from moodlake.plans.landing_reports import frame_object_winners, grayscale_frames_report, grey_pixels
 from moodlake.schemas import FACE_RESPONSE
 from moodlake.sinks.objects import write_objects
+from moodlake.sources.files import binary_stream_scan
 from moodlake.streaming.jobs import distinct_files_stream
 from moodlake.streaming.runner import run_to_completion
 
@@ -54,6 +55,20 @@ def face_polling_ingest_stream(frames: DataFrame, backend: Callable[[], Callable
     run_to_completion(nested_faces_from_responses(answered), checkpoint, path=table_path)
 
 
+def face_polling_ingest_from_folder(spark, landing_dir: str, backend: Callable[[], Callable], table_path: str,
+                                    checkpoint: str, remove_sources: bool = False,
+                                    max_files_per_trigger: int | None = None) -> None:
+    """Poll a frame landing folder into the nested face table.
+
+    With ``remove_sources`` each frame file is deleted by Spark's file source
+    once the micro-batch that read it has committed (the last batch's files
+    stay until the next run); by default sources are left in place.
+    """
+    frames = binary_stream_scan(spark, landing_dir, max_files_per_trigger=max_files_per_trigger,
+                                clean_source="delete" if remove_sources else None)
+    face_polling_ingest_stream(frames, backend, table_path, checkpoint)
+
+
 def frame_landing_job(uploads: DataFrame, detector: Callable[[], Callable], backend: Callable[[], Callable],
                       target_root: str, report_path: str, min_faces: int = 1) -> None:
     """Camera-side landing run on the cluster, one object per capture key.

@@ -48,3 +48,25 @@ def test_radio_bronze_lists_only_the_chosen_folder(spark, tmp_path):
     radio_bronze_stream(binary_stream_scan(spark, folder), out, str(tmp_path / "ck"))
     got = sorted(r.source_file.rsplit("/", 1)[1] for r in spark.read.parquet(out).collect())
     assert got == ["news-1.mp3", "news-2.mp3"]
+
+
+class OneFacePerFrame:
+    """Test double for a face service: one face per image."""
+
+    def __call__(self):
+        def client(image, attributes):
+            return '[{"faceId": "%d", "faceAttributes": {"age": 1.0}}]' % len(image)
+        return client
+
+
+def test_polling_ingest_removes_sources_after_commit(spark, tmp_path):
+    from moodlake.plans.camera_jobs import face_polling_ingest_from_folder
+    landing = str(tmp_path / "landing")
+    # Made-up frames named by capture second, plus one name without a capture second.
+    _land(landing, [(f"{1772400000 + i}", b"x" * (10 + i)) for i in range(4)] + [("notes.txt", b"abc")])
+    out = str(tmp_path / "faces")
+    face_polling_ingest_from_folder(spark, landing, OneFacePerFrame(), out, str(tmp_path / "ck"),
+                                    remove_sources=True, max_files_per_trigger=1)
+    faces = spark.read.parquet(out)
+    assert sorted(r.faceId for r in faces.collect()) == ["10", "11", "12", "13"]
+    assert len(os.listdir(landing)) <= 1
