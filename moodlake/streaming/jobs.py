@@ -172,6 +172,20 @@ def latest_windows(spark: SparkSession, table_path: str) -> DataFrame:
             .select("window_start", "v.window_end", "v.faces", "v.happy", "v.sad"))
 
 
+def compact_windows(spark: SparkSession, table_path: str) -> None:
+    """Rewrite the window table with only the newest version of each window (run while its stream is stopped).
+
+    The compacted rows keep the highest batch id seen, so later micro-batches
+    still supersede them; the rewrite replaces the whole table.
+    """
+    log = spark.read.parquet(table_path)
+    newest = log.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return
+    current = materialize(latest_windows(spark, table_path).withColumn("batch_id", F.lit(newest)))
+    current.write.mode("overwrite").partitionBy("batch_id").parquet(table_path)
+
+
 def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: str, checkpoint: str,
                          gap_seconds: int = 300, dedup_watermark: str | None = None) -> None:
     """Keep activity sessions current as face rows arrive, late rows included.

@@ -169,3 +169,24 @@ def test_reset_leaves_other_jobs_alone(spark, tmp_path):
     assert (b.table(), b.progress()) == (b_table, b_progress)
     assert spark.read.parquet(b.table()).count() == n
     assert a.table() != b_table and os.listdir(a.table()) == []
+
+
+def test_window_compaction_keeps_current_counts(spark, tmp_path):
+    from moodlake.sources.tables import stream_table
+    from moodlake.streaming.jobs import compact_windows, mood_windows_stream
+    d = data_dir("sf0.01")
+    faces = spark.read.parquet(f"{d}/face_detections.parquet")
+    landing = str(tmp_path / "landing")
+    a, b = faces.randomSplit([0.5, 0.5], seed=11)
+    a.write.parquet(f"{landing}/a")
+    src = lambda: spark.readStream.schema(NESTED_FACES).option("recursiveFileLookup", "true").parquet(landing)
+    win, ck = str(tmp_path / "win"), str(tmp_path / "ck")
+    mood_windows_stream(src(), win, ck)
+    b.write.parquet(f"{landing}/b")
+    mood_windows_stream(src(), win, ck)
+    before = sorted(map(tuple, ij.latest_windows(spark, win).collect()))
+    rows_before = spark.read.parquet(win).count()
+    compact_windows(spark, win)
+    assert sorted(map(tuple, ij.latest_windows(spark, win).collect())) == before
+    assert spark.read.parquet(win).count() == len(before) <= rows_before
+    check_against_sql(ij.latest_windows(spark, win), ij.MOOD_TUMBLING_WINDOWS_SQL, d)
