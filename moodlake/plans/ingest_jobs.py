@@ -159,13 +159,15 @@ def mood_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def face_flat_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge nested face rows into a new flat face table keyed by faceId (one row per face).
 
-    Merging the same rows again leaves the table unchanged (see
-    :func:`moodlake.sinks.tables.upsert_by_key`).
+    The table is partitioned by capture date, so batches of recent faces
+    rewrite only recent dates; merging the same rows again leaves the table
+    unchanged (see :func:`moodlake.sinks.tables.upsert_by_key`).
     """
     run = new_run_dir(spark, "face_flat_upsert")
     flat = flatten_faces(read_table(spark, data_dir, FACES)).select(*FLAT_FACE_COLUMNS)
-    upsert_by_key(spark, flat, f"{run}/faces_flat", "faceId", "api_response_timestamp")
-    return read_upserted(spark, f"{run}/faces_flat").select(*FLAT_FACE_COLUMNS)
+    upsert_by_key(spark, flat, f"{run}/faces_flat", "faceId", "api_response_timestamp",
+                  partition=utc_date(F.col("snapshot_timestamp")), partition_col="capture_date")
+    return read_upserted(spark, f"{run}/faces_flat", "capture_date").select(*FLAT_FACE_COLUMNS)
 
 
 FACE_FLAT_UPSERT_SQL = f"""

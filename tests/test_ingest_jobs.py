@@ -190,3 +190,23 @@ def test_window_compaction_keeps_current_counts(spark, tmp_path):
     assert sorted(map(tuple, ij.latest_windows(spark, win).collect())) == before
     assert spark.read.parquet(win).count() == len(before) <= rows_before
     check_against_sql(ij.latest_windows(spark, win), ij.MOOD_TUMBLING_WINDOWS_SQL, d)
+
+
+def test_upsert_by_capture_date_merges_moved_keys(spark, tmp_path):
+    import datetime as dt
+    from moodlake.functions.timefns import utc_date
+    from moodlake.sinks.tables import read_upserted, upsert_by_key
+    day1, day2 = dt.datetime(2026, 3, 2, 10), dt.datetime(2026, 3, 3, 10)
+    schema = "faceId string, snapshot_timestamp timestamp, api_response_timestamp timestamp, smile double"
+    # Made-up flat rows: key k1 is answered again with a later capture date.
+    first = spark.createDataFrame([("k1", day1, day1, 0.1), ("k2", day1, day1, 0.2), ("k3", None, day1, 0.3)], schema)
+    second = spark.createDataFrame([("k1", day2, day2, 0.9), ("k4", day2, day2, 0.4), ("k3", None, day2, 0.5)],
+                                   schema)
+    path = str(tmp_path / "t")
+    date = utc_date(F.col("snapshot_timestamp"))
+    for batch in (first, second, second):
+        upsert_by_key(spark, batch, path, "faceId", "api_response_timestamp", partition=date,
+                      partition_col="capture_date")
+    rows = {r.faceId: r.smile for r in read_upserted(spark, path, "capture_date").collect()}
+    assert rows == {"k1": 0.9, "k2": 0.2, "k3": 0.5, "k4": 0.4}
+    assert spark.read.parquet(path).count() == 4
