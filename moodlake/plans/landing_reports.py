@@ -381,6 +381,50 @@ WHERE c.faces >= 1
 """
 
 
+def capture_pipeline_latency_report(uploads: DataFrame, faces: DataFrame) -> DataFrame:
+    """Per capture hour, where latency accrues: capture → first frame landing → first face answer.
+
+    A capture second counts when it has both a landed frame (named by that
+    second) and face rows. Both sides are reduced to one row per capture
+    second before the join, so a hot second does not skew it.
+    """
+    landed = (uploads.select(epoch_seconds_to_timestamp(name_epoch(F.col("path"))).alias("snapshot_timestamp"),
+                             "modificationTime")
+              .where(F.col("snapshot_timestamp").isNotNull())
+              .groupBy("snapshot_timestamp").agg(F.min("modificationTime").alias("first_landed")))
+    answered = (faces.where(F.col("snapshot_timestamp").isNotNull())
+                .groupBy("snapshot_timestamp").agg(F.min("api_response_timestamp").alias("first_answer")))
+    both = landed.join(answered, "snapshot_timestamp")
+    land = whole_seconds(F.col("snapshot_timestamp"), F.col("first_landed"))
+    answer = whole_seconds(F.col("first_landed"), F.col("first_answer"))
+    return (both.select(utc_hour(F.col("snapshot_timestamp")).alias("hour"), land.alias("land"),
+                        answer.alias("answer"))
+            .groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("captures"), F.avg("land").alias("mean_landing_delay"),
+                 F.max("land").alias("max_landing_delay"), F.avg("answer").alias("mean_answer_delay"),
+                 F.max("answer").alias("max_answer_delay")))
+
+
+def capture_pipeline_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture-to-landing and landing-to-answer delays per capture hour."""
+    return capture_pipeline_latency_report(_uploads(spark, data_dir), read_table(spark, data_dir, "face_detections"))
+
+
+CAPTURE_PIPELINE_LATENCY_SQL = f"""
+WITH l AS (SELECT to_timestamp(e) AS s, min(modificationTime) AS first_landed
+           FROM (SELECT {_EPOCH_SQL} AS e, modificationTime FROM frame_uploads) x
+           WHERE e IS NOT NULL AND e <= 253402300799 GROUP BY 1),
+a AS (SELECT snapshot_timestamp AS s, min(api_response_timestamp) AS first_answer FROM face_detections
+      WHERE snapshot_timestamp IS NOT NULL GROUP BY 1),
+b AS (SELECT date_trunc('hour', l.s AT TIME ZONE 'UTC') AS hour, date_sub('second', l.s, first_landed) AS land,
+             date_sub('second', first_landed, first_answer) AS answer
+      FROM l JOIN a ON l.s = a.s)
+SELECT hour, count(*) AS captures, avg(land) AS mean_landing_delay, max(land) AS max_landing_delay,
+       avg(answer) AS mean_answer_delay, max(answer) AS max_answer_delay
+FROM b GROUP BY hour
+"""
+
+
 # --------------------------------------------------------------------------- objects
 
 

@@ -20,6 +20,7 @@ CASES = [
     (lr.frames_with_detected_faces, lr.FRAMES_WITH_DETECTED_FACES_SQL),
     (lr.frame_object_write, lr.FRAME_OBJECT_WRITE_SQL),
     (lr.archive_replay_duplicates, lr.ARCHIVE_REPLAY_DUPLICATES_SQL),
+    (lr.capture_pipeline_latency, lr.CAPTURE_PIPELINE_LATENCY_SQL),
 ]
 
 
