@@ -1,4 +1,5 @@
 import json
+import re
 import os
 import struct
 import uuid
@@ -109,3 +110,19 @@ def test_grayscale_of_decoded_images(spark, tmp_path):
     expected = bytes((299 * colour(x, y)[2] + 587 * colour(x, y)[1] + 114 * colour(x, y)[0] + 500) // 1000
                      for y in range(3) for x in range(5))
     assert g.data == expected
+
+
+def test_file_listing_reads_no_bytes(spark, tmp_path):
+    from moodlake.sources.files import file_listing
+    root = tmp_path / "landing"
+    (root / "picam_jpg").mkdir(parents=True)
+    # Made-up frame files, one nested, plus files Spark's file sources skip.
+    (root / "1700000000").write_bytes(b"abc")
+    (root / "picam_jpg" / "1700000001.jpg").write_bytes(b"abcdef")
+    (root / "_temporary").write_bytes(b"x")
+    (root / ".hidden").write_bytes(b"x")
+    listing = file_listing(spark, str(root))
+    got = sorted((r.path.rsplit("/", 1)[1], r.length) for r in listing.collect())
+    assert got == [("1700000000", 3), ("1700000001.jpg", 6)]
+    assert "content" not in " ".join(re.findall(r"ReadSchema: [^\n]*",
+                                                listing._jdf.queryExecution().executedPlan().toString()))
