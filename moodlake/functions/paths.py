@@ -60,7 +60,7 @@ def _folder_columns(valid: Column, parts: Column, first: int) -> dict:
     """Station, date, hour and file name from split path parts starting at ``first``."""
     y, m, d, h = (F.get(parts, first + i) for i in range(1, 5))
     date = F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd")
-    hour = h.cast("int")
+    hour = h.try_cast("int")
     ok = valid & date.isNotNull() & hour.between(0, 23)
     return {
         "ok": ok,
