@@ -61,7 +61,8 @@ def landing_queue_consume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def face_flatten_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the nested face table into the flat face table with load times."""
-    job = ResettableStream(new_run_dir(spark, "face_flatten_stream"), "face_flatten_stream")
+    run = new_run_dir(spark, "face_flatten_stream")
+    job = ResettableStream(run, f"face_flatten_stream_{run.rsplit('/', 1)[1]}")
     run_flatten(job, stream_table(spark, data_dir, FACES, NESTED_FACES))
     return spark.read.parquet(job.table())
 
@@ -75,7 +76,8 @@ def flatten_reset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     The job first runs as usual, then is reset and run again; the returned
     table holds only the rerun's rows.
     """
-    job = ResettableStream(new_run_dir(spark, "flatten_reset_replay"), "flatten_reset_replay")
+    run = new_run_dir(spark, "flatten_reset_replay")
+    job = ResettableStream(run, f"flatten_reset_replay_{run.rsplit('/', 1)[1]}")
     run_flatten(job, stream_table(spark, data_dir, FACES, NESTED_FACES))
     job.reset(spark)
     run_flatten(job, stream_table(spark, data_dir, FACES, NESTED_FACES))
