@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, Stru
 
 from moodlake.functions.paths import (ARCHIVE_ROOT, FRAME_LANDING_ROOT, KEY_IMAGE, key_for, name_epoch,
                                       object_key)
-from moodlake.functions.timefns import epoch_seconds_to_timestamp, utc_hour, whole_seconds
+from moodlake.functions.timefns import epoch_seconds_to_timestamp, utc_date, utc_hour, whole_seconds
 from moodlake.operators.faces import distinct_faces
 from moodlake.operators.landing import (archived_keys, content_digest, distinct_uploads, jpeg_status,
                                         seconds_after_epoch)
@@ -346,6 +346,47 @@ FROM x GROUP BY convention
 """
 
 
+def producer_clock_drift_report(uploads: DataFrame, stale_seconds: int = 86400) -> DataFrame:
+    """Per naming convention and UTC landing day: delay statistics and clock-fault counts.
+
+    ``ahead_uploads`` land before the capture second their name states (camera
+    clock ahead); ``stale_uploads`` land more than ``stale_seconds`` after it
+    (a stuck clock repeats an old second). Distinct uploads with a capture second only.
+    """
+    rows = distinct_uploads(uploads, _landed_key(F.col("path")).alias("object_key"),
+                            name_epoch(F.col("path")).alias("epoch"))
+    rows = rows.where(F.col("epoch").isNotNull())
+    key = F.col("object_key")
+    convention = F.when(F.instr(key, "/") > 0, F.regexp_extract(key, r"^(.*)/[^/]*$", 1)).otherwise(F.lit(""))
+    delay = seconds_after_epoch(F.col("epoch"), F.col("modificationTime"))
+    d = rows.select(convention.alias("convention"), utc_date(F.col("modificationTime")).alias("day"),
+                    delay.alias("delay"))
+    return (d.groupBy("convention", "day")
+            .agg(F.count(F.lit(1)).alias("uploads"), F.min("delay").alias("min_delay"),
+                 F.max("delay").alias("max_delay"), F.avg("delay").alias("mean_delay"),
+                 F.count_if(F.col("delay") < 0).alias("ahead_uploads"),
+                 F.count_if(F.col("delay") > stale_seconds).alias("stale_uploads")))
+
+
+def producer_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily capture-to-landing delay per naming convention, with clock-ahead and stale-clock counts."""
+    return producer_clock_drift_report(_uploads(spark, data_dir))
+
+
+PRODUCER_CLOCK_DRIFT_SQL = f"""
+WITH d AS (SELECT DISTINCT path, modificationTime, length, content FROM frame_uploads),
+e AS (SELECT {_LANDED_KEY_SQL} AS k, {_EPOCH_SQL} AS e, modificationTime FROM d),
+x AS (SELECT CASE WHEN strpos(k, '/') > 0 THEN regexp_extract(k, '^(.*)/[^/]*$', 1) ELSE '' END AS convention,
+             CAST(modificationTime AT TIME ZONE 'UTC' AS DATE) AS day,
+             CAST(trunc((epoch_us(modificationTime) - CAST(e AS HUGEINT) * 1000000) / 1000000.0) AS BIGINT) AS delay
+      FROM e WHERE e IS NOT NULL)
+SELECT convention, day, count(*) AS uploads, min(delay) AS min_delay, max(delay) AS max_delay,
+       avg(delay) AS mean_delay, count(*) FILTER (WHERE delay < 0) AS ahead_uploads,
+       count(*) FILTER (WHERE delay > 86400) AS stale_uploads
+FROM x GROUP BY convention, day
+"""
+
+
 # --------------------------------------------------------------------------- faces per frame
 
 

@@ -21,6 +21,7 @@ CASES = [
     (lr.frame_object_write, lr.FRAME_OBJECT_WRITE_SQL),
     (lr.archive_replay_duplicates, lr.ARCHIVE_REPLAY_DUPLICATES_SQL),
     (lr.capture_pipeline_latency, lr.CAPTURE_PIPELINE_LATENCY_SQL),
+    (lr.producer_clock_drift, lr.PRODUCER_CLOCK_DRIFT_SQL),
 ]
 
 
