@@ -16,7 +16,7 @@ from moodlake.functions.faces import (age_band, attribute_columns, dominant_emot
                                       leading_emotion)
 from moodlake.functions.paths import KEY_BARE, KEY_GREY, KEY_IMAGE, KEY_JSON, key_for
 from moodlake.functions.timefns import epoch_seconds, utc_date, utc_hour, whole_seconds
-from moodlake.operators.faces import capture_moods, distinct_capture_faces, distinct_faces, with_mood
+from moodlake.operators.faces import capture_moods, distinct_capture_faces, distinct_faces, mood_leaves, with_mood
 from moodlake.session import materialize
 from moodlake.schemas import EMOTIONS
 from moodlake.sources.tables import read_table
@@ -483,6 +483,39 @@ FROM f GROUP BY 1, 2, 3
 """
 
 
+def mood_by_demographic_report(faces: DataFrame) -> DataFrame:
+    """Happy share and mean happiness and sadness per gender and age band (distinct faces)."""
+    a = "faceAttributes"
+    f = with_mood(distinct_faces(faces, F.col(f"{a}.gender").alias("gender"),
+                                 age_band(F.col(f"{a}.age")).alias("age_band"), *mood_leaves()))
+    return (f.groupBy("gender", "age_band")
+            .agg(F.count(F.lit(1)).alias("faces"), F.count_if("happy").alias("happy"),
+                 F.avg("happiness").alias("mean_happiness"), F.avg("sadness").alias("mean_sadness"))
+            .withColumn("happy_share", F.col("happy") / F.col("faces")))
+
+
+def mood_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the happy/sad mood splits across genders and age bands."""
+    return mood_by_demographic_report(_faces(spark, data_dir))
+
+
+MOOD_BY_DEMOGRAPHIC_SQL = f"""
+WITH f AS ({_DISTINCT_FACES_SQL}),
+g AS (SELECT faceAttributes.gender AS gender,
+             CASE WHEN faceAttributes.age >= 65 THEN '65+' WHEN faceAttributes.age >= 55 THEN '55-64'
+                  WHEN faceAttributes.age >= 45 THEN '45-54' WHEN faceAttributes.age >= 35 THEN '35-44'
+                  WHEN faceAttributes.age >= 25 THEN '25-34' WHEN faceAttributes.age >= 18 THEN '18-24'
+                  WHEN faceAttributes.age >= 0 THEN '0-17' END AS age_band,
+             faceAttributes.emotion.happiness AS happiness, faceAttributes.emotion.sadness AS sadness,
+             {_HAPPY_SQL} AS happy
+      FROM f)
+SELECT gender, age_band, count(*) AS faces, count(*) FILTER (WHERE happy) AS happy,
+       avg(happiness) AS mean_happiness, avg(sadness) AS mean_sadness,
+       count(*) FILTER (WHERE happy) / count(*) AS happy_share
+FROM g GROUP BY 1, 2
+"""
+
+
 def age_quantiles_by_gender_report(faces: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact face count and approximate median and 90th percentile of age per gender."""
     f = distinct_faces(faces.where(F.col("faceAttributes.age").isNotNull()),

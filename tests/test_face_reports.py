@@ -18,6 +18,7 @@ CASES = [
     (fr.mood_sessions_batch, fr.MOOD_SESSIONS_SQL, False),
     (fr.busiest_captures, fr.BUSIEST_CAPTURES_SQL, True),
     (fr.demographic_breakdown, fr.DEMOGRAPHIC_BREAKDOWN_SQL, False),
+    (fr.mood_by_demographic, fr.MOOD_BY_DEMOGRAPHIC_SQL, False),
     (fr.face_attribute_columns, fr.FACE_ATTRIBUTE_COLUMNS_SQL, False),
     (fr.capture_object_keys, fr.CAPTURE_OBJECT_KEYS_SQL, False),
     (fr.face_reprocess_dedup, fr.FACE_REPROCESS_DEDUP_SQL, False),
