@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.enrich.models import generate_story
@@ -213,12 +213,11 @@ def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: s
         counts = (with_mood(batch.select("snapshot_timestamp", *mood_leaves())).groupBy("snapshot_timestamp")
                   .agg(F.count(F.lit(1)).alias("faces"), F.count_if("happy").alias("happy"))
                   .withColumn("day", utc_date(F.col("snapshot_timestamp"))))
-        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), captures_path, ["day", "batch_id"])
-        if not has_data_files(captures_path):
-            return
-        written = spark.read.parquet(captures_path).where(F.col("batch_id") == batch_id)
-        lo, hi = written.select(F.min(F.unix_micros("snapshot_timestamp")),
-                                F.max(F.unix_micros("snapshot_timestamp"))).first()
+        span_seen = Observation(f"span_{batch_id}")
+        observed = counts.observe(span_seen, F.min(F.unix_micros("snapshot_timestamp")).alias("lo"),
+                                  F.max(F.unix_micros("snapshot_timestamp")).alias("hi"))
+        overwrite_partitions(observed.withColumn("batch_id", F.lit(batch_id)), captures_path, ["day", "batch_id"])
+        lo, hi = span_seen.get.get("lo"), span_seen.get.get("hi")
         if lo is None:
             return
         start, end = lo, hi
