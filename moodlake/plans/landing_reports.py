@@ -169,7 +169,23 @@ def source_cleanup_report_df(uploads: DataFrame, archive: DataFrame) -> DataFram
     """Distinct landed keys that the archive already holds (exact, case-sensitive); deletes nothing."""
     landed = (uploads.select(_landed_key(F.col("path")).alias("object_key"))
               .where(F.col("object_key").isNotNull()).distinct())
-    return landed.join(archived_keys(archive), "object_key", "left_semi")
+    return held_keys(landed, archived_keys(archive))
+
+
+def held_keys(keys: DataFrame, other: DataFrame) -> DataFrame:
+    """Keys of ``keys`` also in ``other``; both already distinct on ``object_key``.
+
+    Written as an inner join of two distinct key sets rather than a semi
+    join, which the optimizer would push below the deduplication and so
+    shuffle every raw row (a hot key's included) instead of one per key.
+    """
+    return keys.join(other.select("object_key"), "object_key")
+
+
+def missing_keys(keys: DataFrame, other: DataFrame) -> DataFrame:
+    """Rows of ``keys`` whose ``object_key`` is not in ``other`` (distinct on it), kept above any aggregation."""
+    marked = other.select("object_key", F.lit(True).alias("_held"))
+    return keys.join(marked, "object_key", "left").where(F.col("_held").isNull()).drop("_held")
 
 
 def source_cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +221,7 @@ def source_cleanup_contains_df(uploads: DataFrame, archive: DataFrame) -> DataFr
                     lambda i: F.substring(F.col("name"), i + 1, n)),
         lambda s: F.length(s) == n)))
     candidates = names.select(F.explode(pieces).alias("object_key")).distinct()
-    return landed.join(candidates, "object_key", "left_semi")
+    return held_keys(landed, candidates)
 
 
 def source_cleanup_contains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +248,7 @@ def landing_backlog_age_report(uploads: DataFrame, archive: DataFrame, as_of: Co
     landed = (uploads.select(_landed_key(F.col("path")).alias("object_key"), "modificationTime")
               .where(F.col("object_key").isNotNull())
               .groupBy("object_key").agg(F.min("modificationTime").alias("first_landed")))
-    waiting = landed.join(archived_keys(archive), "object_key", "left_anti")
+    waiting = missing_keys(landed, archived_keys(archive))
     return waiting.select("object_key", "first_landed",
                           whole_seconds(F.col("first_landed"), as_of).alias("age_seconds"))
 
