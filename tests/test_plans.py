@@ -55,7 +55,7 @@ def test_key_reports_join_after_deduplicating(spark):
     d = data_dir("sf0.01")
     for df in (lr.source_cleanup_report(spark, d), lr.source_cleanup_contains(spark, d),
                lr.landing_backlog_age(spark, d)):
-        plan = _plan(df)
+        plan = re.sub(r"#\d+L?", "", _plan(df))
         assert "LeftSemi" not in plan and "LeftAnti" not in plan
         join_at = min(i for i, line in enumerate(plan.split("\n")) if "Join" in line)
         agg_at = [i for i, line in enumerate(plan.split("\n")) if "HashAggregate(keys=[object_key]" in line]
