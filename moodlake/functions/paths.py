@@ -24,6 +24,18 @@ KEY_JSON = "face_api_json/{epoch}.json"
 _MAX_LEN = 2147483647
 
 
+def normalized_path(path: Column) -> Column:
+    """One spelling for a file path from any Spark source.
+
+    The binary-file source gives ``file:/a b``, ``_metadata.file_path`` gives
+    ``file:/a%20b`` and ``input_file_name()`` gives ``file:///a%20b``;
+    percent-escapes are decoded (a literal '+' stays '+') and ``file:`` is
+    followed by a single slash, so listings from different sources join.
+    """
+    decoded = F.try_url_decode(F.regexp_replace(path, r"\+", "%2B"))
+    return F.regexp_replace(F.coalesce(decoded, path), r"^file:/+", "file:/")
+
+
 def object_key(path: Column, root: str) -> Column:
     """The text of ``path`` after ``root``; null when the path is not under it."""
     return F.when(path.startswith(root), path.substr(len(root) + 1, _MAX_LEN))

@@ -67,3 +67,12 @@ def test_cleanup_exact_versus_substring(spark):
     archive = spark.createDataFrame([("dbfs:/mnt/camlanding/170",)], "path string")
     assert source_cleanup_report_df(uploads, archive).count() == 0
     assert [r.object_key for r in source_cleanup_contains_df(uploads, archive).collect()] == ["17"]
+
+
+def test_path_spellings_agree(spark):
+    from moodlake.functions.paths import normalized_path
+    df = spark.createDataFrame([("file:/a b/x.jpg",), ("file:/a%20b/x.jpg",), ("file:///a%20b/x.jpg",),
+                                ("wasbs://c@h/k 1.jpg",), ("file:/a+b%2B.jpg",)], "p string")
+    got = [r[0] for r in df.select(normalized_path(F.col("p"))).collect()]
+    assert got[:3] == ["file:/a b/x.jpg"] * 3 and got[3] == "wasbs://c@h/k 1.jpg"
+    assert got[4] == "file:/a+b+.jpg"
