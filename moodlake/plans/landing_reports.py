@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from moodlake.functions.paths import (ARCHIVE_ROOT, FRAME_LANDING_ROOT, KEY_IMAGE, key_for, name_epoch,
-                                      object_key)
+                                      normalized_path, object_key)
 from moodlake.functions.timefns import epoch_seconds_to_timestamp, utc_date, utc_hour, whole_seconds
 from moodlake.operators.faces import distinct_faces
 from moodlake.operators.landing import (archived_keys, content_digest, distinct_uploads, jpeg_status,
@@ -165,11 +165,30 @@ FROM d
 # --------------------------------------------------------------------------- archive
 
 
+def already_ingested(landed: DataFrame, archived: DataFrame, landed_root: str = FRAME_LANDING_ROOT,
+                     archived_root: str = ARCHIVE_ROOT, match: str = "exact", normalize: bool = False) -> DataFrame:
+    """Distinct landed object keys the archive already holds; deletes nothing.
+
+    ``match='exact'`` compares keys (path after its root) exactly;
+    ``match='contains'`` keeps the substring rule on the archived path's
+    fourth segment (see :func:`source_cleanup_contains_df`). ``normalize``
+    first brings paths from different Spark sources to one spelling.
+    """
+    path = normalized_path(F.col("path")) if normalize else F.col("path")
+    keys = (landed.select(object_key(path, landed_root).alias("object_key"))
+            .where(F.col("object_key").isNotNull()).distinct())
+    if match == "exact":
+        held = (archived.select(object_key(path, archived_root).alias("object_key"))
+                .where(F.col("object_key").isNotNull()).distinct())
+        return held_keys(keys, held)
+    if match == "contains":
+        return held_keys(keys, _substring_candidates(keys, archived.select(path.alias("path"))))
+    raise ValueError(f"match must be 'exact' or 'contains', not {match!r}")
+
+
 def source_cleanup_report_df(uploads: DataFrame, archive: DataFrame) -> DataFrame:
     """Distinct landed keys that the archive already holds (exact, case-sensitive); deletes nothing."""
-    landed = (uploads.select(_landed_key(F.col("path")).alias("object_key"))
-              .where(F.col("object_key").isNotNull()).distinct())
-    return held_keys(landed, archived_keys(archive))
+    return already_ingested(uploads, archive)
 
 
 def held_keys(keys: DataFrame, other: DataFrame) -> DataFrame:
@@ -199,29 +218,32 @@ WHERE {_LANDED_KEY_SQL} IN (SELECT {_ARCHIVED_KEY_SQL} FROM archived_frames)
 """
 
 
-def source_cleanup_contains_df(uploads: DataFrame, archive: DataFrame) -> DataFrame:
-    """Landed names occurring as a substring of an archived path's fourth '/'-segment.
-
-    The substring test is turned into an equi-join: every archived name is cut
-    into its substrings of exactly the lengths landed names have, and landed
-    names are semi-joined against those. Work grows with name length times
-    the number of distinct landed-name lengths (object keys are short), and no
-    pair of rows is ever formed.
-    """
-    landed = (uploads.select(_landed_key(F.col("path")).alias("object_key"))
-              .where(F.col("object_key").isNotNull()).distinct())
-    names = (archive.select(F.get(F.split(F.col("path"), "/"), 3).alias("name"))
+def _substring_candidates(keys: DataFrame, archived: DataFrame) -> DataFrame:
+    """Distinct substrings of archived names (fourth '/'-segment) with the lengths ``keys`` have."""
+    names = (archived.select(F.get(F.split(F.col("path"), "/"), 3).alias("name"))
              .where(F.col("name").isNotNull()).distinct())
-    lengths = sorted(r[0] for r in landed.select(F.length("object_key")).distinct().collect())
+    lengths = sorted(r[0] for r in keys.select(F.length("object_key")).distinct().collect())
     if not lengths:
-        return landed
+        return keys.where(F.lit(False))
     lens = F.array(*[F.lit(n) for n in lengths])
     pieces = F.flatten(F.transform(lens, lambda n: F.filter(
         F.transform(F.sequence(F.lit(0), F.greatest(F.length("name") - 1, F.lit(0))),
                     lambda i: F.substring(F.col("name"), i + 1, n)),
         lambda s: F.length(s) == n)))
-    candidates = names.select(F.explode(pieces).alias("object_key")).distinct()
-    return held_keys(landed, candidates)
+    return names.select(F.explode(pieces).alias("object_key")).distinct()
+
+
+def source_cleanup_contains_df(uploads: DataFrame, archive: DataFrame) -> DataFrame:
+    """Landed names occurring as a substring of an archived path's fourth '/'-segment.
+
+    The substring test is turned into an equi-join: every archived name is cut
+    into its substrings of exactly the lengths landed names have, and landed
+    names are joined against those. Work grows with name length times the
+    number of distinct landed-name lengths (object keys are short; the list
+    of lengths, at most the longest key's length, is the only thing the
+    driver collects), and no pair of rows is ever formed.
+    """
+    return already_ingested(uploads, archive, match="contains")
 
 
 def source_cleanup_contains(spark: SparkSession, data_dir: str) -> DataFrame:
