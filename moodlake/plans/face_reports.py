@@ -9,6 +9,7 @@ serves as its test.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from moodlake.functions.faces import (age_band, attribute_columns, dominant_emot
 from moodlake.functions.paths import KEY_BARE, KEY_GREY, KEY_IMAGE, KEY_JSON, key_for
 from moodlake.functions.timefns import epoch_seconds, utc_date, utc_hour, whole_seconds
 from moodlake.operators.faces import capture_moods, distinct_capture_faces, distinct_faces, mood_leaves, with_mood
-from moodlake.session import materialize
 from moodlake.schemas import EMOTIONS
+from moodlake.session import materialize, ship_package
 from moodlake.sources.tables import read_table
 
 FACES = "face_detections"
@@ -640,19 +641,63 @@ FROM r WHERE rn = 1
 """
 
 
+def _json_chunks(batches):
+    """Consecutive face JSON texts of one capture second in a partition → one comma-joined chunk.
+
+    Input rows are sorted by (capture_key, faceId) within the partition; the
+    partition id orders the chunks of a second across partitions.
+    """
+    from pyspark import TaskContext
+
+    part = TaskContext.get().partitionId()
+    key, texts, out = None, [], {"capture_key": [], "part": [], "faces": [], "text": []}
+
+    def flush():
+        if texts:
+            out["capture_key"].append(key)
+            out["part"].append(part)
+            out["faces"].append(len(texts))
+            out["text"].append(",".join(texts))
+
+    for batch in batches:
+        keys = batch.column(0).to_pylist()
+        docs = batch.column(1).to_pylist()
+        for k, doc in zip(keys, docs):
+            if k != key:
+                flush()
+                key, texts = k, []
+            texts.append(doc)
+    flush()
+    yield pa.RecordBatch.from_pydict(out, schema=_CHUNK_ARROW)
+
+
+_CHUNK_ARROW = pa.schema([("capture_key", pa.int64()), ("part", pa.int32()), ("faces", pa.int64()),
+                          ("text", pa.string())])
+_CHUNK_SCHEMA = "capture_key long, part int, faces long, text string"
+
+
 def faces_to_json_report(faces: DataFrame) -> DataFrame:
     """One UTF-8 JSON array per capture second, faces ordered by faceId, as producers upload them.
 
     Each element carries faceId, faceRectangle, faceAttributes (nulls written
-    as null) and ``capturetime`` as an integer. The per-second list is built
-    with map-side partial aggregation.
+    as null) and ``capturetime`` as an integer. Faces are serialized in
+    parallel and range-partitioned by (capture second, faceId), so a second
+    holding a large share of all faces (a stuck camera clock) is spread over
+    many tasks; each task emits ordered chunks, and only the chunk texts of a
+    second are joined at the end.
     """
+    ship_package(faces.sparkSession)
     f = faces.where(F.col("snapshot_timestamp").isNotNull()).dropDuplicates(["faceId"])
     key = epoch_seconds(F.col("snapshot_timestamp"))
     element = F.struct("faceId", "faceRectangle", "faceAttributes", key.alias("capturetime"))
-    grouped = (f.groupBy(key.alias("capture_key"))
-               .agg(F.count(F.lit(1)).alias("faces"), F.sort_array(F.collect_list(element)).alias("items")))
-    text = F.to_json("items", {"ignoreNullFields": "false"})
+    docs = f.select(key.alias("capture_key"), F.to_json(element, {"ignoreNullFields": "false"}).alias("doc"),
+                    "faceId")
+    ordered = (docs.repartitionByRange("capture_key", "faceId").sortWithinPartitions("capture_key", "faceId")
+               .select("capture_key", "doc"))
+    chunks = ordered.mapInArrow(_json_chunks, _CHUNK_SCHEMA)
+    grouped = (chunks.groupBy("capture_key")
+               .agg(F.sum("faces").alias("faces"), F.sort_array(F.collect_list(F.struct("part", "text"))).alias("c")))
+    text = F.concat(F.lit("["), F.array_join(F.transform("c", lambda c: c["text"]), ","), F.lit("]"))
     return grouped.select("capture_key", "faces", F.encode(text, "UTF-8").alias("json"))
 
 
