@@ -602,7 +602,6 @@ GREY_SCHEMA = StructType([
 
 def _grey_image_batches(batches):
     """Arrow batches of decoded images (Spark image rows, BGR or BGRA bytes) → one grey channel."""
-    weights = np.array([114, 587, 299], dtype=np.int64)
     for batch in batches:
         images = batch.column(batch.schema.get_field_index("image")).to_pylist()
         greys = []
@@ -613,7 +612,7 @@ def _grey_image_batches(batches):
             px = np.frombuffer(img["data"], dtype=np.uint8).reshape(-1, img["nChannels"])[:, :3].astype(np.int64)
             greys.append({"origin": img["origin"], "height": img["height"], "width": img["width"],
                           "nChannels": 1, "mode": 0,
-                          "data": ((px @ weights + 500) // 1000).astype(np.uint8).tobytes()})
+                          "data": ((px @ _BGR_WEIGHTS + 500) // 1000).astype(np.uint8).tobytes()})
         yield pa.RecordBatch.from_arrays([pa.array(greys, type=_IMAGE_ARROW)], names=["grey"])
 
 
