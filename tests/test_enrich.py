@@ -99,3 +99,26 @@ def test_detect_faces_adds_response_and_time(spark):
     assert out["a"].response.startswith("[") and out["a"].api_response_timestamp is not None
     assert out["a"].api_response_timestamp.microsecond == 0
     assert out["b"].response is None
+
+
+class Reverse:
+    """Test double for an audio codec: returns the bytes reversed with a header."""
+
+    def __call__(self):
+        return lambda data: b"WAV:" + data[::-1]
+
+
+def test_transcode_only_audio_files(spark):
+    from moodlake.plans.audio_reports import transcode_audio_report
+    # Made-up files: an ID3-tagged segment, an MPEG frame, an error page and an empty file.
+    rows = [("a.mp3", 6, b"ID3abc"), ("b.mp3", 3, b"\xff\xfbx"), ("c.mp3", 15, b"<html>err</html>"[:15]),
+            ("d.mp3", 0, b"")]
+    audio = spark.createDataFrame(rows, "path string, length long, content binary")
+    got = {r.path: (r.wav, r.wav_length) for r in transcode_audio_report(audio, Reverse()).collect()}
+    assert got == {"a.mp3": (b"WAV:cba3DI", 10), "b.mp3": (b"WAV:x\xfb\xff", 7)}
+
+
+def test_transcode_media_keeps_nulls(spark):
+    from moodlake.enrich.media import transcode_media
+    df = spark.createDataFrame([(b"ab",), (None,)], "c binary")
+    assert [r[0] for r in df.select(transcode_media(F.col("c"), Reverse())).collect()] == [b"WAV:ba", None]
