@@ -341,3 +341,18 @@ def transcode_audio_report(audio: DataFrame, codec: Callable[[], Callable[[bytes
     wav = transcode_media(F.col("content"), codec)
     return src.select("path", "length", wav.alias("wav")).select(
         "path", "length", "wav", F.octet_length("wav").cast("long").alias("wav_length"))
+
+
+def transcript_coverage_report(transcripts: DataFrame) -> DataFrame:
+    """Per station and folder hour of the transcript table: files, transcribed, rejected and empty.
+
+    ``rejected`` counts non-empty files left without a transcript (the speech
+    model refused the request); ``empty`` files get no call at all.
+    """
+    f = audio_folder(F.col("source_file"))
+    rows = transcripts.select(f["station"].alias("station"), f["folder_hour"].alias("folder_hour"),
+                              F.octet_length("content").alias("n"), "transcription").where(f["ok"])
+    return (rows.groupBy("station", "folder_hour")
+            .agg(F.count(F.lit(1)).alias("files"), F.count("transcription").alias("transcribed"),
+                 F.count_if((F.col("n") > 0) & F.col("transcription").isNull()).alias("rejected"),
+                 F.count_if(F.col("n") == 0).alias("empty")))

@@ -72,3 +72,18 @@ def test_radio_folder_paths():
     assert ar.radio_folder() == ar.AUDIO_ROOT
     assert ar.radio_folder("news") == f"{ar.AUDIO_ROOT}/news"
     assert ar.radio_folder("news", "2026/03/02/07/") == f"{ar.AUDIO_ROOT}/news/2026/03/02/07"
+
+
+def test_transcript_coverage_report(spark):
+    import datetime as dt
+    root = ar.AUDIO_ROOT
+    t = dt.datetime(2026, 3, 2, 8)
+    # Made-up transcript rows: one transcribed, one rejected, one empty, one outside the folder layout.
+    rows = [(f"{root}/news/2026/03/02/07/a.mp3", t, t, b"ID3a", "hello"),
+            (f"{root}/news/2026/03/02/07/b.mp3", t, t, b"<html>", None),
+            (f"{root}/news/2026/03/02/07/c.mp3", t, t, b"", None),
+            ("s://elsewhere/d.mp3", t, t, b"ID3", "x")]
+    schema = ("source_file string, src_data_create_time timestamp, bronze_create_time timestamp, "
+              "content binary, transcription string")
+    got = [tuple(r) for r in ar.transcript_coverage_report(spark.createDataFrame(rows, schema)).collect()]
+    assert got == [("news", dt.datetime(2026, 3, 2, 7), 3, 1, 1, 1)]
