@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from moodlake.enrich.models import generate_story
 from moodlake.functions.faces import is_happy
-from moodlake.functions.timefns import utc_date
+from moodlake.functions.timefns import utc_date, utc_hour
 from moodlake.operators.faces import flatten_faces, mood_leaves, with_mood
 from moodlake.operators.responses import bronze_rows, response_files
 from moodlake.plans.face_reports import sessions_from_captures
@@ -287,6 +287,18 @@ def story_stream(labelled: DataFrame, backend: Callable[[], Callable], table_pat
     run_to_completion(rows, checkpoint, path=table_path)
 
 
+def story_reply_health(stories: DataFrame, story_col: str = "transcription") -> DataFrame:
+    """Per leading emotion and load hour of the silver stories: stories, replies, rejections and reply length.
+
+    ``rejected`` counts rows the text model refused as invalid (no reply).
+    """
+    text = F.col(story_col)
+    return (stories.groupBy("leading_emotion", utc_hour(F.col("load_time")).alias("load_hour"))
+            .agg(F.count(F.lit(1)).alias("stories"), F.count(text).alias("replies"),
+                 F.count_if(text.isNull()).alias("rejected"),
+                 F.avg(F.length(text)).alias("mean_reply_chars"), F.max(F.length(text)).alias("max_reply_chars")))
+
+
 def stories_newest_first(stories: DataFrame) -> DataFrame:
     """All stories, newest load time first."""
     return stories.orderBy(F.col("load_time").desc())

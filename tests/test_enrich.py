@@ -122,3 +122,16 @@ def test_transcode_media_keeps_nulls(spark):
     from moodlake.enrich.media import transcode_media
     df = spark.createDataFrame([(b"ab",), (None,)], "c binary")
     assert [r[0] for r in df.select(transcode_media(F.col("c"), Reverse())).collect()] == [b"WAV:ba", None]
+
+
+
+def test_story_reply_health(spark):
+    import datetime as dt
+    from moodlake.streaming.jobs import story_reply_health
+    t = dt.datetime(2026, 3, 2, 7, 30)
+    # Made-up stories: two replies and one rejection for happy readers, one reply for sad ones.
+    rows = [("happy", t, "abc"), ("happy", t, "abcde"), ("happy", t, None), ("sad", t, "xy")]
+    df = spark.createDataFrame(rows, "leading_emotion string, load_time timestamp, transcription string")
+    got = {r.leading_emotion: tuple(r)[1:] for r in story_reply_health(df).collect()}
+    hour = dt.datetime(2026, 3, 2, 7)
+    assert got == {"happy": (hour, 3, 2, 1, 4.0, 5), "sad": (hour, 1, 1, 0, 2.0, 2)}
