@@ -126,3 +126,14 @@ def test_file_listing_reads_no_bytes(spark, tmp_path):
     assert got == [("1700000000", 3), ("1700000001.jpg", 6)]
     assert "content" not in " ".join(re.findall(r"ReadSchema: [^\n]*",
                                                 listing._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_table_stream_scan_by_name(spark, tmp_path):
+    db = f"follow_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_path / 'db'}'")
+    append_batch(spark.range(3), f"{db}.t")
+    out = str(tmp_path / "copy")
+    run_to_completion(table_stream_scan(spark, f"{db}.t"), str(tmp_path / "ck"), path=out)
+    append_batch(spark.range(3, 5), f"{db}.t")
+    run_to_completion(table_stream_scan(spark, f"{db}.t"), str(tmp_path / "ck"), path=out)
+    assert sorted(r.id for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3, 4]
