@@ -210,3 +210,17 @@ def test_upsert_by_capture_date_merges_moved_keys(spark, tmp_path):
     rows = {r.faceId: r.smile for r in read_upserted(spark, path, "capture_date").collect()}
     assert rows == {"k1": 0.9, "k2": 0.2, "k3": 0.5, "k4": 0.4}
     assert spark.read.parquet(path).count() == 4
+
+
+def test_face_dedup_survives_restart(spark, tmp_path):
+    from moodlake.streaming.jobs import face_dedup_stream
+    faces = spark.read.parquet(f"{data_dir('odd')}/face_detections.parquet")
+    landing = str(tmp_path / "landing")
+    faces.limit(500).write.parquet(f"{landing}/a")
+    src = lambda: spark.readStream.schema(NESTED_FACES).option("recursiveFileLookup", "true").parquet(landing)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    face_dedup_stream(src(), out, ck)
+    faces.write.parquet(f"{landing}/b")
+    face_dedup_stream(src(), out, ck)
+    rows = spark.read.parquet(out)
+    assert rows.count() == rows.select("faceId").distinct().count() == faces.select("faceId").distinct().count()
