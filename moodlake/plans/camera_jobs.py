@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.enrich.media import detect_face_boxes
@@ -55,7 +55,7 @@ def face_polling_ingest_stream(frames: DataFrame, backend: Callable[[], Callable
     run_to_completion(nested_faces_from_responses(answered), checkpoint, path=table_path)
 
 
-def face_polling_ingest_from_folder(spark, landing_dir: str, backend: Callable[[], Callable], table_path: str,
+def face_polling_ingest_from_folder(spark: SparkSession, landing_dir: str, backend: Callable[[], Callable], table_path: str,
                                     checkpoint: str, remove_sources: bool = False,
                                     max_files_per_trigger: int | None = None) -> None:
     """Poll a frame landing folder into the nested face table.

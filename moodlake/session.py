@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from moodlake.storage import exists, local_path, makedirs, write_bytes
 
@@ -97,7 +97,7 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     _SHIPPED.add((app, package_dir))
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 
     Used for small derived tables that several branches of a plan read, so

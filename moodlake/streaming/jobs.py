@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from moodlake.enrich.models import generate_story
 from moodlake.functions.faces import is_happy
@@ -46,7 +47,8 @@ def distinct_files_stream(files: DataFrame, payload: str = "content", watermark:
     return keyed.dropDuplicates(keys).drop("_digest")
 
 
-def archive_stream(files: DataFrame, table_path: str, checkpoint: str, watermark: str | None = None):
+def archive_stream(files: DataFrame, table_path: str, checkpoint: str,
+                   watermark: str | None = None) -> StreamingQuery:
     """Append every new file version, bytes included, to the raw archive table once.
 
     Each micro-batch reports its file count and bytes as the observed metric
