@@ -156,7 +156,7 @@ def _links(max_distance: int):
             keys, values = (table.column(c).to_numpy() for c in ("bucket", "q"))
             parent, at, step = np.arange(len(keys)), np.arange(len(keys) - 1), 1
             while len(at := at[at + step < len(keys)]) and len(at := at[keys[at] == keys[at + step]]):
-                near = at[np.bitwise_count(values[at] ^ values[at + step]) <= max_distance]
+                near = at[np.bitwise_count((values[at] ^ values[at + step]).view(np.uint64)) <= max_distance]
                 _merge(parent, near, near + step)
                 step += 1
             _merge(parent, np.arange(len(keys)), parent.copy())
