@@ -20,7 +20,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _packed_runs(window: int):
-    """Consecutive windows with one shared anchor, as one packed string for the anchor's bucket."""
+    """Consecutive windows with equal anchors, as one packed string for the anchor's bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {c: [] for c in ("bucket", "doc_id", "row_hash", "begin", "packed")}
@@ -34,7 +34,7 @@ def _packed_runs(window: int):
                 # An equal window has its anchor at an equal place, so the place may be part of the bucket.
                 place = np.where(np.isin(grams[at], busy), at - np.arange(len(at)) + 1, 0).astype(np.uint64)
                 bucket = grams[at] + place * _ODD
-                firsts = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1]) | (bucket[1:] != bucket[:-1]))))
+                firsts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
                 lasts = np.append(firsts[1:], len(at))
                 use = np.isin(grams[at[firsts]], wanted)
                 for first, last in zip(firsts[use].tolist(), lasts[use].tolist()):
