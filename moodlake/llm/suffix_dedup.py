@@ -20,6 +20,7 @@ from moodlake.llm.wordtext import WordText, minimisers
 from moodlake.session import ship_package
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_BLOCK = 8192  # matches extended at a time
 
 
 def _suffixes(reach: int):
@@ -87,12 +88,15 @@ def _neighbour_matches(reach: int):
                 found.append((order[fresh], first[fresh]))
             if not found:
                 continue
-            mine, other = (np.concatenate(x) for x in zip(*found))
-            after, before = _common(right[mine], right[other]), _common(left[mine], left[other])
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": docs[mine], "row_hash": table.column("row_hash").to_numpy()[mine],
-                "begin": (at[mine] - before).astype(np.int32), "end": (at[mine] + after).astype(np.int32),
-                "earlier_doc_id": docs[other]})
+            pairs = np.unique(np.concatenate([m * len(at) + o for m, o in found]))
+            row_hash = table.column("row_hash").to_numpy()
+            for i in range(0, len(pairs), _BLOCK):
+                mine, other = np.divmod(pairs[i:i + _BLOCK], len(at))
+                to_right, to_left = _common(right[mine], right[other]), _common(left[mine], left[other])
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": docs[mine], "row_hash": row_hash[mine],
+                    "begin": (at[mine] - to_left).astype(np.int32), "end": (at[mine] + to_right).astype(np.int32),
+                    "earlier_doc_id": docs[other]})
 
     return run
 
