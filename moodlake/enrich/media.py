@@ -30,7 +30,8 @@ def transcode_media(content: Column, codec: Callable[[], Callable[[bytes], bytes
         for batch in batches:
             yield batch.map(lambda b: None if b is None else encode(bytes(b)))
 
-    return F.pandas_udf(run, BinaryType())(content)
+    # Marked non-deterministic so that a filter on the result does not run the codec again.
+    return F.pandas_udf(run, BinaryType()).asNondeterministic()(content)
 
 
 def detect_face_boxes(grey: Column, detector: Callable[[], Callable], settings: dict | None = None) -> Column:
@@ -48,5 +49,5 @@ def detect_face_boxes(grey: Column, detector: Callable[[], Callable], settings:
             yield batch.map(lambda g: None if g is None else json.dumps(
                 [dict(zip("xywh", map(int, box))) for box in detect(bytes(g), **params)]))
 
-    found = F.pandas_udf(run, StringType())(grey)
+    found = F.pandas_udf(run, StringType()).asNondeterministic()(grey)
     return F.from_json(found, BOXES_TYPE)

@@ -19,8 +19,10 @@ def clean_text(value: Column) -> Column:
 
 
 def array_length(clean: Column) -> Column:
-    """Element count when the cleaned text is a JSON array, else null."""
-    return F.when(clean.startswith("[") & clean.endswith("]"), F.json_array_length(clean))
+    """Element count when the cleaned text is one JSON array and nothing more, else null."""
+    # The parser stops after the first value; inside one more array, anything that follows it is an error or a second element.
+    alone = F.json_array_length(F.concat(F.lit("["), clean, F.lit("]"))) == 1
+    return F.when(clean.startswith("[") & clean.endswith("]") & alone, F.json_array_length(clean))
 
 
 def malformed_reason(clean: Column) -> Column:

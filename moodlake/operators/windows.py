@@ -34,7 +34,7 @@ def running_totals(df: DataFrame, order_col: str, bucket_col: str, sums: list[st
                            F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_carry_n"),
                            *[F.coalesce(F.sum(f"_b_{c}").over(prior), F.lit(0)).alias(f"_carry_{c}")
                              for c in sums])
-    out = out.join(F.broadcast(carry), bucket_col)
+    out = out.join(carry, bucket_col)
     if seq_name:
         out = out.withColumn(seq_name, (F.col("_seq_in") + F.col("_carry_n")).cast("long"))
     for c in sums:

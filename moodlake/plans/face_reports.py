@@ -392,7 +392,7 @@ def sessions_from_captures(captures: DataFrame, gap_seconds: int = 300, reuse_in
     caps = caps.withColumn("prev_in_day", F.lag("t").over(w))
     days = caps.groupBy("day").agg(F.max("t").alias("last_t"))
     days = days.withColumn("prev_day_last", F.lag("last_t").over(Window.orderBy("day")))
-    caps = caps.join(F.broadcast(days.select("day", "prev_day_last")), "day")
+    caps = caps.join(days.select("day", "prev_day_last"), "day")
     prev = F.coalesce(F.col("prev_in_day"), F.col("prev_day_last"))
     caps = caps.withColumn("is_start", prev.isNull() | (F.col("t") - prev > gap_us))
     caps = caps.withColumn("start_in_day", F.max(F.when(F.col("is_start"), F.col("t"))).over(
@@ -400,7 +400,7 @@ def sessions_from_captures(captures: DataFrame, gap_seconds: int = 300, reuse_in
     day_starts = (caps.groupBy("day").agg(F.max(F.when(F.col("is_start"), F.col("t"))).alias("last_start"))
                   .withColumn("carry_in", F.max("last_start").over(
                       Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))))
-    caps = caps.join(F.broadcast(day_starts.select("day", "carry_in")), "day")
+    caps = caps.join(day_starts.select("day", "carry_in"), "day")
     caps = caps.withColumn("session", F.coalesce(F.col("start_in_day"), F.col("carry_in")))
     return (caps.groupBy("session")
             .agg(F.max("t").alias("end"), F.count(F.lit(1)).alias("captures"),

@@ -22,15 +22,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructTy
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow the Parquet files of table ``name`` as they are added to ``data_dir``.
 
-    The schema is fixed before the stream starts (read from the table when not given).
+    The table may be one file or a folder of files. The schema is fixed before
+    the stream starts (read from the table when not given).
     """
     if schema is None:
         schema = read_table(spark, data_dir, name).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # A stream does not accept one file as its path, but it does accept a pattern that matches one.
+    return reader.parquet(table_path(data_dir, name)[:-1] + "[t]")
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType,

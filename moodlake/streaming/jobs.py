@@ -302,5 +302,5 @@ def story_reply_health(stories: DataFrame, story_col: str = "transcription") ->
 
 
 def stories_newest_first(stories: DataFrame) -> DataFrame:
-    """All stories, newest load time first."""
-    return stories.orderBy(F.col("load_time").desc())
+    """All stories, newest load time first; stories of one load by ``faceId``, so that a large load sorts in many tasks."""
+    return stories.orderBy(F.col("load_time").desc(), "faceId")
