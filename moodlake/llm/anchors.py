@@ -1,4 +1,8 @@
-"""Which passages of a corpus may be repeated elsewhere, told from content-selected anchors alone."""
+"""Which passages of a corpus may be repeated elsewhere, told from content-selected anchors alone.
+
+Operators compare passages with equal anchors in one task. Anchors that occur too
+often for that are left to ``busy_spans``, which aggregates window hashes instead.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,9 @@ from moodlake.llm.wordtext import WordText, minimisers
 
 #: Words hashed at each position to choose anchors.
 ANCHOR_WORDS = 8
+#: An anchor that occurs more often than this is never gathered in one task.
+BUSY_ANCHOR = 2000
+_ROWS_PER_SALT = 100_000
 
 
 def text_bytes(value: pa.Scalar) -> bytes:
@@ -30,21 +37,73 @@ def with_shared_anchors(documents: DataFrame, window_words: int) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = [], []
+            ids, found, times = [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_numpy(), batch.column("text")):
                 at, grams = minimisers(WordText(text_bytes(text)), window_words, ANCHOR_WORDS)
-                hashes = np.unique(grams[np.unique(at)])
+                hashes, counts = np.unique(grams[np.unique(at)], return_counts=True)
                 found.append(hashes.view(np.int64))
+                times.append(counts)
                 ids.append(np.full(len(hashes), doc_id))
-            yield pa.RecordBatch.from_pydict({"doc_id": np.concatenate(ids), "anchor": np.concatenate(found)})
+            if ids:
+                yield pa.RecordBatch.from_pydict({"doc_id": np.concatenate(ids), "anchor": np.concatenate(found),
+                                                  "times": np.concatenate(times).astype(np.int32)})
 
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    anchors = save(texts.mapInArrow(run, "doc_id long, anchor long"), "anchors")
+    anchors = save(texts.mapInArrow(run, "doc_id long, anchor long, times int"), "anchors")
     shared = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                                            F.count(F.lit(1)).alias("n")).where("low < high").select("anchor", "n"))
+                                            F.sum("times").alias("n")).where("low < high").select("anchor", "n"))
     by_doc = (anchors.join(shared, "anchor").groupBy("doc_id")
               .agg(F.collect_list(F.struct("anchor", "n")).alias("anchors")))
-    return texts.join(by_doc, "doc_id")
+    return texts.join(by_doc, "doc_id").withColumn("row_hash", F.xxhash64("text"))
+
+
+def anchors_within(anchors: pa.Scalar, busy_anchor: int, busy: bool = False) -> np.ndarray:
+    """The anchor hashes that occur at most ``busy_anchor`` times, or with ``busy`` all others."""
+    often = anchors.values.field("n").to_numpy() > busy_anchor
+    return anchors.values.field("anchor").to_numpy().view(np.uint64)[often == busy]
+
+
+def busy_spans(rows: DataFrame, window_words: int, busy_anchor: int) -> DataFrame:
+    """Windows with a busy anchor that a document with a smaller id has too.
+
+    ``rows`` comes from ``with_shared_anchors``. The first document of each
+    window is a minimum, which Spark combines before the shuffle, so a window
+    that a third of all documents share costs one row a task. Finding that
+    minimum again for each occurrence is a join salted by how often the anchor
+    occurs. Returns ``doc_id``, ``row_hash``, ``begin``, ``end`` and ``earlier_doc_id``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, own, text, anchors in zip(*(batch.column(c) for c in ("doc_id", "row_hash", "text", "anchors"))):
+                words = WordText(text_bytes(text))
+                at, grams = minimisers(words, window_words, ANCHOR_WORDS)
+                begin = np.flatnonzero(np.isin(grams[at], anchors_within(anchors, busy_anchor, busy=True)))
+                if not len(begin):
+                    continue
+                known = anchors.values.field("anchor").to_numpy().view(np.uint64)
+                order = np.argsort(known)
+                times = anchors.values.field("n").to_numpy()[order]
+                window = words.hashes(window_words)[begin]
+                # A text that repeats one word has the same window over and over: one row for the run.
+                new = np.flatnonzero(np.concatenate(([True], (window[1:] != window[:-1]) | (np.diff(begin) != 1))))
+                last = np.append(new[1:] - 1, len(begin) - 1)
+                salts = 1 + times[np.searchsorted(known[order], grams[at[begin[new]]])] // _ROWS_PER_SALT
+                yield pa.RecordBatch.from_pydict({
+                    "window": window[new].view(np.int64), "doc_id": np.full(len(new), doc_id.as_py()),
+                    "row_hash": np.full(len(new), own.as_py()), "begin": begin[new].astype(np.int32),
+                    "end": (begin[last] + window_words).astype(np.int32),
+                    "salts": salts.astype(np.int32)})
+
+    busy = rows.where(F.exists("anchors", lambda a: a["n"] > busy_anchor))
+    windows = save(busy.mapInArrow(run, "window long, doc_id long, row_hash long, begin int, end int, salts int"),
+                   "busy-windows")
+    first = (windows.groupBy("window")
+             .agg(F.min("doc_id").alias("earlier_doc_id"), F.max("doc_id").alias("high"), F.max("salts").alias("salts"))
+             .where("earlier_doc_id < high")
+             .select("window", "earlier_doc_id", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")))
+    return (windows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("salts")).cast("int"))
+            .join(first, ["window", "salt"]).where("doc_id > earlier_doc_id")
+            .select("doc_id", "row_hash", "begin", "end", "earlier_doc_id"))
 
 
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:

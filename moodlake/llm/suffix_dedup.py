@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.llm.anchors import ANCHOR_WORDS, text_bytes, with_shared_anchors
+from moodlake.llm.anchors import (
+    ANCHOR_WORDS,
+    BUSY_ANCHOR,
+    anchors_within,
+    busy_spans,
+    text_bytes,
+    with_shared_anchors,
+)
 from moodlake.llm.common import read_documents, whole_groups
 from moodlake.llm.wordtext import WordText, minimisers
 from moodlake.session import ship_package
@@ -23,7 +30,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 8192  # matches extended at a time
 
 
-def _suffixes(reach: int):
+def _suffixes(reach: int, busy_anchor: int):
     """For every shared anchor, the ``reach`` words from it on and, backwards, before it, as 32-bit word hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -31,7 +38,7 @@ def _suffixes(reach: int):
                 words = WordText(text_bytes(text))
                 at, grams = minimisers(words, reach, ANCHOR_WORDS)
                 at = np.unique(at)
-                at = at[np.isin(grams[at], anchors.values.field("anchor").to_numpy().view(np.uint64))]
+                at = at[np.isin(grams[at], anchors_within(anchors, busy_anchor))]
                 if not len(at):
                     continue
                 codes = np.zeros(len(words) + 2 * reach, ">u4")  # 0 stands for no word
@@ -120,22 +127,24 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "row_hash", "begin", "end", "earlier_doc_id"])
 
 
-def shared_passages(documents: DataFrame, min_words: int = 50) -> DataFrame:
+def shared_passages(documents: DataFrame, min_words: int = 50, busy_anchor: int = BUSY_ANCHOR) -> DataFrame:
     """Passages of at least ``min_words`` words that a document with a smaller ``doc_id`` has too.
 
     One row per passage: ``doc_id``, ``row_hash`` (of the text), ``begin`` and
     ``end`` in words (end excluded) and ``earlier_doc_id``, the smallest id it
     was matched with. Null, empty and short texts have no passages; rows without
     ``doc_id`` have no order and are left out; repeated rows give their passages
-    once. Other columns are ignored.
+    once. Other columns are ignored. At most ``busy_anchor`` suffixes are compared
+    in one task; passages around busier anchors are found by their window hashes.
     """
     ship_package(documents.sparkSession)
-    rows = with_shared_anchors(documents, min_words).withColumn("row_hash", F.xxhash64("text"))
-    suffixes = rows.mapInArrow(_suffixes(min_words), "anchor long, doc_id long, row_hash long, at int, "
+    rows = with_shared_anchors(documents, min_words)
+    suffixes = rows.mapInArrow(_suffixes(min_words, busy_anchor), "anchor long, doc_id long, row_hash long, at int, "
                                                      "suffix binary, before binary")
     matches = (suffixes.repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(_neighbour_matches(min_words),
                            "doc_id long, row_hash long, begin int, end int, earlier_doc_id long"))
+    matches = matches.unionByName(busy_spans(rows, min_words, busy_anchor))
     by_doc = (matches.groupBy("doc_id", "row_hash")
               .agg(F.sort_array(F.collect_set(F.struct("begin", "end", "earlier_doc_id"))).alias("spans")))
     return by_doc.mapInArrow(_merged, "doc_id long, row_hash long, begin int, end int, earlier_doc_id long")

@@ -9,17 +9,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.llm.anchors import ANCHOR_WORDS, text_bytes, with_shared_anchors, without_spans
+from moodlake.llm.anchors import (
+    ANCHOR_WORDS,
+    BUSY_ANCHOR,
+    anchors_within,
+    busy_spans,
+    text_bytes,
+    with_shared_anchors,
+    without_spans,
+)
 from moodlake.llm.common import read_documents, save
 from moodlake.llm.wordtext import WordText, minimisers
 from moodlake.session import ship_package
 
-#: An anchor that occurs more often than this has its windows dealt out by where in the window it stands.
-BUSY_ANCHOR = 2000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _packed_runs(window: int):
+def _packed_runs(window: int, busy_anchor: int):
     """Consecutive windows with equal anchors, as one packed string for the anchor's bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -29,14 +35,10 @@ def _packed_runs(window: int):
                 at, grams = minimisers(words, window, ANCHOR_WORDS)
                 if not len(at):
                     continue
-                wanted = anchors.values.field("anchor").to_numpy().view(np.uint64)
-                busy = wanted[anchors.values.field("n").to_numpy() > BUSY_ANCHOR]
-                # An equal window has its anchor at an equal place, so the place may be part of the bucket.
-                place = np.where(np.isin(grams[at], busy), at - np.arange(len(at)) + 1, 0).astype(np.uint64)
-                bucket = grams[at] + place * _ODD
+                bucket = grams[at]
                 firsts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
                 lasts = np.append(firsts[1:], len(at))
-                use = np.isin(grams[at[firsts]], wanted)
+                use = np.isin(bucket[firsts], anchors_within(anchors, busy_anchor))
                 for first, last in zip(firsts[use].tolist(), lasts[use].tolist()):
                     out["packed"].append(words.slice(first, last - 1 + window))
                     out["begin"].append(first)
@@ -97,17 +99,22 @@ def _repeats(window: int):
     return run
 
 
-def repeated_spans(documents: DataFrame, window_words: int = 50) -> DataFrame:
-    """``doc_id``, ``row_hash``, ``begin``, ``end`` of passages that a document with a smaller id has too."""
+def repeated_spans(documents: DataFrame, window_words: int = 50, busy_anchor: int = BUSY_ANCHOR) -> DataFrame:
+    """``doc_id``, ``row_hash``, ``begin``, ``end`` of passages that a document with a smaller id has too.
+
+    Buckets hold at most ``busy_anchor`` strings; windows of busier anchors are
+    counted by their hashes across tasks.
+    """
     ship_package(documents.sparkSession)
-    rows = with_shared_anchors(documents, window_words).withColumn("row_hash", F.xxhash64("text"))
-    packed = rows.mapInArrow(_packed_runs(window_words),
+    rows = with_shared_anchors(documents, window_words)
+    packed = rows.mapInArrow(_packed_runs(window_words, busy_anchor),
                              "bucket long, doc_id long, row_hash long, begin int, packed binary")
-    return (packed.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
-            .mapInArrow(_repeats(window_words), "doc_id long, row_hash long, begin int, end int"))
+    spans = (packed.repartition("bucket").sortWithinPartitions("bucket", "doc_id")
+             .mapInArrow(_repeats(window_words), "doc_id long, row_hash long, begin int, end int"))
+    return spans.unionByName(busy_spans(rows, window_words, busy_anchor).drop("earlier_doc_id"))
 
 
-def drop_repeated_windows(documents: DataFrame, window_words: int = 50) -> DataFrame:
+def drop_repeated_windows(documents: DataFrame, window_words: int = 50, busy_anchor: int = BUSY_ANCHOR) -> DataFrame:
     """Remove every word covered by a window that also starts in a document with a smaller ``doc_id``.
 
     Windows are ``window_words`` consecutive words, judged on the input texts.
@@ -116,7 +123,7 @@ def drop_repeated_windows(documents: DataFrame, window_words: int = 50) -> DataF
     so they stay whole and remove nothing; rows that share a ``doc_id`` do not
     remove each other's words. Other columns are ignored.
     """
-    return without_spans(documents, save(repeated_spans(documents, window_words), "repeated-windows"))
+    return without_spans(documents, save(repeated_spans(documents, window_words, busy_anchor), "repeated-windows"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,19 +51,21 @@ def removed_by_brute_force(rows, size=50):
             for i, w in words}
 
 
-def test_repeated_windows_match_brute_force(spark, texts, monkeypatch):
+@pytest.mark.parametrize("busy_anchor", [0, 3, 2000])  # from all passages being too common for one task to none
+def test_repeated_windows_match_brute_force(spark, texts, busy_anchor):
     want = removed_by_brute_force(list(enumerate(texts)))
     assert sum(map(len, want.values())) > 300
-    for row in window_dedup.drop_repeated_windows(frame(spark, texts)).collect():
+    for row in window_dedup.drop_repeated_windows(frame(spark, texts), busy_anchor=busy_anchor).collect():
         words = (texts[row.doc_id] or "").split()
         assert (row.n_words, row.n_removed) == (len(words), len(want[row.doc_id]))
         assert row.kept_text == " ".join(w for k, w in enumerate(words) if k not in want[row.doc_id])
 
 
-def test_shared_passages_match_brute_force(spark, texts):
+@pytest.mark.parametrize("busy_anchor", [0, 3, 2000])
+def test_shared_passages_match_brute_force(spark, texts, busy_anchor):
     want = removed_by_brute_force(list(enumerate(texts)))
     got = {i: set() for i in want}
-    for row in suffix_dedup.shared_passages(frame(spark, texts)).collect():
+    for row in suffix_dedup.shared_passages(frame(spark, texts), busy_anchor=busy_anchor).collect():
         assert row.earlier_doc_id < row.doc_id and row.end - row.begin >= 50
         got[row.doc_id] |= set(range(row.begin, row.end))
     assert got == want
