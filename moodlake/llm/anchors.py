@@ -1,7 +1,7 @@
 """Which passages of a corpus may be repeated elsewhere, told from content-selected anchors alone.
 
 Operators compare passages with equal anchors in one task. Anchors that occur too
-often for that are left to ``busy_spans``, which aggregates window hashes instead.
+often for that are left to ``busy_spans``, which compares window hashes in two steps.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlake.llm.common import save
@@ -20,7 +20,7 @@ from moodlake.llm.wordtext import WordText, minimisers
 ANCHOR_WORDS = 8
 #: An anchor that occurs more often than this is never gathered in one task.
 BUSY_ANCHOR = 2000
-_ROWS_PER_SALT = 100_000
+_GROUP_ROWS = 2000
 
 
 def text_bytes(value: pa.Scalar) -> bytes:
@@ -66,11 +66,11 @@ def anchors_within(anchors: pa.Scalar, busy_anchor: int, busy: bool = False) ->
 def busy_spans(rows: DataFrame, window_words: int, busy_anchor: int) -> DataFrame:
     """Windows with a busy anchor that a document with a smaller id has too.
 
-    ``rows`` comes from ``with_shared_anchors``. The first document of each
-    window is a minimum, which Spark combines before the shuffle, so a window
-    that a third of all documents share costs one row a task. Finding that
-    minimum again for each occurrence is a join salted by how often the anchor
-    occurs. Returns ``doc_id``, ``row_hash``, ``begin``, ``end`` and ``earlier_doc_id``.
+    ``rows`` comes from ``with_shared_anchors``. Equal windows are first compared
+    in groups of about ``_GROUP_ROWS`` rows, dealt by document; only the earliest
+    document of each group then meets those of the other groups, so a window that
+    a third of all documents share never lands in one task. Returns ``doc_id``,
+    ``row_hash``, ``begin``, ``end`` and ``earlier_doc_id`` (one that has the window too).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +87,7 @@ def busy_spans(rows: DataFrame, window_words: int, busy_anchor: int) -> DataFram
                 # A text that repeats one word has the same window over and over: one row for the run.
                 new = np.flatnonzero(np.concatenate(([True], (window[1:] != window[:-1]) | (np.diff(begin) != 1))))
                 last = np.append(new[1:] - 1, len(begin) - 1)
-                salts = 1 + times[np.searchsorted(known[order], grams[at[begin[new]]])] // _ROWS_PER_SALT
+                salts = 1 + times[np.searchsorted(known[order], grams[at[begin[new]]])] // _GROUP_ROWS
                 yield pa.RecordBatch.from_pydict({
                     "window": window[new].view(np.int64), "doc_id": np.full(len(new), doc_id.as_py()),
                     "row_hash": np.full(len(new), own.as_py()), "begin": begin[new].astype(np.int32),
@@ -95,14 +95,15 @@ def busy_spans(rows: DataFrame, window_words: int, busy_anchor: int) -> DataFram
                     "salts": salts.astype(np.int32)})
 
     busy = rows.where(F.exists("anchors", lambda a: a["n"] > busy_anchor))
-    windows = save(busy.mapInArrow(run, "window long, doc_id long, row_hash long, begin int, end int, salts int"),
-                   "busy-windows")
-    first = (windows.groupBy("window")
-             .agg(F.min("doc_id").alias("earlier_doc_id"), F.max("doc_id").alias("high"), F.max("salts").alias("salts"))
-             .where("earlier_doc_id < high")
-             .select("window", "earlier_doc_id", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")))
-    return (windows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("salts")).cast("int"))
-            .join(first, ["window", "salt"]).where("doc_id > earlier_doc_id")
+    windows = busy.mapInArrow(run, "window long, doc_id long, row_hash long, begin int, end int, salts int")
+    salt = F.pmod(F.xxhash64("doc_id"), F.col("salts"))
+
+    def with_earliest(df: DataFrame, *keys: str | Column) -> DataFrame:
+        return df.withColumn("earlier_doc_id", F.min("doc_id").over(Window.partitionBy(*keys)))
+
+    dealt = with_earliest(windows, "window", salt)
+    left = with_earliest(dealt.where("doc_id = earlier_doc_id"), "window")
+    return (dealt.unionByName(left).where("doc_id > earlier_doc_id")
             .select("doc_id", "row_hash", "begin", "end", "earlier_doc_id"))
 
 

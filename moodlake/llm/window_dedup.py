@@ -103,7 +103,7 @@ def repeated_spans(documents: DataFrame, window_words: int = 50, busy_anchor: in
     """``doc_id``, ``row_hash``, ``begin``, ``end`` of passages that a document with a smaller id has too.
 
     Buckets hold at most ``busy_anchor`` strings; windows of busier anchors are
-    counted by their hashes across tasks.
+    compared by their hashes, dealt over many tasks.
     """
     ship_package(documents.sparkSession)
     rows = with_shared_anchors(documents, window_words)
