@@ -66,13 +66,13 @@ def anchors_within(anchors: pa.Scalar, busy_anchor: int, busy: bool = False) ->
 def busy_spans(rows: DataFrame, window_words: int, busy_anchor: int) -> DataFrame:
     """Windows with a busy anchor that a document with a smaller id has too.
 
-    ``rows`` comes from ``with_shared_anchors``. Equal windows are first compared
-    in groups of about ``_GROUP_ROWS`` rows, dealt by document; only the earliest
-    document of each group then meets those of the other groups, so a window that
-    a third of all documents share never lands in one task. Returns ``doc_id``,
-    ``row_hash``, ``begin``, ``end`` and ``earlier_doc_id`` (one that has the window too).
+    ``rows`` comes from ``with_shared_anchors``. Consecutive windows with equal
+    anchors travel as one run. A run that an earlier document has is repeated as a
+    whole; only the first document of each distinct run has its windows compared one
+    by one. Returns ``doc_id``, ``row_hash``, ``begin``, ``end`` and
+    ``earlier_doc_id`` (one that has the passage too).
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, own, text, anchors in zip(*(batch.column(c) for c in ("doc_id", "row_hash", "text", "anchors"))):
                 words = WordText(text_bytes(text))
@@ -80,31 +80,48 @@ def busy_spans(rows: DataFrame, window_words: int, busy_anchor: int) -> DataFram
                 begin = np.flatnonzero(np.isin(grams[at], anchors_within(anchors, busy_anchor, busy=True)))
                 if not len(begin):
                     continue
+                window, anchor = words.hashes(window_words)[begin], grams[at[begin]]
+                gap = np.diff(begin) != 1
+                # A text that repeats one word has the same window over and over: kept once, with its whole range.
+                new = np.flatnonzero(np.concatenate(([True], gap | (window[1:] != window[:-1]))))
+                end = begin[np.append(new[1:] - 1, len(begin) - 1)] + window_words
+                run = np.flatnonzero(np.concatenate(([True], gap | (anchor[1:] != anchor[:-1])))[new])
                 known = anchors.values.field("anchor").to_numpy().view(np.uint64)
                 order = np.argsort(known)
-                times = anchors.values.field("n").to_numpy()[order]
-                window = words.hashes(window_words)[begin]
-                # A text that repeats one word has the same window over and over: one row for the run.
-                new = np.flatnonzero(np.concatenate(([True], (window[1:] != window[:-1]) | (np.diff(begin) != 1))))
-                last = np.append(new[1:] - 1, len(begin) - 1)
-                salts = 1 + times[np.searchsorted(known[order], grams[at[begin[new]]])] // _GROUP_ROWS
+                times = anchors.values.field("n").to_numpy()[order[np.searchsorted(known[order], anchor[new[run]])]]
+                windows = pa.StructArray.from_arrays(
+                    [pa.array(window[new].view(np.int64)), pa.array(begin[new].astype(np.int32)),
+                     pa.array(end.astype(np.int32))], ["key", "begin", "end"])
                 yield pa.RecordBatch.from_pydict({
-                    "window": window[new].view(np.int64), "doc_id": np.full(len(new), doc_id.as_py()),
-                    "row_hash": np.full(len(new), own.as_py()), "begin": begin[new].astype(np.int32),
-                    "end": (begin[last] + window_words).astype(np.int32),
-                    "salts": salts.astype(np.int32)})
+                    "key": np.add.reduceat(window[new], run).view(np.int64), "doc_id": np.full(len(run), doc_id.as_py()),
+                    "row_hash": np.full(len(run), own.as_py()), "begin": begin[new[run]].astype(np.int32),
+                    "end": end[np.append(run[1:] - 1, len(new) - 1)].astype(np.int32),
+                    "salts": (1 + times // _GROUP_ROWS).astype(np.int32),
+                    "windows": pa.ListArray.from_arrays(pa.array(np.append(run, len(new)).astype(np.int32)), windows)})
 
     busy = rows.where(F.exists("anchors", lambda a: a["n"] > busy_anchor))
-    windows = busy.mapInArrow(run, "window long, doc_id long, row_hash long, begin int, end int, salts int")
-    salt = F.pmod(F.xxhash64("doc_id"), F.col("salts"))
+    found = busy.mapInArrow(runs, "key long, doc_id long, row_hash long, begin int, end int, salts int, "
+                                  "windows array<struct<key: long, begin: int, end: int>>")
+    repeated_runs, first_runs = _repeated_and_first(found)
+    windows = first_runs.select("doc_id", "row_hash", "salts", F.inline("windows"))
+    repeated_windows, _ = _repeated_and_first(windows)
+    columns = ["doc_id", "row_hash", "begin", "end", "earlier_doc_id"]
+    return repeated_runs.select(columns).unionByName(repeated_windows.select(columns))
+
 
-    def with_earliest(df: DataFrame, *keys: str | Column) -> DataFrame:
-        return df.withColumn("earlier_doc_id", F.min("doc_id").over(Window.partitionBy(*keys)))
+def _repeated_and_first(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` a smaller ``doc_id`` has too (``earlier_doc_id``), and the rows of each key's first document.
+
+    Equal keys first meet in groups of about ``_GROUP_ROWS`` rows, dealt by
+    document. Only the first document of a group then meets those of the other
+    groups, so a key that a third of all rows share never lands in one task.
+    """
+    def with_earliest(rows: DataFrame, *keys: str | Column) -> DataFrame:
+        return rows.withColumn("earlier_doc_id", F.min("doc_id").over(Window.partitionBy(*keys)))
 
-    dealt = with_earliest(windows, "window", salt)
-    left = with_earliest(dealt.where("doc_id = earlier_doc_id"), "window")
-    return (dealt.unionByName(left).where("doc_id > earlier_doc_id")
-            .select("doc_id", "row_hash", "begin", "end", "earlier_doc_id"))
+    dealt = with_earliest(df, "key", F.pmod(F.xxhash64("doc_id"), F.col("salts")))
+    firsts = with_earliest(dealt.where("doc_id = earlier_doc_id"), "key")
+    return dealt.unionByName(firsts).where("doc_id > earlier_doc_id"), firsts.where("doc_id = earlier_doc_id")
 
 
 def without_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
