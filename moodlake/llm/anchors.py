@@ -81,23 +81,28 @@ def busy_spans(rows: DataFrame, window_words: int, busy_anchor: int) -> DataFram
                 if not len(begin):
                     continue
                 window, anchor = words.hashes(window_words)[begin], grams[at[begin]]
-                gap = np.diff(begin) != 1
-                # A text that repeats one word has the same window over and over: kept once, with its whole range.
-                new = np.flatnonzero(np.concatenate(([True], gap | (window[1:] != window[:-1]))))
-                end = begin[np.append(new[1:] - 1, len(begin) - 1)] + window_words
-                run = np.flatnonzero(np.concatenate(([True], gap | (anchor[1:] != anchor[:-1])))[new])
+                run = np.flatnonzero(np.concatenate(([True], (np.diff(begin) != 1) | (anchor[1:] != anchor[:-1]))))
+                last = np.append(run[1:], len(begin)) - 1
+                # A text that repeats a word or phrase has the same windows over and over: each once, with its whole range.
+                of = np.repeat(np.arange(len(run)), last - run + 1)
+                by_window = np.lexsort((begin, window, of))
+                w, at_word, r = window[by_window], begin[by_window], of[by_window]
+                new = np.flatnonzero(np.concatenate(
+                    ([True], (r[1:] != r[:-1]) | (w[1:] != w[:-1]) | (np.diff(at_word) > window_words))))
+                end = at_word[np.append(new[1:], len(w)) - 1] + window_words
+                offsets = np.searchsorted(r[new], np.arange(len(run) + 1))
                 known = anchors.values.field("anchor").to_numpy().view(np.uint64)
                 order = np.argsort(known)
-                times = anchors.values.field("n").to_numpy()[order[np.searchsorted(known[order], anchor[new[run]])]]
+                times = anchors.values.field("n").to_numpy()[order[np.searchsorted(known[order], anchor[run])]]
                 windows = pa.StructArray.from_arrays(
-                    [pa.array(window[new].view(np.int64)), pa.array(begin[new].astype(np.int32)),
+                    [pa.array(w[new].view(np.int64)), pa.array(at_word[new].astype(np.int32)),
                      pa.array(end.astype(np.int32))], ["key", "begin", "end"])
                 yield pa.RecordBatch.from_pydict({
-                    "key": np.add.reduceat(window[new], run).view(np.int64), "doc_id": np.full(len(run), doc_id.as_py()),
-                    "row_hash": np.full(len(run), own.as_py()), "begin": begin[new[run]].astype(np.int32),
-                    "end": end[np.append(run[1:] - 1, len(new) - 1)].astype(np.int32),
+                    "key": np.add.reduceat(w[new], offsets[:-1]).view(np.int64), "doc_id": np.full(len(run), doc_id.as_py()),
+                    "row_hash": np.full(len(run), own.as_py()), "begin": begin[run].astype(np.int32),
+                    "end": (begin[last] + window_words).astype(np.int32),
                     "salts": (1 + times // _GROUP_ROWS).astype(np.int32),
-                    "windows": pa.ListArray.from_arrays(pa.array(np.append(run, len(new)).astype(np.int32)), windows)})
+                    "windows": pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), windows)})
 
     busy = rows.where(F.exists("anchors", lambda a: a["n"] > busy_anchor))
     found = busy.mapInArrow(runs, "key long, doc_id long, row_hash long, begin int, end int, salts int, "

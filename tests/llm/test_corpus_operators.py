@@ -34,7 +34,7 @@ def texts():
     passage, other = prose(rng, 70), prose(rng, 52)
     out = [prose(rng, rng.randrange(1, 200)) for _ in range(12)]
     out += [prose(rng, 20) + " " + passage + "\n" + prose(rng, 9), passage, "x " + passage.replace(" ", "\t", 3) + " y",
-            other + " " + passage + " " + other, other, "ha " * 130, "ha " * 90, "", "  \n ", None]
+            other + " " + passage + " " + other, other, "ha " * 130, "ha " * 90, "ho hum " * 70, "well ho hum " + "ho hum " * 90, "", "  \n ", None]
     out += [out[0], out[1] + " end", out[2].replace("river", "RIVER")]
     return out
 
