@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodlake.schemas import FACE_RESPONSE
+from moodlake.schemas import FACE_ELEMENT, FACE_RESPONSE
 
 # JSON white space: space, tab, line feed, carriage return.
 JSON_SPACE = " \t\n\r"
 BYTE_ORDER_MARK = "\ufeff"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def clean_text(value: Column) -> Column:
@@ -18,26 +19,33 @@ def clean_text(value: Column) -> Column:
     return F.btrim(no_bom, F.lit(JSON_SPACE))
 
 
+def _one_value(clean: Column) -> Column:
+    """True when the cleaned text is exactly one valid JSON value."""
+    # The parser stops after the first value; inside an array, anything that follows it is an error or a second element.
+    wrapped = F.concat(F.lit("["), clean, F.lit("]"))
+    return F.coalesce(F.size(F.from_json(wrapped, "array<string>", STRICT_JSON)) == 1, F.lit(False))
+
+
 def array_length(clean: Column) -> Column:
     """Element count when the cleaned text is one JSON array and nothing more, else null."""
-    # The parser stops after the first value; inside one more array, anything that follows it is an error or a second element.
-    alone = F.json_array_length(F.concat(F.lit("["), clean, F.lit("]"))) == 1
-    return F.when(clean.startswith("[") & clean.endswith("]") & alone, F.json_array_length(clean))
+    return F.when(clean.startswith("[") & _one_value(clean), F.json_array_length(clean))
 
 
 def malformed_reason(clean: Column) -> Column:
     """Why a cleaned text is not a JSON array: 'empty', 'invalid_json' or 'not_array'; null if it is one."""
     return (F.when(clean == "", F.lit("empty"))
-            .when(array_length(clean).isNotNull(), F.lit(None).cast("string"))
-            .when(clean.startswith("["), F.lit("invalid_json"))
-            .when(F.try_parse_json(clean).isNull(), F.lit("invalid_json"))
-            .otherwise(F.lit("not_array")))
+            .when(~_one_value(clean), F.lit("invalid_json"))
+            .when(~clean.startswith("["), F.lit("not_array")))
 
 
 def parse_faces(clean: Column) -> Column:
-    """Typed face array of a well-formed response; null for anything else.
+    """Typed face array of a well-formed response, one entry an element; null for anything else.
 
     Fields are matched by name, missing ones are null, and ``capturetime`` is
-    kept as text (an integer keeps its digits).
+    kept as text (an integer keeps its digits). An element that is not an object has no fields.
     """
-    return F.when(array_length(clean).isNotNull(), F.from_json(clean, FACE_RESPONSE))
+    faces = F.from_json(clean, FACE_RESPONSE)
+    # One element of another type makes the parser give up the whole array, so such arrays are parsed element by element.
+    each = F.transform(F.from_json(clean, "array<string>", STRICT_JSON), lambda e: F.from_json(e, FACE_ELEMENT))
+    length = array_length(clean)
+    return F.when(length.isNotNull(), F.when(F.size(faces) == length, faces).otherwise(each))

@@ -93,6 +93,20 @@ def test_malformed_reasons(spark):
                    "invalid_json", "not_array"]
 
 
+def test_each_response_is_parsed_in_full_or_set_aside(spark):
+    from pyspark.sql import functions as F
+    from moodlake.functions.jsontext import malformed_reason, parse_faces
+    # Made-up response texts; the last three are not valid JSON.
+    rows = [('[{"faceId": "a"}, 5, null, {"faceId": "b", "capturetime": 17}]',), ('[{"faceId": "a", "x": 1, "x": 2}]',),
+            ("[5]",), ("[]",), ("[{'faceId': 'a'}]",), ('[{"faceId": "a\nb"}]',), ('[{"faceId": "a", "age": NaN}]',)]
+    df = spark.createDataFrame(rows, "t string")
+    got = df.select(malformed_reason(F.col("t")).alias("reason"), parse_faces(F.col("t")).alias("faces")).collect()
+    assert [r.reason for r in got] == [None] * 4 + ["invalid_json"] * 3
+    ids = [None if r.faces is None else [f and f.faceId for f in r.faces] for r in got]
+    assert ids == [["a", None, None, "b"], ["a"], [None], [], None, None, None]
+    assert got[0].faces[3].capturetime == "17"
+
+
 def test_capture_datetime_units(spark):
     from pyspark.sql import functions as F
     df = spark.createDataFrame([("1700000000999",), ("1700000000",), ("-1",), ("12a",), (None,)], "c string")
