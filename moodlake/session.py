@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodlake.storage import exists, local_path, makedirs, write_bytes
+from moodlake.storage import exists, makedirs, qualified, write_bytes
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -95,7 +95,7 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
                 zf.write(f, os.path.join(name, os.path.relpath(f, package_dir)))
         makedirs(folder)
         write_bytes(target, buffer.getvalue())
-    spark.sparkContext.addPyFile(local_path(target) or target)
+    spark.sparkContext.addPyFile(qualified(target))
     _SHIPPED.add((app, package_dir))
 
 

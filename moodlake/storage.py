@@ -1,73 +1,62 @@
-"""Small file-system helpers that work for local paths and for object-store or HDFS URIs.
+"""Small file-system helpers on the Hadoop file systems Spark itself reads and writes.
 
-Local paths (plain or ``file:``) use ``os``; other URIs go through
-``pyarrow.fs``. Only listing, existence, folder creation and whole-file
-writes are needed by the jobs.
+A path without a scheme lies wherever the session's default file system is,
+so these helpers and Spark's readers always mean the same folder.
 """
 
 from __future__ import annotations
 
-import os
+import re
+import uuid
 
+from pyspark.sql import SparkSession
+
+
+def _resolve(uri: str):
+    """The Hadoop file system and path object that Spark uses for ``uri``."""
+    context = SparkSession.active().sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
-def local_path(uri: str) -> str | None:
-    """The local path of ``uri``, or None when it names remote storage."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return uri
 
+def qualified(uri: str) -> str:
+    """``uri`` with the scheme Spark would give it."""
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", uri):
+        return uri
+    fs, path = _resolve(uri)
+    return fs.makeQualified(path).toString()
 
-def _remote(uri: str):
-    from pyarrow import fs as pafs
-    return pafs.FileSystem.from_uri(uri)
+
+def local_path(uri: str) -> str | None:
+    """The local path of a qualified ``uri``, or None when it names remote storage."""
+    return "/" + uri[len("file:"):].lstrip("/") if uri.startswith("file:") else None
 
 
 def exists(uri: str) -> bool:
-    local = local_path(uri)
-    if local is not None:
-        return os.path.exists(local)
-    from pyarrow import fs as pafs
-    filesystem, path = _remote(uri)
-    return filesystem.get_file_info(path).type != pafs.FileType.NotFound
+    fs, path = _resolve(uri)
+    return fs.exists(path)
 
 
 def list_names(uri: str) -> list[str]:
     """Names directly inside folder ``uri`` (empty when it does not exist)."""
-    local = local_path(uri)
-    if local is not None:
-        return os.listdir(local) if os.path.isdir(local) else []
-    from pyarrow import fs as pafs
-    filesystem, path = _remote(uri)
-    if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
-        return []
-    return [info.base_name for info in filesystem.get_file_info(pafs.FileSelector(path))]
+    fs, path = _resolve(uri)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
 
 
 def makedirs(uri: str) -> None:
-    local = local_path(uri)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-    else:
-        filesystem, path = _remote(uri)
-        filesystem.create_dir(path, recursive=True)
+    fs, path = _resolve(uri)
+    fs.mkdirs(path)
 
 
 def write_bytes(uri: str, data: bytes) -> None:
-    """Write a whole file; on a local filesystem through a temporary name and a rename."""
-    local = local_path(uri)
-    if local is not None:
-        tmp = f"{local}.{os.getpid()}.tmp"
-        with open(tmp, "wb") as fh:
-            fh.write(data)
-        os.replace(tmp, local)
-    else:
-        filesystem, path = _remote(uri)
-        with filesystem.open_output_stream(path) as out:
-            out.write(data)
+    """Write a whole file through a temporary name and a rename."""
+    fs, path = _resolve(uri)
+    _, temporary = _resolve(f"{uri}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(temporary)
+    out.write(data)
+    out.close()
+    if not fs.rename(temporary, path) and not fs.exists(path):
+        raise OSError(f"could not write {uri}")
 
 
 def has_data_files(uri: str) -> bool:
