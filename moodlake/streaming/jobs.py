@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -177,17 +179,23 @@ def latest_windows(spark: SparkSession, table_path: str) -> DataFrame:
 def compact_windows(spark: SparkSession, table_path: str) -> None:
     """Rewrite the window table with only the newest version of each window (run while its stream is stopped).
 
-    The compacted rows keep the highest batch id seen, so later micro-batches
-    still supersede them; the rewrite replaces the whole table.
+    The compacted rows get batch id -1, which no micro-batch has: later
+    batches supersede them, and a replayed batch cannot overwrite them.
     """
-    log = spark.read.parquet(table_path)
-    newest = log.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return
-    current = materialize(latest_windows(spark, table_path).withColumn("batch_id", F.lit(newest)))
+    current = materialize(latest_windows(spark, table_path).withColumn("batch_id", F.lit(-1)))
     current.write.mode("overwrite").partitionBy("batch_id").parquet(table_path)
 
 
+def _day_runs(days: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """First and last time of each run of consecutive days, from (day, first time, last time) of each day."""
+    runs: list[tuple[int, int, int]] = []
+    for day, first, last in sorted(days):
+        if runs and day == runs[-1][0] + 1:
+            first = runs.pop()[1]
+        runs.append((day, first, last))
+    return [(first, last) for _, first, last in runs]
+
+
 def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: str, checkpoint: str,
                          gap_seconds: int = 300, dedup_watermark: str | None = None) -> None:
     """Keep activity sessions current as face rows arrive, late rows included.
@@ -195,10 +203,12 @@ def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: s
     New faceIds (deduplicated across batches by streaming state) are counted
     per capture second and appended to a per-second table partitioned by day
     (each batch under its batch id, so a replay rewrites its own counts).
-    Only sessions within ``gap_seconds`` of the batch's capture seconds can
-    change; they are widened to whole sessions, recomputed from the
-    per-second counts of that span, and the sessions table (partitioned by
-    the UTC day of the session start) is rewritten for the affected days only.
+    Each run of consecutive days in a batch is a span of its own, so a camera
+    whose clock is stuck in the past does not touch the time between. Only
+    sessions within ``gap_seconds`` of a span can change; spans are widened to
+    whole sessions, recomputed from their per-second counts, and the sessions
+    table (partitioned by the UTC day of the session start) is rewritten for
+    the affected days only. Read it with :func:`read_sessions`.
     """
     gap_us = gap_seconds * 1_000_000
     day_us = 86_400_000_000
@@ -215,33 +225,36 @@ def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: s
         counts = (with_mood(batch.select("snapshot_timestamp", *mood_leaves())).groupBy("snapshot_timestamp")
                   .agg(F.count(F.lit(1)).alias("faces"), F.count_if("happy").alias("happy"))
                   .withColumn("day", utc_date(F.col("snapshot_timestamp"))))
-        span_seen = Observation(f"span_{batch_id}")
-        observed = counts.observe(span_seen, F.min(F.unix_micros("snapshot_timestamp")).alias("lo"),
-                                  F.max(F.unix_micros("snapshot_timestamp")).alias("hi"))
-        overwrite_partitions(observed.withColumn("batch_id", F.lit(batch_id)), captures_path, ["day", "batch_id"])
-        lo, hi = span_seen.get.get("lo"), span_seen.get.get("hi")
-        if lo is None:
+        counts = materialize(counts)
+        t = F.unix_micros("snapshot_timestamp")
+        spans = _day_runs(counts.groupBy(F.unix_date("day")).agg(F.min(t), F.max(t)).collect())
+        if not spans:
             return
-        start, end = lo, hi
-        old = spark.read.parquet(sessions_path) if has_data_files(sessions_path) else None
+        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), captures_path, ["day", "batch_id"])
+        old = spark.read.parquet(sessions_path).where("captures > 0") if has_data_files(sessions_path) else None
+        start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
         if old is not None:
-            s_us, e_us = F.unix_micros("session_start"), F.unix_micros("session_end")
-            near = old.where((e_us >= lo - gap_us) & (s_us <= hi + gap_us)).select(F.min(s_us), F.max(e_us)).first()
-            if near[0] is not None:
-                start, end = min(start, near[0]), max(end, near[1])
-        t = F.unix_micros("snapshot_timestamp")
-        span = (spark.read.parquet(captures_path)
-                .where(F.col("day").between(F.date_from_unix_date(F.lit(start // day_us)),
-                                            F.date_from_unix_date(F.lit(end // day_us))))
-                .where(t.between(start, end))
-                .groupBy("snapshot_timestamp").agg(F.sum("faces").alias("faces"), F.sum("happy").alias("happy")))
-        fresh = sessions_from_captures(span, gap_seconds).withColumn(
-            "start_day", utc_date(F.col("session_start")))
+            near = [(end >= lo - gap_us) & (start <= hi + gap_us) for lo, hi in spans]
+            reach = old.where(reduce(or_, near)).agg(*[f for n in near for f in (F.min(F.when(n, start)), F.max(F.when(n, end)))])
+            edges = reach.first()
+            spans = [(lo, hi) if edges[2 * i] is None else (min(lo, edges[2 * i]), max(hi, edges[2 * i + 1]))
+                     for i, (lo, hi) in enumerate(spans)]
+
+        def in_days(day):
+            return reduce(or_, [day.between(lo // day_us, hi // day_us) for lo, hi in spans])
+
+        def in_spans(time):
+            return reduce(or_, [time.between(lo, hi) for lo, hi in spans])
+
+        touched = (spark.read.parquet(captures_path).where(in_days(F.unix_date("day")) & in_spans(t))
+                   .groupBy("snapshot_timestamp").agg(F.sum("faces").alias("faces"), F.sum("happy").alias("happy")))
+        fresh = sessions_from_captures(touched, gap_seconds).withColumn("start_day", utc_date(F.col("session_start")))
         if old is not None:
-            first_day, last_day = start // day_us, end // day_us
-            kept = old.where(F.unix_date("start_day").between(first_day, last_day)
-                             & ~F.unix_micros("session_start").between(start, end))
-            fresh = materialize(fresh.unionByName(kept.select(*fresh.columns)))
+            days = old.where(in_days(F.unix_date("start_day")))
+            # A day whose only session joined one of the day before gets a row without captures, which replaces it.
+            replaced = days.where(in_spans(start)).select("start_day", F.lit(0).cast("long").alias("captures")).distinct()
+            fresh = materialize(fresh.unionByName(days.where(~in_spans(start)))
+                                .unionByName(replaced, allowMissingColumns=True))
         overwrite_partitions(fresh, sessions_path, ["start_day"])
 
     run_to_completion(faces, checkpoint, foreach_batch=write)
@@ -249,7 +262,7 @@ def mood_sessions_stream(nested: DataFrame, captures_path: str, sessions_path: s
 
 def read_sessions(spark: SparkSession, sessions_path: str) -> DataFrame:
     """Current sessions written by :func:`mood_sessions_stream`."""
-    return spark.read.parquet(sessions_path).drop("start_day")
+    return spark.read.parquet(sessions_path).where("captures > 0").drop("start_day")
 
 
 # --------------------------------------------------------------------------- bronze, labels, stories

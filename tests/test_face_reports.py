@@ -51,3 +51,24 @@ def test_sessions_stream_late_rows_rejoin(spark, tmp_path):
     faces.write.parquet(f"{landing}/c")
     mood_sessions_stream(src(), *args)
     check_against_sql(read_sessions(spark, args[1]), fr.MOOD_SESSIONS_SQL, d)
+
+
+def test_sessions_stream_absorbs_the_only_session_of_a_day(spark, tmp_path):
+    import datetime as dt
+    from moodlake.plans.face_reports import mood_sessions_report
+    from moodlake.schemas import NESTED_FACES
+    from moodlake.streaming.jobs import mood_sessions_stream, read_sessions
+    landing = str(tmp_path / "landing")
+    # Made-up captures: one after midnight, then a late one before it and one of a camera with a stuck clock.
+    midnight = dt.datetime(2026, 3, 3)
+    batches = [[midnight + dt.timedelta(seconds=60)], [midnight - dt.timedelta(seconds=60), dt.datetime(2020, 1, 1)],
+               [midnight + dt.timedelta(days=4), dt.datetime(2020, 1, 1)]]
+    args = (str(tmp_path / "caps"), str(tmp_path / "sessions"), str(tmp_path / "ck"))
+    for n, times in enumerate(batches):
+        rows = [(f"face-{n}-{i}", None, None, t, t) for i, t in enumerate(times)]
+        spark.createDataFrame(rows, NESTED_FACES).write.parquet(f"{landing}/{n}")
+        faces = spark.read.schema(NESTED_FACES).option("recursiveFileLookup", "true").parquet(landing)
+        mood_sessions_stream(spark.readStream.schema(NESTED_FACES).option("recursiveFileLookup", "true").parquet(landing), *args)
+        expected = mood_sessions_report(faces)
+        assert sorted(read_sessions(spark, args[1]).select(expected.columns).collect()) == sorted(expected.collect())
+    assert read_sessions(spark, args[1]).count() == 3

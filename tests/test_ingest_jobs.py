@@ -189,6 +189,10 @@ def test_window_compaction_keeps_current_counts(spark, tmp_path):
     compact_windows(spark, win)
     assert sorted(map(tuple, ij.latest_windows(spark, win).collect())) == before
     assert spark.read.parquet(win).count() == len(before) <= rows_before
+    # A batch replayed after the compaction leaves the other windows in place.
+    _forget_last_commit(ck)
+    mood_windows_stream(src(), win, ck)
+    assert sorted(map(tuple, ij.latest_windows(spark, win).collect())) == before
     check_against_sql(ij.latest_windows(spark, win), ij.MOOD_TUMBLING_WINDOWS_SQL, d)
 
 
