@@ -14,6 +14,10 @@ from pyspark.sql import SparkSession
 from moodlake.enrich.policy import call_model
 from moodlake.session import ship_package
 
+# Attributes asked of the face service: those of the flat face tables, and all that board cameras store.
+FACE_ATTRIBUTES = ("age", "gender", "smile", "facialHair", "glasses", "emotion")
+ALL_FACE_ATTRIBUTES = FACE_ATTRIBUTES + ("headPose", "hair", "makeup", "occlusion", "blur", "exposure", "noise")
+
 # Chat settings of the storyteller model.
 STORY_SETTINGS = {"temperature": 0.7, "max_tokens": 800, "top_p": 0.95,
                   "frequency_penalty": 0, "presence_penalty": 0, "stop": None}
@@ -62,12 +66,12 @@ def generate_story(messages: Column, backend: Callable[[], Callable], settings:
 
 
 def detect_faces(df: DataFrame, image: str, backend: Callable[[], Callable],
-                 attributes: tuple[str, ...] = ("age", "gender", "smile", "facialHair", "glasses", "emotion"),
+                 attributes: tuple[str, ...] = FACE_ATTRIBUTES,
                  response_col: str = "response", time_col: str = "api_response_timestamp") -> DataFrame:
     """Send each image to a face-analysis model; adds the raw JSON response and its time.
 
-    ``backend()`` returns ``client(image: bytes, attributes) -> str`` (the
-    service's JSON text). The response time is read after each call and
+    ``backend()`` returns ``client(image, attributes) -> str`` (the service's
+    JSON text); ``image`` is bytes, or text if the column holds web addresses. The response time is read after each call and
     rounded to the second. One client per partition, Arrow batches in and out.
     """
     import time as _time
@@ -85,7 +89,7 @@ def detect_faces(df: DataFrame, image: str, backend: Callable[[], Callable],
                     responses.append(None)
                     times.append(None)
                     continue
-                responses.append(call_model(client, bytes(img), attributes))
+                responses.append(call_model(client, img if isinstance(img, str) else bytes(img), attributes))
                 times.append(pd.Timestamp(round(_time.time()), unit="s", tz="UTC"))
             pdf = pdf.copy()
             pdf[response_col] = responses

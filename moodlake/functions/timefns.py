@@ -42,6 +42,11 @@ def epoch_millis_to_timestamp(epoch_ms: Column) -> Column:
                   F.timestamp_millis(epoch_ms))
 
 
+def any_epoch_to_timestamp(epoch: Column) -> Column:
+    """Epoch seconds, or milliseconds from 10^11 on, as a timestamp."""
+    return F.when(epoch >= F.lit(10 ** 11), epoch_millis_to_timestamp(epoch)).otherwise(epoch_seconds_to_timestamp(epoch))
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole epoch seconds of a timestamp (floor)."""
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("long")

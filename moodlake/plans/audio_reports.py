@@ -356,3 +356,17 @@ def transcript_coverage_report(transcripts: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("files"), F.count("transcription").alias("transcribed"),
                  F.count_if((F.col("n") > 0) & F.col("transcription").isNull()).alias("rejected"),
                  F.count_if(F.col("n") == 0).alias("empty")))
+
+
+def hour_transcripts_report(transcripts: DataFrame) -> DataFrame:
+    """One running text per station and folder hour of the transcript table, segments in order of their file names.
+
+    Empty segments and segments without a transcript add no text but are listed.
+    """
+    f = audio_folder(F.col("source_file"))
+    rows = transcripts.select(f["station"].alias("station"), f["folder_hour"].alias("folder_hour"),
+                              F.struct(f["file_name"].alias("name"), "transcription").alias("s")).where(f["ok"])
+    hours = rows.groupBy("station", "folder_hour").agg(F.sort_array(F.collect_list("s")).alias("s"))
+    texts = F.filter("s.transcription", lambda t: t != "")
+    return hours.select("station", "folder_hour", F.col("s.name").alias("file_names"),
+                        F.when(F.size(texts) > 0, F.array_join(texts, " ")).alias("transcript"))

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["frame_uploads", "archived_frames", "face_detections", "face_json_uploads", "audio_files"]
+TABLES = ["frame_uploads", "archived_frames", "face_detections", "face_json_uploads", "audio_files",
+          "capture_objects"]
 
 
 def data_dir(name: str) -> str:

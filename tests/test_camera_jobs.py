@@ -5,7 +5,9 @@ import duckdb
 from pyspark.sql import functions as F
 from support import data_dir
 
-from moodlake.plans.camera_jobs import face_boxes_per_frame, face_polling_ingest_stream, frame_landing_job
+from moodlake.functions.paths import name_epoch
+from moodlake.plans.camera_jobs import (face_boxes_per_frame, face_polling_ingest_stream, frame_landing_job,
+                                        grey_landing_job)
 from moodlake.schemas import BINARY_FILE
 from moodlake.sources.tables import stream_table
 
@@ -29,7 +31,7 @@ class FacePerByte:
                 return "[]"
             return json.dumps([{"faceId": f"id-{len(image)}", "faceRectangle": {"top": 1, "left": 2, "width": 3,
                                                                                 "height": 4},
-                                "faceAttributes": {"age": 20.0, "emotion": {"happiness": 0.5, "sadness": 0.2}}}])
+                                "faceAttributes": {"age": 20.0, "headPose": {"yaw": 1.5}, "emotion": {"happiness": 0.5, "sadness": 0.2}}}])
         return client
 
 
@@ -61,7 +63,8 @@ def test_frame_landing_writes_stamped_json_and_winning_image(spark, tmp_path):
         epoch = name.split("/")[1].split(".")[0]
         with open(os.path.join(target, name), encoding="utf-8") as fh:
             faces = json.load(fh)
-        assert faces and all(f["capturetime"] == epoch for f in faces)
+        assert faces and all(f["capturetime"] == int(epoch) for f in faces)
+        assert all(f["faceAttributes"]["headPose"] == {"yaw": 1.5} for f in faces)
         with open(os.path.join(target, f"picam_jpg/{epoch}.jpg"), "rb") as fh:
             image = fh.read()
         assert image == winners[epoch][1] and len(image) % 2 == 0
@@ -70,9 +73,28 @@ def test_frame_landing_writes_stamped_json_and_winning_image(spark, tmp_path):
 def test_polling_ingest_skips_names_without_epoch(spark, tmp_path):
     d = data_dir("sf0.01")
     out = str(tmp_path / "faces")
+    bad = str(tmp_path / "quarantine")
     face_polling_ingest_stream(stream_table(spark, d, "frame_uploads", BINARY_FILE), FacePerByte(), out,
-                               str(tmp_path / "ck"))
-    faces = spark.read.parquet(out)
+                               str(tmp_path / "ck"), bad)
+    faces = spark.read.parquet(out).drop("batch_id")
+    assert spark.read.parquet(bad).where(name_epoch(F.col("path")).isNull() & F.col("content").isNotNull()).count() > 0
     assert faces.count() > 0 and faces.where(F.col("snapshot_timestamp").isNull()).count() == 0
     assert set(faces.columns) == {"faceId", "faceRectangle", "faceAttributes", "snapshot_timestamp",
                                   "api_response_timestamp"}
+
+
+class Framed:
+    """Test double for an image encoder: the pixels between two marks."""
+
+    def __call__(self):
+        return lambda grey: b"<" + grey + b">"
+
+
+def test_grey_landing_stores_grey_images_of_frames_with_faces(spark, tmp_path):
+    uploads = spark.read.parquet(f"{data_dir('sf0.001')}/frame_uploads.parquet")
+    grey_landing_job(uploads, TwoBoxes(), Framed(), str(tmp_path / "objects"), str(tmp_path / "report"))
+    report = spark.read.parquet(str(tmp_path / "report")).collect()
+    assert report and all(r.faces == 2 for r in report)
+    for r in report:
+        data = (tmp_path / "objects" / r.object_name).read_bytes()
+        assert data[:1] == b"<" and data[-1:] == b">" and data[1] % 2 == 0

@@ -66,7 +66,9 @@ def test_polling_ingest_removes_sources_after_commit(spark, tmp_path):
     _land(landing, [(f"{1772400000 + i}", b"x" * (10 + i)) for i in range(4)] + [("notes.txt", b"abc")])
     out = str(tmp_path / "faces")
     face_polling_ingest_from_folder(spark, landing, OneFacePerFrame(), out, str(tmp_path / "ck"),
-                                    remove_sources=True, max_files_per_trigger=1)
+                                    str(tmp_path / "quarantine"), remove_sources=True, max_files_per_trigger=1)
     faces = spark.read.parquet(out)
     assert sorted(r.faceId for r in faces.collect()) == ["10", "11", "12", "13"]
     assert len(os.listdir(landing)) <= 1
+    # The file that cannot be dated is removed too, so its bytes are kept aside.
+    assert [bytes(r.content) for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == [b"abc"]
