@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,8 @@ RULES = {
 }
 #: A licence that is also found wherever the key is found.
 CONTAINED = {"BSD-3-Clause": "BSD-2-Clause"}
+#: Where texts are cut, and known sentences with them.
+SENTENCE_END = r"(?<=[.:;])\s+|\n\s*\n"
 
 
 def _normal(sentence: Column) -> Column:
@@ -75,17 +79,39 @@ def _normal(sentence: Column) -> Column:
 
 
 def _sentences(text: Column) -> Column:
-    """Sentences with their place: as they run over line ends, and each line of those that do."""
-    ended = F.split(text, r"(?<=[.:;])\s+|\n\s*\n")
+    """Pieces with their place: as they run over line ends, and each line of those that do.
+
+    ``first`` and ``last`` tell whether a line begins and ends its piece.
+    """
+    ended = F.split(text, SENTENCE_END)
+
+    def view(i: Column, j: Column, first: Column, last: Column, piece: Column) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"), first.alias("first"), last.alias("last"), piece.alias("text"))
 
     def views(sentence: Column, i: Column) -> Column:
-        lines = F.transform(F.split(sentence, "\n"), lambda line, j: F.struct(i.alias("i"), j.alias("j"), line.alias("text")))
-        whole = F.array(F.struct(i.alias("i"), F.lit(0).alias("j"), sentence.alias("text")))
+        lines = let(F.split(sentence, "\n"), lambda own: F.transform(own, lambda line, j: view(i, j, j == 0, j == F.size(own) - 1, line)))
+        whole = F.array(view(i, F.lit(0), F.lit(True), F.lit(True), sentence))
         return F.when(sentence.contains("\n"), F.concat(whole, lines)).otherwise(whole)
 
     return F.flatten(F.transform(ended, views))
 
 
+def known_pieces() -> list[tuple[str, str, int, int, int]]:
+    """``(text, sentence, form, part, parts)`` for every known sentence, uncut and as texts are cut.
+
+    A sentence whose pieces are all known sentences themselves is found as those.
+    """
+    known = {text for texts in SENTENCES.values() for text in texts}
+    forms = []
+    for name, texts in SENTENCES.items():
+        for text in texts:
+            forms.append((name, [text]))
+            pieces = re.split(SENTENCE_END, text)
+            if not known.issuperset(pieces):
+                forms.append((name, pieces))
+    return [(piece, name, form, part, len(pieces)) for form, (name, pieces) in enumerate(forms) for part, piece in enumerate(pieces)]
+
+
 def find_licenses(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``row_hash`` (of the text), ``license`` and ``sentences`` (identifiers in order) of every licence found.
 
@@ -94,12 +120,18 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     rows are reported once. Other columns are ignored.
     """
     spark = documents.sparkSession
-    known = spark.createDataFrame([(s, i) for i, texts in SENTENCES.items() for s in texts], "text string, sentence string")
-    known = known.select(F.xxhash64(_normal(F.col("text"))).alias("hash"), "sentence").distinct()
-    found = (documents.select("doc_id", F.xxhash64("text").alias("row_hash"), F.explode(_sentences(F.col("text"))).alias("s"))
-             .select("doc_id", "row_hash", "s.i", "s.j", F.xxhash64(_normal(F.col("s.text"))).alias("hash"))
-             .join(F.broadcast(known), "hash")  # a fixed table of a few dozen rows
-             .groupBy("doc_id", "row_hash").agg(F.sort_array(F.collect_set(F.struct("i", "j", "sentence"))).alias("found")))
+    known = spark.createDataFrame(known_pieces(), "text string, sentence string, form int, part int, parts int")
+    known = known.select(F.xxhash64(_normal(F.col("text"))).alias("hash"), "sentence", "form", "part", "parts")
+    pieces = (documents.select("doc_id", F.xxhash64("text").alias("row_hash"), F.explode(_sentences(F.col("text"))).alias("s"))
+              .select("doc_id", "row_hash", "s.i", "s.j", "s.first", "s.last", F.xxhash64(_normal(F.col("s.text"))).alias("hash"))
+              .join(F.broadcast(known), "hash")  # a fixed table of a few dozen rows
+              .where("(part = 0 or first) and (part = parts - 1 or last)"))
+    # A sentence of several pieces is there if all of them follow each other.
+    whole = (pieces.groupBy("doc_id", "row_hash", "sentence", "form", "parts", (F.col("i") - F.col("part")).alias("i"),
+                            F.when(F.col("parts") == 1, F.col("j")).alias("line"))
+             .agg(F.collect_set("part").alias("there"), F.max(F.when(F.col("part") == 0, F.col("j"))).alias("j"))
+             .where(F.size("there") == F.col("parts")))
+    found = whole.groupBy("doc_id", "row_hash").agg(F.sort_array(F.collect_set(F.struct("i", "j", "sentence"))).alias("found"))
     found = found.withColumn("sentences", F.col("found.sentence"))
     line = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     rules = [F.when(F.greatest(*[line.rlike(" " + " (.* )?".join(r) + " ") for r in ways], F.lit(False)), F.lit(name))

@@ -212,6 +212,25 @@ def test_licences_need_their_sentences_in_order(spark):
     assert got == {(0, "MIT"), (1, "BSD-3-Clause"), (2, "BSD-2-Clause")}
 
 
+def test_every_known_sentence_and_rule_is_found(spark):
+    sentences = [(name, text) for name, texts in license_rules.SENTENCES.items() for text in texts]
+    ways = [(name, way) for name, rule in license_rules.RULES.items() for way in rule]
+    filler = "A first line.\n\n{}\n\nAnd a last one."
+    # Each sentence stands between the sentences of a licence, since only texts with a licence are reported.
+    isc = license_rules.SENTENCES["isc-grant"][0]
+    texts = [filler.format(f"{isc}\n\n{text}") for _, text in sentences]
+    texts += [filler.format("\n".join(license_rules.SENTENCES[k][0] for k in way)) for _, way in ways]
+    texts += [filler.format("// SPDX-License-Identifier: MIT\n// code"), "SPDX-License-Identifier: none. MIT", "Use SPDX-License-Identifier:MIT",
+              "SPDX-License-Identifier:MIT", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"]
+    rows = license_rules.find_licenses(frame(spark, texts)).collect()
+    found = {r.doc_id: r.sentences for r in rows}
+    assert [name for i, (name, _) in enumerate(sentences) if name not in found[i]] == []
+    licenses = {(r.doc_id, r.license) for r in rows}
+    assert [way for i, (name, way) in enumerate(ways, len(sentences)) if (i, name) not in licenses] == []
+    more = len(sentences) + len(ways)
+    assert {(i - more, name) for i, name in licenses if i >= more} == {(0, "MIT"), (3, "MIT"), (4, "MPL-2.0")}
+
+
 PAGES = "page_id long, url string, html string"
 
 
