@@ -10,10 +10,11 @@ from moodlake.llm.common import let, read_documents, words_of
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Jensen-Shannon distances (0 to 1) from the nearest language reference beyond which a text is rejected.
-MAX_CHARACTER_DISTANCE = 0.235
+MAX_CHARACTER_DISTANCE = 0.20
 MAX_COMMON_WORD_DISTANCE = 0.28
-#: Texts with fewer words than this are too short for a word histogram.
+#: Texts with fewer words than this are too short for a word histogram, and one number or name moves their character shares.
 MIN_WORDS_FOR_HISTOGRAM = 100
+MAX_CHARACTER_DISTANCE_SHORT = 0.235
 
 #: Share of each character class among the characters of words, in edited prose.
 CHARACTER_CLASSES = [r"\p{Ll}", r"\p{Lu}", r"\p{N}", r"[.,;:'\"!?()\-]"]  # the rest is the last class
@@ -95,7 +96,8 @@ def _judged(text: Column) -> Column:
 
     def judge(m: Column) -> Column:
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
-        near = ((m["character_distance"] <= MAX_CHARACTER_DISTANCE)
+        limit = F.when(m["n_words"] < MIN_WORDS_FOR_HISTOGRAM, MAX_CHARACTER_DISTANCE_SHORT).otherwise(MAX_CHARACTER_DISTANCE)
+        near = ((m["character_distance"] <= limit)
                 & (F.coalesce(m["common_word_distance"], F.lit(0.0)) <= MAX_COMMON_WORD_DISTANCE))
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         return F.struct(*[m[c].alias(c) for c in names], failed.alias("base_failed"), (~failed & near).alias("kept"),
@@ -113,8 +115,8 @@ def measure(documents: DataFrame) -> DataFrame:
     an earlier line); ``n_repeat_words`` (words in three-word windows found
     twice or more). ``base_failed`` marks texts under 50 words or more than half
     repeated. Of the others, ``kept`` are those whose character classes and, if
-    long enough, common words are near to a language reference. Null and empty
-    texts have no words and fail. Every row is judged by itself, so repeated
+    long enough, common words are near to a language reference; the limit for
+    characters is looser for texts under 100 words. Null and empty texts have no words and fail. Every row is judged by itself, so repeated
     rows get equal results.
     """
     return documents.select(F.struct(*documents.columns).alias("row"), _judged(F.col("text")).alias("m")).select("row", "m.*")

@@ -141,6 +141,16 @@ def test_quality_keeps_prose_and_rejects_shouting_and_symbols(spark):
     assert [r.doc_id for r in quality_rules.keep_good_documents(frame(spark, texts)).collect()] == [0]
 
 
+def test_quality_rejects_long_word_lists_but_keeps_short_texts_with_a_number(spark):
+    good = ("The harbour was quiet in the morning, and most of the boats were out. It is said that the old lamp on the "
+            "north wall was lit for the first time in the winter of that year, when a storm had taken the bridge. ")
+    texts = [good + " | ".join(prose(random.Random(12), 40).split()),
+             good + "Nobody in the town can tell who paid for it, but 604423747405323158126044 is cut in the stone below."]
+    listed, number = quality_rules.measure(frame(spark, texts)).orderBy("row.doc_id").collect()
+    assert listed.n_words >= 100 > number.n_words and min(listed.character_distance, number.character_distance) > 0.2
+    assert not listed.base_failed and (listed.kept, number.kept) == (False, True)
+
+
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(4)
     pool = [prose(rng, 4) for _ in range(9)] + ["", " "]
