@@ -20,6 +20,10 @@ DAMPING = 0.85
 ROUNDS = 12
 #: A host is blocked if its distrust is over this share of its trust and distrust together.
 MAX_DISTRUST = 0.5
+#: Hosts named so are other doors to the site of their parent. Other subdomains may belong to someone else.
+SAME_SITE = r"^(?:www[0-9]*|m)\.([^.]+\..+)$"
+#: Endings under which countries register names, such as co.uk: no site of their own.
+REGISTRY = r"^(?:ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}$"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -44,15 +48,17 @@ def _rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
 def host_links(pages: DataFrame) -> DataFrame:
     """Links between hosts, ``a`` to ``b`` with the number of pages ``n``.
 
-    Taken from absolute links in the html. A host also links to the domain it
-    belongs to and back, so that one site's hosts share their standing.
+    Taken from the links in the html that name a host, with or without a scheme.
+    The www and m hosts of a site also link to it and back, so that they share
+    their standing; other subdomains do not, since unrelated sites can have the
+    same provider or registry above them.
     """
-    links = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"(?i)\b(?:href|src)\s*=\s*[\"']?(https?://[^\"'\s>]+)"), F.lit(1))
+    links = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(r"(?i)\b(?:href|src)\s*=\s*[\"']?(?:https?:)?(//[^\"'\s>]+)"), F.lit(1))
     hosts = pages.select(host_of(F.col("url")).alias("a"), links.alias("links"))
-    outward = hosts.select("a", F.explode(F.array_distinct(F.transform("links", host_of))).alias("b"))
-    domain = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
+    outward = hosts.select("a", F.explode(F.array_distinct(F.transform("links", lambda link: host_of(F.concat(F.lit("http:"), link))))).alias("b"))
+    site = F.regexp_extract("host", SAME_SITE, 1)
     own = (outward.select(F.col("a").alias("host")).union(outward.select("b")).union(hosts.select("a")).distinct()
-           .select(F.col("host").alias("a"), domain.alias("b")).where("b <> ''"))
+           .select(F.col("host").alias("a"), site.alias("b")).where((F.col("b") != "") & ~F.col("b").rlike(REGISTRY)))
     links = outward.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
     sites = own.unionByName(own.select(F.col("b").alias("a"), F.col("a").alias("b"))).withColumn("n", F.lit(1).cast("long"))
     return (links.unionByName(sites).where("a <> b and a <> '' and b <> ''").groupBy("a", "b").agg(F.sum("n").alias("n")))

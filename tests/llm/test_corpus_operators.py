@@ -259,6 +259,16 @@ def test_url_rules_and_spread_of_trust(spark):
         11: ("good.com", "", None, "allow")}
 
 
+def test_trust_spreads_over_links_and_within_a_site_only(spark):
+    bad, plain = '<a href="http://shop.net/x">', '<img src="//shop.net/x.png">'
+    pages = [("http://shop.net/fr/a", ""), ("http://one.blogs.org/", bad), ("http://two.blogs.org/", ""), ("http://one.co.uk/", bad),
+             ("http://two.co.uk/", ""), ("http://www.co.uk/", bad), ("http://m.co.uk/", ""), ("http://news.org/", plain),
+             ("http://www.site.org/", bad), ("http://m.site.org/", ""), ("http://site.org/", "")]
+    rows = host_trust.judge_urls(spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], PAGES)).collect()
+    assert {r.host for r in rows if r.verdict == "block"} == {
+        "shop.net", "one.blogs.org", "one.co.uk", "www.co.uk", "news.org", "www.site.org", "m.site.org", "site.org"}
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(8)
     texts, labels = [], []
