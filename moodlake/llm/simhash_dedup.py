@@ -167,12 +167,13 @@ def _links(max_distance: int):
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``doc_id``, ``row_hash``, ``fp`` and ``component_id`` of every row of ``documents``.
+    """``doc_id``, ``row_hash``, ``fp``, ``component_id`` and ``root`` of every row of ``documents``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over fingerprints that
     differ in at most ``max_distance`` bits. Null and empty texts have
     fingerprint 0 and link like any other; a row without ``doc_id`` takes part
-    but never names its group (the id is null if no member has one). Equal
+    but never names its group (the id is null if no member has one). Groups that
+    share a ``doc_id`` can share that name; ``root`` differs for every group. Equal
     fingerprints are collapsed before any comparison, and a bucket returns one
     link per fingerprint, so a large group of copies costs no more than its rows.
     """
@@ -201,19 +202,17 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     member = fps.join(roots, fps.q == roots.node, "left").select(
         "fp", "first_doc", F.coalesce("root", "q").alias("root"))
     names = member.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    return rows.join(member.join(names, "root").select("fp", "component_id"), "fp")
+    return rows.join(member.join(names, "root").select("fp", "component_id", "root"), "fp")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``documents`` with one row of each near-duplicate group: the one with the smallest ``doc_id``.
+    """``documents`` with exactly one row of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Ties and repeated rows leave one row. Rows without ``doc_id`` go if their group has a
-    document with one; otherwise one row of each fingerprint stays.
+    Rows without ``doc_id`` come last, and the hash of the text decides between equal ones.
     """
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    unnamed = F.when(F.col("doc_id").isNull(), F.col("fp"))
-    winners = (groups.where("doc_id <=> component_id").groupBy("doc_id", unnamed.alias("unnamed"))
-               .agg(F.min("row_hash").alias("row_hash")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")).alias("first")
+    winners = groups.groupBy("root").agg(first).select("first.doc_id", "first.row_hash")
     rows = documents.select(F.struct(*documents.columns).alias("row"), F.col("doc_id").cast("long").alias("id"),
                             F.xxhash64("text").alias("hash"))
     kept = rows.join(winners, rows.id.eqNullSafe(winners.doc_id) & (rows.hash == winners.row_hash), "left_semi")

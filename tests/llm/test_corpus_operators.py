@@ -101,6 +101,25 @@ def test_near_duplicate_groups_match_brute_force(spark, texts):
     assert sorted(r.doc_id for r in kept) == sorted(set(root))
 
 
+def test_one_row_stays_of_each_near_duplicate_group(spark):
+    rng = random.Random(14)
+    groups = []
+    for _ in range(3):
+        base, own = prose(rng, 300), {}
+        while len(own) < 3:  # three texts with different fingerprints, all near the first
+            words = base.split()
+            words[rng.randrange(300)] = rng.choice(WORDS)
+            text = " ".join(words)
+            if all((simhash_by_hand(text) ^ fp).bit_count() <= 3 for fp in own):
+                own.setdefault(simhash_by_hand(text), text)
+        groups.append(list(own.values()))
+    a, b, c = groups
+    rows = [(1, a[0]), (1, b[0]), (2, a[1]), (3, b[1]), (None, b[2]), (None, c[0]), (None, c[1]), (None, c[2]), (None, c[2])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in simhash_dedup.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and {(1, a[0]), (1, b[0])} < set(kept) and {t for i, t in kept if i is None} < set(c)
+
+
 def test_thresholds_cover_every_pair_within_the_distance():
     rng = np.random.default_rng(1)
     for total in (100, 10**6, 10**10):
