@@ -61,31 +61,33 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     item, at the place it has in the item, can be similar enough; each gets a
     SimHash, is looked up in the multi-index and, if found, compared exactly.
     Null and empty texts match nothing, nor do items under five words; repeated
-    documents or items give one match. Other columns are ignored.
+    documents or items give one match. Items without ``item_id`` are matched like
+    any other, and texts that share an ``item_id`` each by themselves. Other
+    columns are ignored.
     """
     items = save(benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct()
-                 .select("item_id", F.size("words").alias("n_words"), _shingles(F.col("words")).alias("item_shingles"))
+                 .select("item_id", F.xxhash64("item_id", "words").alias("item"), F.size("words").alias("n_words"), _shingles(F.col("words")).alias("item_shingles"))
                  .where("item_shingles is not null")
                  .withColumn("item_hash", _simhash(F.col("item_shingles"))), "benchmark-items")
-    seeds = items.select("item_id", "n_words", F.posexplode("item_shingles").alias("at", "shingle"))
+    seeds = items.select("item", "n_words", F.posexplode("item_shingles").alias("at", "shingle"))
     if seeds.count() <= BROADCAST_ROWS:
         seeds = F.broadcast(seeds)
     shingled = documents.select(F.col("doc_id"), F.xxhash64("text").alias("row_hash"), let(_words(F.col("text")), _shingles).alias("all"))
     start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.size("all") + SHINGLE_WORDS - 1 - F.col("n_words")))
     windows = (shingled.select("doc_id", "row_hash", "all", F.posexplode("all").alias("place", "shingle"))
                .join(seeds, "shingle")
-               .select("doc_id", "row_hash", "item_id", "n_words", start.alias("start_word"),
+               .select("doc_id", "row_hash", "item", "n_words", start.alias("start_word"),
                        F.slice("all", start + 1, F.col("n_words") - SHINGLE_WORDS + 1).alias("shingles"))
-               .groupBy("doc_id", "row_hash", "item_id", "n_words", "start_word").agg(F.first("shingles").alias("shingles")))
+               .groupBy("doc_id", "row_hash", "item", "n_words", "start_word").agg(F.first("shingles").alias("shingles")))
     windows = save(windows, "benchmark-windows").withColumn("hash", _simhash(F.col("shingles")))
     keyed = windows.select("*", F.explode(_blocks(F.col("hash"))).alias("key"))
-    index = items.select("item_id", "item_shingles", "item_hash", F.explode(_blocks(F.col("item_hash"))).alias("key"))
-    near = (keyed.join(index, ["item_id", "key"])
+    index = items.select("item", "item_id", "item_shingles", "item_hash", F.explode(_blocks(F.col("item_hash"))).alias("key"))
+    near = (keyed.join(index, ["item", "key"])
             .where(F.bit_count(F.col("hash").bitwiseXOR(F.col("item_hash"))) <= MAX_BITS)
             .withColumn("similarity", _similarity(F.col("shingles"), F.col("item_shingles")))
             .where(F.col("similarity") >= MIN_SIMILARITY))
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("before"), "n_words")).alias("best")
-    return (near.groupBy("doc_id", "row_hash", "item_id").agg(best)
+    return (near.groupBy("doc_id", "row_hash", "item", "item_id").agg(best)
             .select("doc_id", "row_hash", "item_id", (-F.col("best.before")).alias("start_word"), "best.n_words",
                     "best.similarity"))
 

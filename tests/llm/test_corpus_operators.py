@@ -203,6 +203,16 @@ def test_benchmark_items_are_found_exact_and_nearly(spark):
     assert sorted(r.doc_id for r in kept) == [1, 4, 5, 6]
 
 
+def test_benchmark_items_without_id_are_found(spark):
+    rng = random.Random(15)
+    items = [(None, prose(rng, 20)), (None, prose(rng, 30)), (7, prose(rng, 25))]
+    texts = [prose(rng, 10) + " " + item for _, item in items] + [prose(rng, 60)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_matches(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word) for r in found) == [(0, None, 10), (1, None, 10), (2, 7, 10)]
+    assert [r.doc_id for r in decontamination.drop_contaminated(frame(spark, texts), benchmark).collect()] == [3]
+
+
 def test_bucket_lengths_waste_least():
     from itertools import combinations
     rng = np.random.default_rng(3)
