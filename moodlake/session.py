@@ -46,7 +46,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_CONF} to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="moodlake-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
