@@ -27,16 +27,25 @@ FRAME_URL_BASE = "https://camlanding01.blob.example.net/frames/"
 # --------------------------------------------------------------------------- image and response pairs
 
 
-def capture_pairs_report(objects: DataFrame, root: str = CAPTURE_ROOT) -> DataFrame:
+def image_key(path: Column, root: str = CAPTURE_ROOT) -> Column:
+    """The capture key in the name of a camera image; null for any other object."""
+    return F.nullif(F.regexp_extract(object_key(path, root), r"^picam_jpg/([0-9]{1,13})\.jpg\z", 1), F.lit(""))
+
+
+def capture_pairs(objects: DataFrame, root: str = CAPTURE_ROOT) -> DataFrame:
     """Each camera image with the response uploaded directly before it, and every upload left without its other half.
 
+    Besides the columns of ``capture_pairs_report`` a row has the paired
+    response's JSON text ``answer`` and ``image``, whose fields order the images
+    of a capture by upload and hold the ``digest`` of the image's bytes.
+
     Neighbours are found within each capture and upload hour, then across
     hours on one row an hour, so a camera with a stuck clock, whose uploads all
     share one capture second, is spread over tasks. Image bytes are not moved.
     """
     key = object_key(F.col("path"), root)
-    response, image = (F.nullif(F.regexp_extract(key, p, 1), F.lit(""))
-                       for p in (r"^face_api_json/([0-9]{1,13})\.json\z", r"^picam_jpg/([0-9]{1,13})\.jpg\z"))
+    response = F.nullif(F.regexp_extract(key, r"^face_api_json/([0-9]{1,13})\.json\z", 1), F.lit(""))
+    image = image_key(F.col("path"), root)
     is_image = image.isNotNull()
     text = F.make_valid_utf8(F.col("content").cast("string"))
     rows = (objects.select(F.coalesce(response, image).alias("capture_key"), "modificationTime", is_image.alias("is_image"),
@@ -58,7 +67,14 @@ def capture_pairs_report(objects: DataFrame, root: str = CAPTURE_ROOT) -> DataFr
     return near.where(F.col("u.is_image") | alone).select(
         "capture_key", mine["modificationTime"].alias("response_time"),
         F.when(F.col("u.is_image"), F.col("u.modificationTime")).alias("image_time"), mine["faces"].alias("faces"),
-        F.when(answered, "paired").when(alone, "response_only").otherwise("image_only").alias("status"))
+        F.when(answered, "paired").when(alone, "response_only").otherwise("image_only").alias("status"),
+        F.when(answered, F.make_valid_utf8(mine["answer"].cast("string"))).alias("answer"),
+        F.when(F.col("u.is_image"), F.struct("u.modificationTime", "u.length", "u.digest")).alias("image"))
+
+
+def capture_pairs_report(objects: DataFrame, root: str = CAPTURE_ROOT) -> DataFrame:
+    """Images and responses of each capture: key, both upload times, number of faces and which half is missing."""
+    return capture_pairs(objects, root).drop("answer", "image")
 
 
 def capture_image_response_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from moodlake.session import new_run_dir
 from moodlake.sinks.objects import write_objects
 from moodlake.sinks.tables import overwrite_partitions, read_upserted, upsert_by_key
 from moodlake.sources.tables import read_table, stream_parquet, stream_table
-from moodlake.streaming.jobs import (ResettableStream, archive_stream, bronze_stream, face_dedup_stream,
+from moodlake.streaming.jobs import (ResettableStream, archive_stream, bronze_stream, face_dedup_stream, flatten_stream,
                                      label_stream, latest_windows, mood_sessions_stream, mood_windows_stream, read_sessions,
                                      run_flatten)
 
@@ -73,14 +73,14 @@ FLAT_FACE_ROWS_SQL = f"SELECT {FLAT_FACE_SQL} FROM face_detections"
 def flatten_reset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset the flatten job (table and progress together) and reprocess all retained input.
 
-    The job first runs as usual, then is reset and run again; the returned
-    table holds only the rerun's rows.
+    The job first runs as usual, then is reset and run again. Readers see the
+    first run's rows until all new ones are there; then the old table is dropped.
     """
     run = new_run_dir(spark, "flatten_reset_replay")
     job = ResettableStream(run, f"flatten_reset_replay_{run.rsplit('/', 1)[1]}")
     run_flatten(job, stream_table(spark, data_dir, FACES, NESTED_FACES))
-    job.reset(spark)
-    run_flatten(job, stream_table(spark, data_dir, FACES, NESTED_FACES))
+    job.reset(spark, lambda table, progress: flatten_stream(
+        stream_table(spark, data_dir, FACES, NESTED_FACES), table, progress, job.name))
     return spark.read.parquet(job.table())
 
 

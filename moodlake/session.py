@@ -27,7 +27,8 @@ def build_session(app_name: str = "moodlake", master: str | None = None,
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                # Frames and audio travel through Arrow batches; keep a batch to a few hundred objects.
-               .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256"))
+               .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+               .config("spark.sql.execution.arrow.maxBytesPerBatch", "64m"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,12 @@ def list_names(uri: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
 
 
+def modified(uri: str) -> datetime:
+    """When the file at ``uri`` was last written."""
+    fs, path = _resolve(uri)
+    return datetime.fromtimestamp(fs.getFileStatus(path).getModificationTime() / 1000, timezone.utc)
+
+
 def makedirs(uri: str) -> None:
     fs, path = _resolve(uri)
     fs.mkdirs(path)
@@ -59,6 +66,12 @@ def write_bytes(uri: str, data: bytes) -> None:
         raise OSError(f"could not write {uri}")
 
 
+def remove_tree(uri: str) -> None:
+    """Remove a folder and all in it. Only for folders that the caller made itself in the same run."""
+    fs, path = _resolve(uri)
+    fs.delete(path, True)
+
+
 def has_data_files(uri: str) -> bool:
     """True when folder ``uri`` holds anything besides hidden and metadata entries."""
     return any(not n.startswith(("_", ".")) for n in list_names(uri))

@@ -9,7 +9,7 @@ their commit log makes each micro-batch's files visible exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
@@ -27,7 +27,7 @@ from moodlake.plans.response_reports import label_bronze, story_messages
 from moodlake.schemas import FLAT_FACE_COLUMNS
 from moodlake.session import materialize
 from moodlake.sinks.tables import overwrite_partitions, write_batch_once
-from moodlake.storage import has_data_files, makedirs
+from moodlake.storage import has_data_files, list_names, makedirs, remove_tree
 from moodlake.streaming.runner import current_generation, next_generation, run_to_completion
 
 
@@ -89,31 +89,45 @@ def flatten_stream(nested: DataFrame, table_path: str, checkpoint: str, query_na
 class ResettableStream:
     """A streaming job's output table and progress under one root of its own.
 
-    Table and progress live in matching generations ``<root>/table/gen-<n>``
-    and ``<root>/progress/gen-<n>``. A reset moves both to a new, empty
-    generation together, so a rerun reads all retained input once; other
-    jobs' roots are never touched and nothing is deleted.
+    Both live in a generation ``<root>/gen-<n>``; the marker ``<root>/current/gen-<n>``
+    with the highest number tells which one is read. A reset fills a new
+    generation and then sets its marker, a single step, so readers see the old
+    rows or the new ones. The old generation, table and progress together, is
+    removed if this object made it; one from an earlier run is left to its owner.
+    Other jobs' roots are never touched.
     """
 
     root: str
     name: str
+    made: set[str] = field(default_factory=set, init=False)
+
+    def __post_init__(self) -> None:
+        if not list_names(self.root):
+            self.made.add(self._current())
+
+    def _current(self) -> str:
+        return current_generation(f"{self.root}/current").replace("/current/", "/")
 
     def table(self) -> str:
-        return current_generation(f"{self.root}/table")
+        return f"{self._current()}/table"
 
     def progress(self) -> str:
-        return current_generation(f"{self.root}/progress")
+        return f"{self._current()}/progress"
 
-    def reset(self, spark: SparkSession) -> None:
+    def reset(self, spark: SparkSession, replay: Callable[[str, str], None] | None = None) -> None:
+        """Start over with an empty table, or with what ``replay(table, progress)`` has written by the time it returns."""
         for q in spark.streams.active:
             if q.name == self.name:
                 q.stop()
-        table = next_generation(f"{self.root}/table")
-        progress = next_generation(f"{self.root}/progress")
-        if table.rsplit("-", 1)[1] != progress.rsplit("-", 1)[1]:
-            raise RuntimeError("table and progress generations disagree")
-        makedirs(progress)
-        makedirs(table)
+        old, new = self._current(), next_generation(self.root)
+        self.made.add(new)
+        makedirs(f"{new}/table")
+        makedirs(f"{new}/progress")
+        if replay:
+            replay(f"{new}/table", f"{new}/progress")
+        makedirs(new.replace(self.root, f"{self.root}/current", 1))
+        if old in self.made:
+            remove_tree(old)
 
 
 def run_flatten(job: ResettableStream, nested: DataFrame) -> None:

@@ -51,16 +51,12 @@ def run_to_completion(df: DataFrame, checkpoint: str, **kwargs) -> StreamingQuer
 
 
 def next_generation(progress_root: str) -> str:
-    """A fresh progress folder ``<progress_root>/gen-<n>`` after the ones already there.
-
-    Resetting a job starts a new generation instead of deleting its progress,
-    so nothing the job did not create in this run is ever removed.
-    """
+    """A fresh folder ``<progress_root>/gen-<n>`` after the ones already there."""
     existing = [int(m.group(1)) for n in list_names(progress_root) if (m := re.fullmatch(r"gen-(\d+)", n))]
     return f"{progress_root.rstrip('/')}/gen-{max(existing, default=-1) + 1}"
 
 
 def current_generation(progress_root: str) -> str:
-    """The newest progress folder, or the first one when none exists yet."""
+    """The newest such folder, or the first one when none exists yet."""
     existing = [int(m.group(1)) for n in list_names(progress_root) if (m := re.fullmatch(r"gen-(\d+)", n))]
     return f"{progress_root.rstrip('/')}/gen-{max(existing, default=0)}"

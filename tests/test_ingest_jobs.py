@@ -228,3 +228,22 @@ def test_face_dedup_survives_restart(spark, tmp_path):
     face_dedup_stream(src(), out, ck)
     rows = spark.read.parquet(out)
     assert rows.count() == rows.select("faceId").distinct().count() == faces.select("faceId").distinct().count()
+
+
+def test_reset_shows_old_or_new_rows_and_drops_the_old_table(spark, tmp_path):
+    root = str(tmp_path / "job")
+    job = ResettableStream(root, "replayed")
+    spark.range(3).write.parquet(job.table())
+    old, seen = job.table(), []
+
+    def replay(table, progress):
+        spark.range(5).write.mode("append").parquet(table)
+        seen.append(spark.read.parquet(job.table()).count())
+
+    job.reset(spark, replay)
+    assert seen == [3] and spark.read.parquet(job.table()).count() == 5
+    assert not os.path.exists(old) and os.path.exists(job.progress())
+    later = ResettableStream(root, "replayed")
+    kept = later.table()
+    later.reset(spark)
+    assert os.path.exists(kept) and os.listdir(later.table()) == []
