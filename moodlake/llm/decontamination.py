@@ -1,8 +1,15 @@
-"""Documents that contain benchmark items: SimHash windows, a multi-index search and an exact check."""
+"""Documents that contain benchmark items: rare shared shingles find the places, an exact comparison decides.
+
+A window as similar as asked for lacks at most a fifth of an item's shingles. So
+it holds at least one of any fifth and one more, and the rarest in the corpus
+are taken: a phrase that many items and documents share leads nowhere.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlake.llm.common import let, read_documents, save
@@ -10,10 +17,10 @@ from moodlake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: SimHashes of texts with a similarity of 0.8 differ in 10 of 64 bits on average; one pair in a million in over 24.
-MAX_BITS = 24
-#: Benchmark shingles are sent to every executor up to this many rows (16 bytes each and some), else joined by shuffle.
+#: Benchmark shingles are sent to every executor up to this many (8 bytes each and some), else joined by shuffle.
 BROADCAST_ROWS = 2_000_000
+#: Places are counted in this many parts of an item's length, so that one window frame fits items of any length.
+PARTS = 2**30
 
 
 def _words(text: Column) -> Column:
@@ -21,73 +28,70 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingles(words: Column) -> Column:
-    """Hash of every run of five words, in order."""
-    return F.when(F.size(words) >= SHINGLE_WORDS, F.transform(
-        F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS),
-        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)])))
-
-
-def _simhash(shingles: Column) -> Column:
-    """64-bit SimHash, each shingle weighted by how often it occurs."""
-    def bit(value: Column, b: Column) -> Column:
-        ones = F.size(F.filter(shingles, lambda h: F.getbit(h, b) == 1))
-        return F.when(2 * ones > F.size(shingles), value.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), b)))\
-            .otherwise(value)
+def _shingles(length: int, words: Column) -> Column:
+    """Hash of every run of ``length`` words, in order."""
+    return F.when(F.size(words) >= length, F.transform(
+        F.sequence(F.lit(0), F.size(words) - length), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)])))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), bit)
 
-
-def _blocks(fingerprint: Column) -> Column:
-    """The fingerprint cut into ``MAX_BITS + 1`` blocks; within that distance at least one block is equal."""
-    cuts = [64 * i // (MAX_BITS + 1) for i in range(MAX_BITS + 2)]
-    return F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, a)
-                              .bitwiseAND(F.lit(2 ** (b - a) - 1)).alias("value"))
-                     for i, (a, b) in enumerate(zip(cuts, cuts[1:]))])
-
-
-def _similarity(a: Column, b: Column) -> Column:
-    """Shared over all shingles of two texts, each counted as often as it occurs."""
-    shared = F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, g: n + F.least(
-        F.size(F.filter(a, lambda x: x == g)), F.size(F.filter(b, lambda x: x == g))))
-    return shared / (F.size(a) + F.size(b) - shared)
+def _shared(hits: Column) -> Column:
+    """How many shingles a window shares with an item, each at most as often as the item has it."""
+    return F.aggregate(F.array_distinct(hits), F.lit(0), lambda n, h: n + F.least(
+        h["item_count"], F.size(F.filter(hits, lambda x: x["shingle"] == h["shingle"]))))
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where ``documents`` hold a text of ``benchmark``: ``doc_id``, ``row_hash``, ``item_id``, ``start_word``,
     ``n_words`` and ``similarity`` of the best window for each document and item.
 
-    A window has the item's length. Only windows that share a shingle with an
-    item, at the place it has in the item, can be similar enough; each gets a
-    SimHash, is looked up in the multi-index and, if found, compared exactly.
-    Null and empty texts match nothing, nor do items under five words; repeated
-    documents or items give one match. Items without ``item_id`` are matched like
-    any other, and texts that share an ``item_id`` each by themselves. Other
-    columns are ignored.
+    A window has as many words as the item, or all of a shorter document. Its
+    similarity is the number of five-word shingles it shares with the item over
+    all shingles of both, each counted as often as it occurs; their order does
+    not matter. Every window with a similarity of 0.8 or more is found. Items of
+    two to four words are found where their words follow each other; a single word matches nothing.
+
+    Null and empty texts match nothing; repeated documents or items give one
+    match. Items without ``item_id`` are matched like any other, and texts that
+    share an ``item_id`` each by themselves. Other columns are ignored.
     """
-    items = save(benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct()
-                 .select("item_id", F.xxhash64("item_id", "words").alias("item"), F.size("words").alias("n_words"), _shingles(F.col("words")).alias("item_shingles"))
-                 .where("item_shingles is not null")
-                 .withColumn("item_hash", _simhash(F.col("item_shingles"))), "benchmark-items")
-    seeds = items.select("item", "n_words", F.posexplode("item_shingles").alias("at", "shingle"))
-    if seeds.count() <= BROADCAST_ROWS:
-        seeds = F.broadcast(seeds)
-    shingled = documents.select(F.col("doc_id"), F.xxhash64("text").alias("row_hash"), let(_words(F.col("text")), _shingles).alias("all"))
-    start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.size("all") + SHINGLE_WORDS - 1 - F.col("n_words")))
-    windows = (shingled.select("doc_id", "row_hash", "all", F.posexplode("all").alias("place", "shingle"))
-               .join(seeds, "shingle")
-               .select("doc_id", "row_hash", "item", "n_words", start.alias("start_word"),
-                       F.slice("all", start + 1, F.col("n_words") - SHINGLE_WORDS + 1).alias("shingles"))
-               .groupBy("doc_id", "row_hash", "item", "n_words", "start_word").agg(F.first("shingles").alias("shingles")))
-    windows = save(windows, "benchmark-windows").withColumn("hash", _simhash(F.col("shingles")))
-    keyed = windows.select("*", F.explode(_blocks(F.col("hash"))).alias("key"))
-    index = items.select("item", "item_id", "item_shingles", "item_hash", F.explode(_blocks(F.col("item_hash"))).alias("key"))
-    near = (keyed.join(index, ["item", "key"])
-            .where(F.bit_count(F.col("hash").bitwiseXOR(F.col("item_hash"))) <= MAX_BITS)
-            .withColumn("similarity", _similarity(F.col("shingles"), F.col("item_shingles")))
-            .where(F.col("similarity") >= MIN_SIMILARITY))
+    items = (benchmark.select("item_id", _words(F.col("text")).alias("words")).where("size(words) > 1")
+             .select("item_id", F.xxhash64("item_id", "words").alias("item"), F.size("words").alias("n_words"), "words").distinct())
+    lengths = [r[0] for r in items.select(F.least("n_words", F.lit(SHINGLE_WORDS))).distinct().collect()] or [SHINGLE_WORDS]
+    cut = F.coalesce(*[F.when(F.least("n_words", F.lit(SHINGLE_WORDS)) == k, _shingles(k, F.col("words"))) for k in lengths])
+    held = save(items.select("item", "item_id", "n_words", F.size(cut).alias("item_size"), F.explode(cut).alias("shingle"))
+                .groupBy("item", "item_id", "n_words", "item_size", "shingle").agg(F.count("*").cast("int").alias("item_count")),
+                "benchmark-shingles")
+    known = held.select("shingle").distinct()
+    if known.count() <= BROADCAST_ROWS:
+        known = F.broadcast(known)
+    texts = documents.select("doc_id", F.xxhash64("text").alias("row_hash"), "text")
+    hits = None
+    for k in lengths:
+        some = (texts.select("doc_id", "row_hash", let(_words(F.col("text")), partial(_shingles, k)).alias("all"))
+                .select("doc_id", "row_hash", F.size("all").alias("doc_size"), F.posexplode("all").alias("place", "shingle"))
+                .join(known, "shingle"))
+        hits = some if hits is None else hits.unionByName(some)
+    hits = save(hits.distinct().withColumn("doc", F.xxhash64("doc_id", "row_hash")), "benchmark-hits")
+
+    common = held.join(hits.groupBy("shingle").count(), "shingle", "left").withColumn("count", F.coalesce("count", F.lit(0)))
+    rarest = Window.partitionBy("item").orderBy("count", "shingle")
+    # Shingles are taken until those taken occur in the item more often than a similar window may lack them.
+    taken = F.sum("item_count").over(rarest.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("item_count")
+    seeds = common.withColumn("taken", taken).where("taken <= item_size div 5").select("item", "shingle")
+    pairs = hits.select("doc", "shingle").join(seeds, "shingle").select("doc", "item").distinct()
+
+    both = hits.join(pairs, "doc").join(held, ["item", "shingle"])
+    ahead = (Window.partitionBy("doc", "doc_id", "row_hash", "item").orderBy(F.expr(f"place * {PARTS}L div item_size"))
+             .rangeBetween(0, PARTS - 2))
+    # The best window can begin with a shared shingle, or is the last one of the document.
+    near = both.withColumn("hits", F.collect_list(F.struct("shingle", "item_count")).over(ahead))
+    size = F.least("item_size", "doc_size")
+    near = near.where(F.size("hits") * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * (size + F.col("item_size")) - 1e-6)
+    near = near.withColumn("shared", _shared(F.col("hits"))).select(
+        "doc_id", "row_hash", "item", "item_id", F.least("place", F.col("doc_size") - size).alias("start_word"), "n_words",
+        (F.col("shared") / (size + F.col("item_size") - F.col("shared"))).alias("similarity"))
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("before"), "n_words")).alias("best")
-    return (near.groupBy("doc_id", "row_hash", "item", "item_id").agg(best)
+    return (near.where(F.col("similarity") >= MIN_SIMILARITY).groupBy("doc_id", "row_hash", "item", "item_id").agg(best)
             .select("doc_id", "row_hash", "item_id", (-F.col("best.before")).alias("start_word"), "best.n_words",
                     "best.similarity"))
 
