@@ -38,6 +38,14 @@ def malformed_reason(clean: Column) -> Column:
             .when(~clean.startswith("["), F.lit("not_array")))
 
 
+def element_texts(clean: Column) -> Column:
+    """The JSON text of each element of an array; null for anything but an object, a text that holds JSON included."""
+    texts = F.from_json(clean, "array<string>", STRICT_JSON)
+    # Objects that repeat a key have no variant; their kind is unknown here, and the text decides.
+    kinds = F.coalesce(F.transform(F.from_json(clean, "array<variant>", STRICT_JSON), F.schema_of_variant), F.array())
+    return F.zip_with(texts, kinds, lambda text, kind: F.when(kind.isNull() | kind.startswith("OBJECT"), text))
+
+
 def parse_faces(clean: Column) -> Column:
     """Typed face array of a well-formed response, one entry an element; null for anything else.
 
@@ -46,6 +54,6 @@ def parse_faces(clean: Column) -> Column:
     """
     faces = F.from_json(clean, FACE_RESPONSE)
     # One element of another type makes the parser give up the whole array, so such arrays are parsed element by element.
-    each = F.transform(F.from_json(clean, "array<string>", STRICT_JSON), lambda e: F.from_json(e, FACE_ELEMENT))
+    each = F.transform(element_texts(clean), lambda e: F.from_json(e, FACE_ELEMENT))
     length = array_length(clean)
     return F.when(length.isNotNull(), F.when(F.size(faces) == length, faces).otherwise(each))

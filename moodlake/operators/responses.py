@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions.faces import flat_face_columns
-from moodlake.functions.jsontext import array_length, clean_text, malformed_reason, parse_faces
+from moodlake.functions.jsontext import array_length, clean_text, element_texts, malformed_reason, parse_faces
 from moodlake.schemas import EMOTIONS
 
 
@@ -35,6 +35,14 @@ def response_faces(files: DataFrame, keep: tuple[str, ...] = ("path", "modificat
     return parsed
 
 
+def response_elements(files: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``position`` and JSON text ``element`` of every element of well-formed responses.
+
+    ``element`` is null for anything but an object, a text that holds JSON included.
+    """
+    return files.where("elements > 0").select(*columns, F.posexplode(element_texts(F.col("clean"))).alias("position", "element"))
+
+
 def bronze_columns(face: str = "face", load_time: Column | None = None) -> list[Column]:
     """Bronze emotion columns of a parsed face element; ``load_time`` defaults to the processing time."""
     a = f"{face}.faceAttributes"

@@ -13,7 +13,7 @@ from moodlake.functions.faces import flat_face_columns
 from moodlake.functions.jsontext import STRICT_JSON, array_length, clean_text
 from moodlake.functions.paths import FRAME_LANDING_ROOT, name_epoch, name_snapshot_time, object_key
 from moodlake.functions.timefns import any_epoch_to_timestamp, utc_hour
-from moodlake.operators.responses import response_files
+from moodlake.operators.responses import response_elements, response_files
 from moodlake.plans.camera_jobs import nested_faces_from_responses
 from moodlake.plans.response_reports import capture_stamp
 from moodlake.schemas import ATTRIBUTES_TYPE, FACE_RESPONSE, RECTANGLE_TYPE
@@ -89,34 +89,48 @@ _LANDED_FACE = (f"faceId string, faceRectangle {RECTANGLE_TYPE.simpleString()},
                 f"faceAttributes {ATTRIBUTES_TYPE.simpleString()}, capturetime variant")
 
 
-def response_elements(files: DataFrame, *columns: str) -> DataFrame:
-    """``columns``, ``position`` and JSON text ``element`` of every element of well-formed responses."""
-    return files.where("elements > 0").select(*columns, F.posexplode(F.from_json("clean", "array<string>", STRICT_JSON))
-                                              .alias("position", "element"))
+def landed_faces(files: DataFrame) -> DataFrame:
+    """Every element of the cameras' own responses, parsed as face ``f``; null where it is no object."""
+    # Of two versions of a file with one time, the text decides which is first; others needn't carry theirs along.
+    twice = files.groupBy("path", "modificationTime").count().where("count > 1").drop("count").withColumn("tie", F.lit(True))
+    files = files.join(twice, ["path", "modificationTime"], "left").withColumn("tie", F.when(F.col("tie"), F.col("value")))
+    return response_elements(files, "path", "modificationTime", "tie").withColumn("f", F.from_json("element", _LANDED_FACE))
 
 
-def unified_faces_report(detections: DataFrame, uploads: DataFrame) -> DataFrame:
-    """One row per faceId of the polled face table or, failing that, of the cameras' own responses.
+def unified_faces_report(detections: DataFrame, landed: DataFrame) -> DataFrame:
+    """One row per faceId of the polled face table or, failing that, of the cameras' own responses (``landed_faces``).
 
     A face polled repeatedly counts with its first answer, a landed one with its first upload.
     """
     polled = detections.select(
         "faceId", F.struct(F.lit("polled").alias("source"), F.col("snapshot_timestamp").alias("captured_at"), *flat_face_columns()).alias("face"),
         F.struct(F.lit(0).alias("route"), F.col("api_response_timestamp").alias("time"), F.lit("").alias("path"),
-                 F.lit("").alias("value"), F.lit(0).alias("position")).alias("rank"))
-    landed = response_elements(response_files(uploads), "path", "modificationTime", "value").withColumn(
-        "f", F.from_json("element", _LANDED_FACE))
+                 F.lit("").alias("tie"), F.lit(0).alias("position")).alias("rank"))
     landed = landed.select(
         "f.faceId", F.struct(F.lit("landed").alias("source"), capture_stamp(F.col("f.capturetime"), F.col("path")).alias("captured_at"),
                              *flat_face_columns(rect="f.faceRectangle", attrs="f.faceAttributes")).alias("face"),
-        F.struct(F.lit(1).alias("route"), F.col("modificationTime").alias("time"), "path", "value", "position").alias("rank"))
+        F.struct(F.lit(1).alias("route"), F.col("modificationTime").alias("time"), "path", "tie", "position").alias("rank"))
     return (polled.unionByName(landed).where("faceId is not null").groupBy("faceId").agg(F.min_by("face", "rank").alias("face"))
             .select("faceId", "face.*"))
 
 
+def unified_faces_job(detections: DataFrame, uploads: DataFrame, run: str) -> DataFrame:
+    """``unified_faces_report``, with what gives no face set aside.
+
+    Unreadable files go to ``<run>/quarantine/files``, elements without a
+    faceId to ``<run>/quarantine/elements``, with their file and position.
+    """
+    files = response_files(uploads)
+    landed = landed_faces(files)
+    files.where("reason is not null").select("path", "modificationTime", "length", "reason").write.parquet(f"{run}/quarantine/files")
+    landed.where("f.faceId is null").select("path", "modificationTime", "position", "element").write.parquet(f"{run}/quarantine/elements")
+    return unified_faces_report(detections, landed)
+
+
 def unified_faces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faces of the polling table and of the cameras' responses in one table."""
-    return unified_faces_report(read_table(spark, data_dir, "face_detections"), read_table(spark, data_dir, "face_json_uploads"))
+    return unified_faces_job(read_table(spark, data_dir, "face_detections"), read_table(spark, data_dir, "face_json_uploads"),
+                             new_run_dir(spark, "unified_faces"))
 
 
 # --------------------------------------------------------------------------- all attributes
@@ -126,7 +140,7 @@ def unified_faces(spark: SparkSession, data_dir: str) -> DataFrame:
 ATTRIBUTE_GROUPS = {
     "headPose": [("pitch", "double", "pitch"), ("roll", "double", "roll"), ("yaw", "double", "yaw")],
     "hair": [("bald", "double", "bald"), ("invisible", "boolean", "hair_invisible"),
-             ("hairColor", "array<struct<color: string, confidence: double>>", "hair_colors")],
+             ("hairColor", "array<struct<color: variant, confidence: double>>", "hair_colors")],
     "makeup": [("eyeMakeup", "boolean", "eye_makeup"), ("lipMakeup", "boolean", "lip_makeup")],
     "occlusion": [("foreheadOccluded", "boolean", "forehead_occluded"), ("eyeOccluded", "boolean", "eye_occluded"),
                   ("mouthOccluded", "boolean", "mouth_occluded")],
@@ -148,10 +162,15 @@ def full_attributes_report(files: DataFrame) -> DataFrame:
     """
     groups = ", ".join(f"{g}: struct<{', '.join(f'{name}: {kind}' for name, kind, _ in fields)}>"
                        for g, fields in ATTRIBUTE_GROUPS.items())
-    faces = response_elements(files, "path").withColumn("f", F.from_json("element", f"faceId variant, faceAttributes struct<{groups}>"))
+    faces = response_elements(files, "path").withColumn("f", F.from_json("element", f"faceId variant, faceAttributes struct<{groups}>", STRICT_JSON))
     columns = [(F.col(f"f.faceAttributes.{g}.{name}"), kind, alias) for g, fields in ATTRIBUTE_GROUPS.items() for name, kind, alias in fields]
-    return faces.select("path", _text(F.col("f.faceId")).alias("faceId"),
-                        *[(_text(c) if kind == "variant" else c).alias(alias) for c, kind, alias in columns])
+
+    def value(column: Column, kind: str) -> Column:
+        if kind.startswith("array"):
+            return F.transform(column, lambda h: F.when(h.isNotNull(), F.struct(_text(h["color"]).alias("color"), h["confidence"])))
+        return _text(column) if kind == "variant" else column
+
+    return faces.select("path", _text(F.col("f.faceId")).alias("faceId"), *[value(c, kind).alias(alias) for c, kind, alias in columns])
 
 
 def full_response_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 from collections import defaultdict
 
@@ -114,3 +115,30 @@ def test_hour_transcripts_join_segments_by_name(spark):
     got = {r.station: r for r in hour_transcripts_report(spark.createDataFrame(rows, "source_file string, transcription string")).collect()}
     assert got["news"].file_names == ["a.mp3", "b.mp3", "c.mp3", "d.mp3"] and got["news"].transcript == "one  two"
     assert got["jazz"].transcript is None and len(got) == 2
+
+
+def test_elements_that_are_no_faces_lose_no_others(spark, tmp_path):
+    from moodlake.plans.response_reports import parse_face_responses_report, stamp_capture_time_report
+    # Made-up responses with numbers, texts and nulls among the faces.
+    texts = ['[{"faceId": "a", "capturetime": 1772700001}, 5, "{\\"faceId\\": \\"b\\"}", null]',
+             '[{"faceId": "c", "faceId": "c"}, {"capturetime": "1772700002000"}]', "[", '{"faceId": "d"}']
+    time = dt.datetime(2026, 3, 5)
+    files = spark.createDataFrame([(f"x/177270000{i}.json", time, len(t), t) for i, t in enumerate(texts)],
+                                  "path string, modificationTime timestamp, length long, value string")
+    stamps = sorted((r.path[-6], r.faceId or "", int(r.capture_ts.timestamp()) % 100) for r in stamp_capture_time_report(files).collect())
+    assert stamps == [("0", "", 0), ("0", "", 0), ("0", "", 0), ("0", "a", 1), ("1", "", 2), ("1", "c", 1)]
+    assert parse_face_responses_report(files).count() == len(stamps)
+    polled = spark.read.parquet(f"{data_dir('sf0.001')}/face_detections.parquet").limit(0)
+    assert {r.faceId for r in cr.unified_faces_job(polled, files, str(tmp_path)).collect()} == {"a", "c"}
+    aside = spark.read.parquet(f"{tmp_path}/quarantine/elements").collect()
+    assert sorted((r.path[-6], r.position) for r in aside) == [("0", 1), ("0", 2), ("0", 3), ("1", 1)]
+    assert {r.reason for r in spark.read.parquet(f"{tmp_path}/quarantine/files").collect()} == {"invalid_json", "not_array"}
+
+
+def test_attributes_of_another_kind_within_lists_and_numbers(spark):
+    text = ('[{"faceId": "a", "faceAttributes": {"headPose": {"pitch": "NaN", "roll": 2}, '
+            '"hair": {"hairColor": [{"color": 5, "confidence": 0.5}, {"color": "red", "confidence": 1}]}}}, "{}"]')
+    files = spark.createDataFrame([("p", dt.datetime(2026, 3, 5), 1, text)], "path string, modificationTime timestamp, length long, value string")
+    first, second = cr.full_attributes_report(response_files(files)).collect()
+    assert first.pitch is None and first.roll == 2.0 and [tuple(c) for c in first.hair_colors] == [(None, 0.5), ("red", 1.0)]
+    assert second.faceId is None and second.hair_colors is None
