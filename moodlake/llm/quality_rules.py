@@ -16,8 +16,13 @@ MAX_COMMON_WORD_DISTANCE = 0.28
 MIN_WORDS_FOR_HISTOGRAM = 100
 MAX_CHARACTER_DISTANCE_SHORT = 0.235
 
-#: Share of each character class among the characters of words, in edited prose.
-CHARACTER_CLASSES = [r"\p{Ll}", r"\p{Lu}", r"\p{N}", r"[.,;:'\"!?()\-]"]  # the rest is the last class
+#: Texts with more bytes beyond one a character than this share of their characters have many letters other than a to z.
+#: They may be in a language without a reference here, and their common words are not held against them.
+OTHER_LETTERS = 0.05
+
+#: Share of each character class among the characters of words, in edited prose: small letters and those of scripts
+#: without capitals, capitals, numbers, sentence marks. The rest is the last class.
+CHARACTER_CLASSES = [r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]", r"\p{Lu}", r"\p{N}", r"[.,;:'\"!?()\-।،؛؟、。，！？：；]"]
 CHARACTER_SHARES = {
     "en": [0.935, 0.025, 0.005, 0.033, 0.002],
     "de": [0.905, 0.055, 0.005, 0.033, 0.002],
@@ -31,6 +36,12 @@ COMMON_WORDS = {
     "de": {"die": 33, "der": 29, "und": 26, "in": 17, "den": 11, "zu": 11, "von": 10, "das": 10, "mit": 8, "nicht": 7},
     "fr": {"de": 50, "la": 30, "le": 25, "et": 22, "les": 21, "des": 18, "en": 15, "un": 13, "du": 12, "que": 11},
     "es": {"de": 60, "la": 38, "que": 30, "el": 29, "en": 27, "y": 26, "los": 17, "se": 12, "las": 11, "por": 9},
+    "it": {"di": 36, "e": 29, "la": 23, "il": 20, "che": 19, "in": 16, "a": 15, "un": 12, "per": 12, "è": 11},
+    "pt": {"de": 50, "a": 35, "e": 30, "o": 30, "que": 26, "do": 18, "da": 17, "em": 14, "um": 11, "para": 10},
+    "nl": {"de": 50, "van": 28, "het": 27, "een": 24, "en": 23, "in": 20, "is": 13, "dat": 12, "op": 10, "te": 10},
+    "sv": {"och": 30, "i": 26, "att": 24, "en": 15, "som": 15, "det": 14, "på": 14, "är": 13, "av": 13, "för": 12},
+    "da": {"og": 30, "i": 24, "at": 20, "er": 17, "det": 17, "en": 14, "til": 14, "på": 13, "af": 13, "som": 9},
+    "pl": {"w": 33, "i": 30, "na": 20, "z": 18, "się": 17, "nie": 14, "do": 13, "że": 9, "to": 9, "jest": 8},
 }
 
 
@@ -64,41 +75,54 @@ def _nearest(shares: Column, references: dict[str, list[float]]) -> Column:
     return let(shares, lambda s: F.least(*[_divergence(s, r) for r in references.values()]))
 
 
-def word_references() -> tuple[list[str], dict[str, list[float]]]:
-    """All common words, and each language's shares of them; the last share is that of all other words."""
-    words = sorted({w for counts in COMMON_WORDS.values() for w in counts})
-    return words, {lang: [counts.get(w, 0) / 1000 for w in words] + [1 - sum(counts.values()) / 1000]
-                   for lang, counts in COMMON_WORDS.items()}
+def _nearest_language(counts: Column, words: list[str], total: Column) -> Column:
+    """Distance to the nearest language by the shares of its own common words, all other words counting as one."""
+    def distance(reference: dict[str, int]) -> Column:
+        own = F.array(*[F.get(counts, F.lit(words.index(w))) / total for w in reference])
+        shares = let(own, lambda x: F.concat(x, F.array(1 - F.aggregate(x, F.lit(0.0), lambda a, y: a + y))))
+        return _divergence(shares, [n / 1000 for n in reference.values()] + [1 - sum(reference.values()) / 1000])
+
+    return F.least(*[distance(reference) for reference in COMMON_WORDS.values()])
 
 
 def _judged(text: Column) -> Column:
     """All counts, distances and the verdict for one text, each intermediate value computed once."""
-    common_words, word_shares = word_references()
+    common_words = sorted({w for counts in COMMON_WORDS.values() for w in counts}, key=lambda w: (len(w), w))
+    by_length = {n: [w for w in common_words if len(w) == n] for n in sorted(set(map(len, common_words)))}
 
     def share(counts: Column, total: Column) -> Column:
         own = F.transform(counts, lambda n: n / F.greatest(total, F.lit(1)))
         return let(own, lambda x: F.concat(x, F.array(1 - F.aggregate(x, F.lit(0.0), lambda a, y: a + y))))
 
+    def letter(word: Column) -> Column:
+        """One character for a common word, nothing for any other; only words of the same length are compared."""
+        out = F.lit("")
+        for n, known in by_length.items():
+            at = F.array_position(F.lit(known), word)
+            out = F.when(F.length(word) == n, F.when(at > 0, F.char(at + 32 + common_words.index(known[0]))).otherwise("")).otherwise(out)
+        return out
+
     def count(words: Column, joined: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-        common = F.filter(F.transform(words, lambda w: F.array_position(F.lit(common_words), F.lower(w))), lambda i: i > 0)
         classes = F.array(*[F.length(joined) - F.length(F.regexp_replace(joined, c + "+", "")) for c in CHARACTER_CLASSES])
-        by_word = let(common, lambda ids: F.transform(F.sequence(F.lit(1), F.lit(len(common_words))),
-                                                      lambda k: F.size(F.filter(ids, lambda i: i == k))))
+        common = F.array_join(F.transform(F.transform(words, F.lower), letter), "")
+        by_word = let(common, lambda x: F.array(*[F.length(x) - F.length(F.replace(x, F.lit(chr(33 + i)), F.lit("")))
+                                                  for i in range(len(common_words))]))
         return F.struct(
             F.size(words).cast("long").alias("n_words"), F.length(joined).cast("long").alias("word_chars"),
             F.length(F.regexp_replace(joined, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
             F.coalesce(let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)).cast("long").alias("n_dup_lines"),
             _word_count_repeated(words).cast("long").alias("n_repeat_words"),
             _nearest(share(classes, F.length(joined)), CHARACTER_SHARES).alias("character_distance"),
-            F.when(F.size(words) >= MIN_WORDS_FOR_HISTOGRAM, _nearest(share(by_word, F.size(words)), word_shares))
-            .alias("common_word_distance"))
+            F.when(F.size(words) >= MIN_WORDS_FOR_HISTOGRAM, let(by_word, lambda n: _nearest_language(n, common_words, F.size(words))))
+            .alias("common_word_distance"),
+            (F.octet_length(joined) - F.length(joined) > OTHER_LETTERS * F.length(joined)).alias("foreign"))
 
     def judge(m: Column) -> Column:
         failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
         limit = F.when(m["n_words"] < MIN_WORDS_FOR_HISTOGRAM, MAX_CHARACTER_DISTANCE_SHORT).otherwise(MAX_CHARACTER_DISTANCE)
         near = ((m["character_distance"] <= limit)
-                & (F.coalesce(m["common_word_distance"], F.lit(0.0)) <= MAX_COMMON_WORD_DISTANCE))
+                & ((F.coalesce(m["common_word_distance"], F.lit(0.0)) <= MAX_COMMON_WORD_DISTANCE) | m["foreign"]))
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         return F.struct(*[m[c].alias(c) for c in names], failed.alias("base_failed"), (~failed & near).alias("kept"),
                         m["character_distance"].alias("character_distance"),
@@ -116,8 +140,9 @@ def measure(documents: DataFrame) -> DataFrame:
     twice or more). ``base_failed`` marks texts under 50 words or more than half
     repeated. Of the others, ``kept`` are those whose character classes and, if
     long enough, common words are near to a language reference; the limit for
-    characters is looser for texts under 100 words. Null and empty texts have no words and fail. Every row is judged by itself, so repeated
-    rows get equal results.
+    characters is looser for texts under 100 words. Texts in other scripts, or with many letters beyond a to z, may be in a language
+    without a reference and are judged by their characters alone. Null and empty texts have no words and fail. Every row is
+    judged by itself, so repeated rows get equal results.
     """
     return documents.select(F.struct(*documents.columns).alias("row"), _judged(F.col("text")).alias("m")).select("row", "m.*")
 
