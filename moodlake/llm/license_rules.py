@@ -32,6 +32,20 @@ SENTENCES = {
     "gpl-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                  "General Public License as published by the Free Software Foundation, either version 3 of the "
                  "License, or (at your option) any later version."],
+    "gpl2-free": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                  "General Public License as published by the Free Software Foundation; either version 2 of the "
+                  "License, or (at your option) any later version."],
+    "lgpl2-free": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                   "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                   "the License, or (at your option) any later version."],
+    "agpl3-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   "Affero General Public License as published by the Free Software Foundation, either version 3 of "
+                   "the License, or (at your option) any later version."],
+    "unlicense-domain": ["This is free and unencumbered software released into the public domain."],
+    "zlib-grant": ["Permission is granted to anyone to use this software for any purpose, including commercial "
+                   "applications, and to alter it and redistribute it freely, subject to the following restrictions:"],
+    "epl2-name": ["This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                  "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"],
     "gpl-warranty": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
                      "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -60,6 +74,12 @@ RULES = {
     "MIT": [["mit-name"], ["mit-grant", "mit-notice"]],
     "Apache-2.0": [["apache2-name"], ["apache2-use", "apache2-copy"]],
     "GPL-3.0": [["gpl3-name"], ["gpl-free", "gpl-warranty"]],
+    "GPL-2.0": [["gpl2-free"]],
+    "LGPL-2.1": [["lgpl2-free"]],
+    "AGPL-3.0": [["agpl3-free"]],
+    "Unlicense": [["unlicense-domain"]],
+    "Zlib": [["zlib-grant"]],
+    "EPL-2.0": [["epl2-name"]],
     "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
     "ISC": [["isc-grant"]],
@@ -70,6 +90,10 @@ RULES = {
 }
 #: A licence that is also found wherever the key is found.
 CONTAINED = {"BSD-3-Clause": "BSD-2-Clause"}
+#: A tag begins a line, comment signs aside, and names one or more licences by their identifiers:
+#: ``SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH ...)``. NONE and NOASSERTION name none.
+_NAME = r"\(*[A-Za-z0-9]+(?:[.-]+[A-Za-z0-9]+)*\+?\)*"
+TAG = rf"(?m)^[^\p{{L}}\p{{N}}\n]*SPDX-License-Identifier:[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)"
 #: Where texts are cut, and known sentences with them.
 SENTENCE_END = r"(?<=[.:;])\s+|\n\s*\n"
 
@@ -112,10 +136,19 @@ def known_pieces() -> list[tuple[str, str, int, int, int]]:
     return [(piece, name, form, part, len(pieces)) for form, (name, pieces) in enumerate(forms) for part, piece in enumerate(pieces)]
 
 
+def _tagged(text: Column) -> Column:
+    """The licences named by tags, without exceptions and without "only" or "or later"."""
+    names = F.transform(F.regexp_extract_all(text, F.lit(TAG), F.lit(1)), lambda tag: F.split(
+        F.regexp_replace(tag, r"\s+WITH\s+[^\s()]+|[()]", ""), r"\s+(?:AND|OR)\s+"))
+    names = F.filter(F.flatten(names), lambda name: ~F.upper(name).isin("NONE", "NOASSERTION"))
+    return F.array_distinct(F.transform(names, lambda name: F.regexp_replace(name, r"(-only|-or-later|\+)$", "")))
+
+
 def find_licenses(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``row_hash`` (of the text), ``license`` and ``sentences`` (identifiers in order) of every licence found.
 
-    Case, punctuation and line breaks do not matter. A document can have several
+    Case, punctuation and line breaks do not matter. A licence that is only named in
+    an SPDX tag has the single identifier ``tag``. A document can have several
     licences, each reported once. Null and empty texts have none, and repeated
     rows are reported once. Other columns are ignored.
     """
@@ -138,7 +171,11 @@ def find_licenses(documents: DataFrame) -> DataFrame:
              for name, ways in RULES.items()]
     licenses = let(F.array_compact(F.array(*rules)), lambda names: F.array_except(names, F.array_compact(F.array(*[
         F.when(F.array_contains(names, whole), F.lit(part)) for whole, part in CONTAINED.items()]))))
-    return found.select("doc_id", "row_hash", F.explode(licenses).alias("license"), "sentences")
+    tagged = documents.where(F.col("text").contains("SPDX-License-Identifier:")).select(
+        "doc_id", F.xxhash64("text").alias("row_hash"), F.explode(_tagged(F.col("text"))).alias("license"))
+    ruled = found.select("doc_id", "row_hash", F.explode(licenses).alias("license"), F.struct(F.lit(0).alias("tag"), "sentences").alias("by"))
+    return (ruled.unionByName(tagged.withColumn("by", F.struct(F.lit(1).alias("tag"), F.array(F.lit("tag")).alias("sentences"))))
+            .groupBy("doc_id", "row_hash", "license").agg(F.min("by").alias("by")).select("doc_id", "row_hash", "license", "by.sentences"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,15 +56,24 @@ def pack(documents: DataFrame, max_tokens: int = MAX_TOKENS, buckets: int = BUCK
     tokens, one at least; only a bucket's last batch may have fewer. Null and
     empty texts have no sequence, and repeated rows are packed as often as they occur.
     """
-    worded = documents.select("doc_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
-    parts = F.transform(F.sequence(F.lit(0), F.floor((F.size("words") - 1) / max_tokens).cast("int")), lambda i: F.struct(
-        i.alias("piece"), F.least(F.lit(max_tokens), F.size("words") - i * max_tokens).alias("n_tokens")))
-    sizes = worded.select("doc_id", "words", F.explode(parts).alias("p")).select(
-        "doc_id", "words", "p.*", F.xxhash64("doc_id", "p.piece").alias("place"))
-
-    # Sequences of each length, by a fixed fine division of the corpus that is coarsened to the slices needed.
-    fine = 4096
-    counts = save(sizes.groupBy("n_tokens", F.pmod("place", F.lit(fine)).alias("fine")).count(), "sequence-lengths")
+    place = F.xxhash64("doc_id", "p.piece")
+
+    def pieces(cut) -> DataFrame:
+        """One row per piece of a text; the words are bound once and only what ``cut`` takes of them leaves the row."""
+        parts = let(words_of(F.col("text")), lambda words: F.when(F.size(words) > 0, F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(words) - 1) / max_tokens).cast("int")), partial(cut, words))))
+        return documents.select("doc_id", F.explode(parts).alias("p")).withColumn("place", place)
+
+    def size(words, i):
+        return F.struct(i.alias("piece"), F.least(F.lit(max_tokens), F.size(words) - i * max_tokens).alias("n_tokens"))
+
+    def whole(words, i):
+        text = F.array_join(F.slice(words, i * max_tokens + 1, F.lit(max_tokens)), " ")
+        return F.struct(*[size(words, i)[c].alias(c) for c in ("piece", "n_tokens")], text.alias("text"))
+
+    # Sequences of each length, by a fine division of the corpus that is coarsened to the slices needed.
+    fine = max(4096, 2 ** int(np.ceil(np.log2(max(documents.count(), 1) / SLICE_ROWS))) * 4)
+    counts = save(pieces(size).groupBy("p.n_tokens", F.pmod("place", F.lit(fine)).alias("fine")).count(), "sequence-lengths")
     histogram = np.zeros(max_tokens + 1)
     for n, count in counts.groupBy("n_tokens").agg(F.sum("count")).collect():
         histogram[n] = count
@@ -77,12 +88,11 @@ def pack(documents: DataFrame, max_tokens: int = MAX_TOKENS, buckets: int = BUCK
     before = in_slice.select("bucket_length", "slice", (F.sum("n").over(
         Window.partitionBy("bucket_length").orderBy("slice")) - F.col("n")).alias("before"))
 
-    text = F.array_join(F.slice("words", F.col("piece") * max_tokens + 1, F.col("n_tokens")), " ")
-    sequences = sizes.select("doc_id", "piece", "n_tokens", padded(F.col("n_tokens")).alias("bucket_length"),
-                             F.pmod("place", F.lit(slices)).alias("slice"), text.alias("text"))
+    sequences = pieces(whole).select("doc_id", "p.*", padded(F.col("p.n_tokens")).alias("bucket_length"),
+                                     F.pmod("place", F.lit(slices)).alias("slice"))
     number = F.row_number().over(Window.partitionBy("bucket_length", "slice").orderBy("doc_id", "piece")) - 1
     fit = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("bucket_length")))
-    return (sequences.withColumn("number", number).join(F.broadcast(before), ["bucket_length", "slice"])
+    return (sequences.withColumn("number", number).join(before, ["bucket_length", "slice"])
             .select("doc_id", "piece", "n_tokens", "bucket_length",
                     F.floor((F.col("before") + F.col("number")) / fit).alias("batch"), "text"))
 
