@@ -71,9 +71,13 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: fl
     (or all 0). Trust follows links from trusted hosts; distrust goes against
     them, to hosts that link to blocked ones. Both move in one pass a round.
     """
-    ahead = links.withColumn("share", F.col("n") / F.sum("n").over(_by("a"))).select("a", "b", "share", F.lit(0.0).alias("back"))
-    back = links.withColumn("share", F.col("n") / F.sum("n").over(_by("b"))).select(
-        F.col("b").alias("a"), F.col("a").alias("b"), F.lit(0.0).alias("share"), F.col("share").alias("back"))
+    links = save(links, "host-links")
+    # Summed first and joined back, so that the links of one hub host can be split over many tasks.
+    leaving, arriving = (links.groupBy(end).agg(F.sum("n").alias("total")) for end in ("a", "b"))
+    part = F.col("n") / F.col("total")
+    ahead = links.join(leaving, "a").select("a", "b", part.alias("share"), F.lit(0.0).alias("back"))
+    back = links.join(arriving, "b").select(
+        F.col("b").alias("a"), F.col("a").alias("b"), F.lit(0.0).alias("share"), part.alias("back"))
     moves = save(ahead.unionByName(back).groupBy("a", "b").agg(F.sum("share").alias("share"), F.sum("back").alias("back")), "host-moves")
     ranks = seeds
     for i in range(rounds):
@@ -87,11 +91,6 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: fl
     return ranks
 
 
-def _by(column: str):
-    from pyspark.sql import Window
-    return Window.partitionBy(column)
-
-
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` of every row of ``pages``.
 
