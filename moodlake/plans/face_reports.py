@@ -641,50 +641,46 @@ FROM r WHERE rn = 1
 """
 
 
+#: Characters of face JSON after which a chunk ends.
+_CHUNK_CHARS = 4_000_000
+_CHUNK_SCHEMA = "capture_key long, part long, faces long, text string"
+
+
 def _json_chunks(batches):
-    """Consecutive face JSON texts of one capture second in a partition → one comma-joined chunk.
+    """Consecutive face JSON texts of one capture second in a partition, comma-joined into chunks of bounded size.
 
-    Input rows are sorted by (capture_key, faceId) within the partition; the
-    partition id orders the chunks of a second across partitions.
+    Input rows are sorted by (capture_key, faceId) within the partition;
+    ``part`` orders the chunks of a second within and across partitions.
     """
     from pyspark import TaskContext
 
-    part = TaskContext.get().partitionId()
-    key, texts, out = None, [], {"capture_key": [], "part": [], "faces": [], "text": []}
+    part = TaskContext.get().partitionId() << 32
+    key, texts, size = None, [], 0
 
-    def flush():
-        if texts:
-            out["capture_key"].append(key)
-            out["part"].append(part)
-            out["faces"].append(len(texts))
-            out["text"].append(",".join(texts))
+    def chunk():
+        return pa.RecordBatch.from_arrays(
+            [pa.array([key], pa.int64()), pa.array([part], pa.int64()), pa.array([len(texts)], pa.int64()),
+             pa.array([",".join(texts)], pa.string())], names=["capture_key", "part", "faces", "text"])
 
     for batch in batches:
-        keys = batch.column(0).to_pylist()
-        docs = batch.column(1).to_pylist()
-        for k, doc in zip(keys, docs):
-            if k != key:
-                flush()
-                key, texts = k, []
+        for k, doc in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if texts and (k != key or size >= _CHUNK_CHARS):
+                yield chunk()
+                part, texts, size = part + 1, [], 0
+            key = k
             texts.append(doc)
-    flush()
-    yield pa.RecordBatch.from_pydict(out, schema=_CHUNK_ARROW)
+            size += len(doc)
+    if texts:
+        yield chunk()
 
 
-_CHUNK_ARROW = pa.schema([("capture_key", pa.int64()), ("part", pa.int32()), ("faces", pa.int64()),
-                          ("text", pa.string())])
-_CHUNK_SCHEMA = "capture_key long, part int, faces long, text string"
+def face_json_chunks(faces: DataFrame) -> DataFrame:
+    """The faces of each capture second as JSON texts in chunks: ``capture_key``, ``part``, ``faces``, ``text``.
 
-
-def faces_to_json_report(faces: DataFrame) -> DataFrame:
-    """One UTF-8 JSON array per capture second, faces ordered by faceId, as producers upload them.
-
-    Each element carries faceId, faceRectangle, faceAttributes (nulls written
-    as null) and ``capturetime`` as an integer. Faces are serialized in
-    parallel and range-partitioned by (capture second, faceId), so a second
-    holding a large share of all faces (a stuck camera clock) is spread over
-    many tasks; each task emits ordered chunks, and only the chunk texts of a
-    second are joined at the end.
+    A second's chunks in the order of ``part`` hold its faces by faceId. Faces
+    are serialized in parallel and range-partitioned by (capture second,
+    faceId), so a second holding a large share of all faces (a stuck camera
+    clock) is spread over many tasks.
     """
     ship_package(faces.sparkSession)
     f = faces.where(F.col("snapshot_timestamp").isNotNull()).dropDuplicates(["faceId"])
@@ -694,8 +690,18 @@ def faces_to_json_report(faces: DataFrame) -> DataFrame:
                     "faceId")
     ordered = (docs.repartitionByRange("capture_key", "faceId").sortWithinPartitions("capture_key", "faceId")
                .select("capture_key", "doc"))
-    chunks = ordered.mapInArrow(_json_chunks, _CHUNK_SCHEMA)
-    grouped = (chunks.groupBy("capture_key")
+    return ordered.mapInArrow(_json_chunks, _CHUNK_SCHEMA)
+
+
+def faces_to_json_report(faces: DataFrame) -> DataFrame:
+    """One UTF-8 JSON array per capture second, faces ordered by faceId, as producers upload them.
+
+    Each element carries faceId, faceRectangle, faceAttributes (nulls written
+    as null) and ``capturetime`` as an integer. Only the chunk texts of a
+    second are joined at the end; to store arrays too large for one value,
+    write the chunks as parts of an object instead.
+    """
+    grouped = (face_json_chunks(faces).groupBy("capture_key")
                .agg(F.sum("faces").alias("faces"), F.sort_array(F.collect_list(F.struct("part", "text"))).alias("c")))
     text = F.concat(F.lit("["), F.array_join(F.transform("c", lambda c: c["text"]), ","), F.lit("]"))
     return grouped.select("capture_key", "faces", F.encode(text, "UTF-8").alias("json"))

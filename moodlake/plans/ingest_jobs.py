@@ -15,10 +15,10 @@ from pyspark.sql.types import DateType, StructField, StructType
 from moodlake.functions.paths import KEY_JSON, key_for
 from moodlake.functions.timefns import utc_date
 from moodlake.operators.faces import flatten_faces
-from moodlake.plans.face_reports import FLAT_FACE_SQL, faces_to_json_report
+from moodlake.plans.face_reports import FLAT_FACE_SQL, face_json_chunks
 from moodlake.schemas import FLAT_FACE_COLUMNS, JSON_OBJECT, NESTED_FACES
 from moodlake.session import new_run_dir
-from moodlake.sinks.objects import write_objects
+from moodlake.sinks.objects import write_object_set
 from moodlake.sinks.tables import overwrite_partitions, read_upserted, upsert_by_key
 from moodlake.sources.tables import read_table, stream_parquet, stream_table
 from moodlake.streaming.jobs import (ResettableStream, archive_stream, bronze_stream, face_dedup_stream, flatten_stream,
@@ -208,11 +208,11 @@ SELECT {FLAT_FACE_SQL}, CAST(snapshot_timestamp AT TIME ZONE 'UTC' AS DATE) AS c
 
 
 def face_json_object_write_job(faces: DataFrame, target_root: str, report_path: str) -> None:
-    """Write ``face_api_json/<epoch>.json`` per capture second, one object per key, overwriting."""
-    docs = faces_to_json_report(faces).select(key_for(F.col("capture_key"), KEY_JSON).alias("object_name"),
-                                              "faces", "json")
-    report = write_objects(docs, target_root, "object_name", "json", ["object_name", "faces"])
-    report.write.mode("overwrite").parquet(report_path)
+    """Write ``face_api_json/<epoch>.json`` per capture second: all objects or none, each appended to in ordered parts."""
+    parts = face_json_chunks(faces).select(key_for(F.col("capture_key"), KEY_JSON).alias("object_name"), "part", "faces",
+                                           F.encode("text", "UTF-8").alias("json"))
+    write_object_set(parts, target_root, "object_name", "json", ["object_name", "faces"], report_path,
+                     part_col="part", join=(b"[", b",", b"]"))
 
 
 def face_json_object_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from moodlake.operators.landing import (archived_keys, content_digest, distinct_
                                         seconds_after_epoch)
 from moodlake.operators.windows import running_totals
 from moodlake.session import new_run_dir, ship_package
-from moodlake.sinks.objects import write_objects
+from moodlake.sinks.objects import write_object_set
 from moodlake.sources.tables import read_table
 
 UPLOADS = "frame_uploads"
@@ -525,11 +525,9 @@ def frame_object_winners(uploads: DataFrame, layout: str = KEY_IMAGE) -> DataFra
 
 
 def frame_object_write_job(uploads: DataFrame, target_root: str, report_path: str) -> None:
-    """Store each capture second's winning frame as ``picam_jpg/<epoch>.jpg`` under ``target_root``."""
-    winners = frame_object_winners(uploads)
-    report = write_objects(winners, target_root, "object_name", "content",
-                           ["object_name", "modificationTime", "length"])
-    report.write.mode("overwrite").parquet(report_path)
+    """Store each capture second's winning frame as ``picam_jpg/<epoch>.jpg`` under ``target_root``: all frames or none."""
+    write_object_set(frame_object_winners(uploads), target_root, "object_name", "content",
+                     ["object_name", "modificationTime", "length"], report_path)
 
 
 def frame_object_write(spark: SparkSession, data_dir: str) -> DataFrame:
