@@ -24,6 +24,7 @@ from moodlake.sources.tables import read_table, stream_parquet, stream_table
 from moodlake.streaming.jobs import (ResettableStream, archive_stream, bronze_stream, face_dedup_stream, flatten_stream,
                                      label_stream, latest_windows, mood_sessions_stream, mood_windows_stream, read_sessions,
                                      run_flatten)
+from moodlake.streaming.rounds import ingest_rounds_stream, read_round_totals
 
 FACES = "face_detections"
 
@@ -56,6 +57,13 @@ def landing_queue_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/archive")
 
 
+def live_ingest_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed frame files per polling round and their running total, kept current by a stream."""
+    run = new_run_dir(spark, "live_ingest_rounds")
+    ingest_rounds_stream(stream_table(spark, data_dir, "frame_uploads"), f"{run}/rounds", f"{run}/_checkpoint")
+    return read_round_totals(spark, f"{run}/rounds")
+
+
 # --------------------------------------------------------------------------- flatten
 
 

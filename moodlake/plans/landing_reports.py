@@ -324,18 +324,28 @@ FROM j GROUP BY 1
 # --------------------------------------------------------------------------- progress and delays
 
 
-def ingest_rounds_progress_report(uploads: DataFrame, round_seconds: int = 60) -> DataFrame:
-    """Files per polling round (by landing time) and the running total; idle rounds give no row."""
-    files = distinct_uploads(uploads)
-    rounds = (files.select(F.floor(F.unix_micros("modificationTime") / F.lit(round_seconds * 1_000_000))
-                           .cast("long").alias("round"))
-              .groupBy("round").agg(F.count(F.lit(1)).alias("files")))
+ROUND_SECONDS = 60
+
+
+def files_per_round(files: DataFrame, round_seconds: int = ROUND_SECONDS) -> DataFrame:
+    """Number of files in each polling round that holds any, by landing time."""
+    number = F.floor(F.unix_micros("modificationTime") / F.lit(round_seconds * 1_000_000)).cast("long")
+    return files.select(number.alias("round")).groupBy("round").agg(F.count(F.lit(1)).alias("files"))
+
+
+def round_totals(rounds: DataFrame, round_seconds: int = ROUND_SECONDS) -> DataFrame:
+    """Start, position and running total of files for each row of ``rounds`` (``round``, ``files``)."""
     rounds = rounds.withColumn("_day", F.floor(F.col("round") * round_seconds / 86400).cast("long"))
     out = running_totals(rounds, "round", "_day", ["files"], seq_name="round_seq")
     return out.select("round", F.timestamp_seconds(F.col("round") * round_seconds).alias("round_start"),
                       "round_seq", "files", "total_files")
 
 
+def ingest_rounds_progress_report(uploads: DataFrame, round_seconds: int = ROUND_SECONDS) -> DataFrame:
+    """Files per polling round (by landing time) and the running total; idle rounds give no row."""
+    return round_totals(files_per_round(distinct_uploads(uploads), round_seconds), round_seconds)
+
+
 def ingest_rounds_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed frame files per one-minute polling round and the running total."""
     return ingest_rounds_progress_report(_uploads(spark, data_dir))
