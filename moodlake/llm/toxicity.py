@@ -19,10 +19,10 @@ from moodlake.llm.common import read_documents
 from moodlake.session import ship_package
 from moodlake.sources.tables import read_table
 
-WINDOW, STEP = 32, 24
+WINDOW, STEP = 16, 12
 #: The network is fitted on this many toxic and this many other labelled documents at most, none longer than MAX_FIT_CHARS.
 FIT_TOXIC, FIT_OTHER, MAX_FIT_CHARS = 700, 900, 10_000
-EPOCHS = 8
+EPOCHS = 12
 HELD_OUT_PARTS = 5
 _SLOTS, _DIM, _HIDDEN, _ATTENTION = 8192, 8, 12, 8
 _PUNCTUATION = b".,;:!?\"'()[]{}<>*_-"
