@@ -172,7 +172,9 @@ def anonymised_captures_report(objects: DataFrame, folder: str, root: str = CAPT
     box. Released images are encoded anew from the blackened pixels, so nothing
     of the original file, such as a preview, stays in them.
     """
-    def hide(pixels: np.ndarray, row: dict) -> list[dict]:
+    def hide(pixels: np.ndarray | None, row: dict) -> list[dict]:
+        if pixels is None:
+            return [{"status": "withheld"}]
         hidden = np.zeros(pixels.shape[:2], bool)
         for face in row["boxes"]:
             left, top, right, bottom = _clipped(face, pixels)
@@ -185,13 +187,12 @@ def anonymised_captures_report(objects: DataFrame, folder: str, root: str = CAPT
     pairs = capture_pairs(objects, root).where("image is not null").select(
         "capture_key", "image_time", "image.digest", face_boxes(F.col("answer")).alias("boxes"))
     known = F.forall("boxes", lambda b: F.greatest(*[b[s].isNull().cast("int") for s in SIDES]) == 0)
-    pairs = pairs.withColumn("boxes", F.when(known, F.col("boxes")))
-    images = decode_images(objects, folder, root).dropDuplicates(["digest"])
-    readable = images.select("digest", F.lit(True).alias("readable"))
-    sure = pairs.where("boxes is not null").join(images, "digest")
-    unsure = pairs.join(readable, "digest", "left").where("boxes is null or readable is null")
-    return _per_image(sure, hide, schema).unionByName(
-        unsure.select("capture_key", "image_time", F.lit("withheld").alias("status")), allowMissingColumns=True)
+    pairs = materialize(pairs.withColumn("boxes", F.when(known, F.col("boxes"))))
+    sure = pairs.where("boxes is not null")
+    unsure = pairs.where("boxes is null").select("capture_key", "image_time", F.lit("withheld").alias("status"))
+    # One that cannot be decoded comes without pixels.
+    images = sure.join(decode_images(objects, folder, root, sure), "digest", "left")
+    return _per_image(images, hide, schema).unionByName(unsure, allowMissingColumns=True)
 
 
 def anonymised_captures(spark: SparkSession, data_dir: str) -> DataFrame:

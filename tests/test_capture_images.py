@@ -93,6 +93,11 @@ def test_only_images_with_faces_are_decoded_for_thumbnails(objects, tmp_path):
     assert len(list((tmp_path / "files").iterdir())) == 4
 
 
+def test_withheld_images_are_not_decoded(objects, tmp_path):
+    anonymised_captures_report(objects, str(tmp_path / "files"))
+    assert len(list((tmp_path / "files").iterdir())) == 4
+
+
 def test_no_images(spark, objects, tmp_path):
     assert decode_images(objects.limit(0), str(tmp_path / "a")).count() == 0
     assert grey_frame_landing_job(objects.limit(0), str(tmp_path / "b")).count() == 0
