@@ -12,44 +12,49 @@ from moodlake.sources.tables import read_table
 MAX_SECONDS = 10
 
 
-def _time_pairs(boxes: DataFrame, seconds: int) -> DataFrame:
-    """Each capture time with every later one within ``seconds``.
-
-    Pairing times before boxes keeps the faces of one second, however many a
-    stuck clock gives it, from being compared with each other.
+def meeting_places(boxes: DataFrame, seconds: int = MAX_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """The earlier and the later boxes of possible matches, each under the grid cells where they meet: ``span``, ``wl``, ``hl``, ``cx``, ``cy``.
+
+    Matching boxes are at most twice as wide and high as each other, and each
+    has the other's centre inside. So an earlier box is entered once, by its
+    centre, in the grid for its size, and a later one in all cells it touches in
+    the grids for sizes from half to twice its own. Time is cut into spans, of
+    which a box can only match its own and the next. How often a box is entered
+    thus depends on its shape alone, not on how many captures are near.
     """
-    span = seconds * 1_000_000
-    times = boxes.select("time").distinct().withColumn("bucket", F.floor(F.col("time") / span))
-    later = times.select(F.col("time").alias("later"), F.explode(F.array("bucket", F.col("bucket") - 1)).alias("bucket"))
-    return times.join(later, "bucket").where((F.col("later") > F.col("time")) & (F.col("later") - F.col("time") <= span)).select("time", "later")
+    def level(side):
+        return F.floor(F.log(4.0, side)).cast("int")
+
+    def cell(place, size):
+        return F.floor(F.col(place) / F.pow(F.lit(4.0), F.col(size) + 1))
+
+    span = F.floor(F.col("time") / (seconds * 1_000_000))
+    ends = boxes.withColumns({"right": F.col("left") + F.col("width"), "bottom": F.col("top") + F.col("height"),
+                              "x": F.col("left") + F.col("width") / 2, "y": F.col("top") + F.col("height") / 2})
+    first = (ends.withColumns({"wl": level(F.col("width")), "hl": level(F.col("height"))})
+             .withColumns({"cx": cell("x", "wl"), "cy": cell("y", "hl"), "span": F.explode(F.array(span, span + 1))}))
+    second = ends.withColumn("span", span)
+    for size, side, start, end, at in (("wl", "width", "left", "right", "cx"), ("hl", "height", "top", "bottom", "cy")):
+        second = second.withColumn(size, F.explode(F.sequence(level(F.col(side) / 2), level(F.col(side) * 2))))
+        second = second.withColumn(at, F.explode(F.sequence(cell(start, size), cell(end, size))))
+    keep = ["span", "wl", "hl", "cx", "cy", *boxes.columns]
+    return first.select(keep), second.select(keep)
 
 
 def box_matches(boxes: DataFrame, seconds: int = MAX_SECONDS) -> DataFrame:
     """Pairs ``a``, ``b`` of ``box`` ids whose boxes share half the area they cover together, at most ``seconds`` apart.
 
     ``boxes`` has ``box``, ``time`` (microseconds), ``left``, ``top``, ``width``
-    and ``height``. Such boxes are at most twice as wide as each other and their
-    centres lie within half the smaller width and height. So both are entered
-    in a grid for their own size and one for the next smaller, and only boxes
-    of one cell meet.
+    and ``height``. The earlier boxes of one time and cell meet the later ones
+    as a group, which keeps the faces of one second, however many a stuck clock
+    gives it, from being compared with each other.
     """
-    def level(side):
-        return F.floor(F.log2(F.col(side))).cast("int")
-
-    sized = boxes.withColumns({"wide": level("width"), "high": level("height")})
-    sized = sized.withColumn("wl", F.explode(F.array("wide", F.col("wide") - 1))).withColumn("hl", F.explode(F.array("high", F.col("high") - 1)))
-    # In cells as large as the smaller box can be, a centre and its match are at most half a cell apart.
-    x = (F.col("left") + F.col("width") / 2) / F.pow(F.lit(2.0), F.col("wl") + 1)
-    y = (F.col("top") + F.col("height") / 2) / F.pow(F.lit(2.0), F.col("hl") + 1)
-    sized = sized.withColumns({"x": x, "y": y})
-
-    def near(centre):
-        return F.explode(F.array(F.floor(F.col(centre) - 0.5), F.floor(F.col(centre) + 0.5)))
-
-    first = (sized.join(_time_pairs(boxes, seconds), "time").withColumn("cx", near("x")).withColumn("cy", near("y")))
-    second = sized.withColumns({"later": F.col("time"), "cx": F.floor("x"), "cy": F.floor("y")})
-    pairs = first.alias("p").join(second.alias("q"), ["later", "wl", "hl", "cx", "cy"])
-    pairs = pairs.where("wl = least(p.wide, q.wide) and hl = least(p.high, q.high)")
+    first, second = meeting_places(boxes, seconds)
+    place = ["span", "wl", "hl", "cx", "cy"]
+    groups = first.groupBy(*place, "time").agg(F.collect_list(F.struct("box", "left", "top", "width", "height")).alias("group"))
+    later = (F.col("q.time") > F.col("g.time")) & (F.col("q.time") - F.col("g.time") <= seconds * 1_000_000)
+    pairs = groups.alias("g").join(second.alias("q"), [F.col(f"g.{c}") == F.col(f"q.{c}") for c in place] + [later]).select(
+        F.explode("group").alias("p"), F.struct("q.box", "q.left", "q.top", "q.width", "q.height").alias("q"))
     common = ("greatest(0, least(p.left + p.width, q.left + q.width) - greatest(p.left, q.left))"
               " * greatest(0, least(p.top + p.height, q.top + q.height) - greatest(p.top, q.top))")
     return pairs.where(f"3 * {common} >= p.width * p.height + q.width * q.height").select(F.col("p.box").alias("a"), F.col("q.box").alias("b"))

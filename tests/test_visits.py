@@ -31,6 +31,16 @@ def test_matches_and_groups_equal_brute_force(spark):
     assert sorted(map(tuple, visits.box_matches(frame).collect())) == expected
 
 
+def test_a_busy_time_enters_no_box_more_often(spark):
+    # Boxes made up for the test: the same ones with every capture alone, and with all of them seconds apart.
+    def entered(gap):
+        boxes = [(f"{i:04d}", i * gap * 1_000_000, i * 37 % 900, i * 53 % 700, 20 + i % 90, 20 + i % 80) for i in range(400)]
+        frame = spark.createDataFrame(boxes, "box string, time long, left long, top long, width long, height long")
+        return [side.count() for side in visits.meeting_places(frame)]
+
+    assert entered(60) == entered(1) and sum(entered(1)) < 20 * 400
+
+
 def test_groups_of_chains_and_stars(spark):
     chain = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(60)]
     random.Random(1).shuffle(chain)
